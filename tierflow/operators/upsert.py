@@ -99,6 +99,18 @@ def fold_runs(current: DataFrame | None, winners: DataFrame,
     return silver, feed.select(*spec.feed_columns())
 
 
+def changed_images(winners: DataFrame, spec: EntitySpec = CUSTOMER) -> DataFrame:
+    """Run winners that change their key's content, starting from an empty table.
+
+    A winner is kept when its hash differs from the key's previous winner;
+    these are exactly the rows silver would insert or replace.
+    """
+    w = Window.partitionBy(spec.key).orderBy("_commit_version")
+    prev_hash = F.lag(spec.hash_col).over(w)
+    return (winners.withColumn("_keep", prev_hash.isNull() | (prev_hash != F.col(spec.hash_col)))
+                   .filter("_keep").drop("_keep"))
+
+
 def replace_all(current: DataFrame | None, winners: DataFrame,
                 spec: EntitySpec = CUSTOMER) -> DataFrame:
     """Silver variant where every winner replaces its key's row.
