@@ -48,7 +48,8 @@ def run_winners(bronze: DataFrame, runs: DataFrame, spec: EntitySpec = CUSTOMER)
                       *[F.col(f"_w.{c}").alias(c) for c in payload_cols])
     run_meta = runs.select("delivery_id", "_commit_version",
                            F.col("delivered_at").alias("_commit_timestamp"))
-    return out.join(F.broadcast(run_meta), "delivery_id")
+    # One row per delivery; adaptive execution broadcasts it when it is small.
+    return out.join(run_meta, "delivery_id")
 
 
 def _image(spec: EntitySpec, prefix: str = "") -> list:

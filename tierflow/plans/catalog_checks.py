@@ -1,0 +1,21 @@
+"""The layer catalog: namespaces, typed tables, required columns and defaults."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ..session import work_folder
+from ..streaming import catalog
+from . import layers
+
+
+def layer_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the layer tables in a fresh location, load them once, and list their columns."""
+    root = work_folder(spark, "layer-tables")
+    catalog.create_tables(spark, root)
+    catalog.insert_rows(spark, catalog.table_name("bronze"), layers.bronze_table(spark, folder))
+    silver, feed = layers.silver_and_feed(spark, folder)
+    catalog.insert_rows(spark, catalog.table_name("silver"), silver)
+    catalog.insert_rows(spark, catalog.table_name("change_feed"), feed)
+    catalog.insert_rows(spark, catalog.table_name("gold"), layers.gold(spark, folder))
+    return catalog.describe_layers(spark)

@@ -54,3 +54,19 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one job's tables, inside the shared checkpoint folder."""
+    import uuid
+    base = checkpoint_dir(spark).rstrip("/")
+    return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def local_path(uri: str) -> str:
+    """The POSIX path of a ``file:`` URI (other URIs are returned unchanged)."""
+    if uri.startswith("file://"):
+        return uri[len("file://"):]
+    if uri.startswith("file:"):
+        return uri[len("file:"):]
+    return uri
