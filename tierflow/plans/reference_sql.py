@@ -768,3 +768,68 @@ SELECT user_id, version_no, event_type, start_ts, end_ts, end_ts IS NULL AS is_c
 """
 
 GOLD_REBUILD_FROM_BRONZE_SQL = GOLD_ROWS_SQL
+
+# Every column of the four layer tables: type, whether required, default.
+LAYER_CATALOG_SQL = """
+SELECT * FROM (VALUES
+  ('bronze', 'c_custkey', 'bigint', false, NULL),
+  ('bronze', 'c_name', 'string', false, NULL),
+  ('bronze', 'c_address', 'string', false, NULL),
+  ('bronze', 'c_nationkey', 'int', false, NULL),
+  ('bronze', 'c_phone', 'string', false, NULL),
+  ('bronze', 'c_acctbal', 'double', false, NULL),
+  ('bronze', 'c_mktsegment', 'string', false, NULL),
+  ('bronze', 'c_comment', 'string', false, NULL),
+  ('bronze', 'c_email', 'string', false, NULL),
+  ('bronze', '_rescued_data', 'string', false, NULL),
+  ('bronze', 'source_filename', 'string', false, NULL),
+  ('bronze', 'date_added', 'timestamp', false, NULL),
+  ('silver', 'c_custkey', 'bigint', true, NULL),
+  ('silver', 'c_name', 'string', false, NULL),
+  ('silver', 'c_address', 'string', false, NULL),
+  ('silver', 'c_nationkey', 'int', false, NULL),
+  ('silver', 'c_phone', 'string', false, NULL),
+  ('silver', 'c_acctbal', 'double', false, NULL),
+  ('silver', 'c_mktsegment', 'string', false, NULL),
+  ('silver', 'c_comment', 'string', false, NULL),
+  ('silver', 'c_email', 'string', false, NULL),
+  ('silver', 'source_filename', 'string', false, NULL),
+  ('silver', 'date_added', 'timestamp', false, NULL),
+  ('silver', 'hash_value', 'string', false, NULL),
+  ('change_feed', 'c_custkey', 'bigint', false, NULL),
+  ('change_feed', 'c_name', 'string', false, NULL),
+  ('change_feed', 'c_address', 'string', false, NULL),
+  ('change_feed', 'c_nationkey', 'int', false, NULL),
+  ('change_feed', 'c_phone', 'string', false, NULL),
+  ('change_feed', 'c_acctbal', 'double', false, NULL),
+  ('change_feed', 'c_mktsegment', 'string', false, NULL),
+  ('change_feed', 'c_comment', 'string', false, NULL),
+  ('change_feed', 'c_email', 'string', false, NULL),
+  ('change_feed', 'source_filename', 'string', false, NULL),
+  ('change_feed', 'date_added', 'timestamp', false, NULL),
+  ('change_feed', 'hash_value', 'string', false, NULL),
+  ('change_feed', '_change_type', 'string', false, NULL),
+  ('change_feed', '_commit_version', 'bigint', false, NULL),
+  ('change_feed', '_commit_timestamp', 'timestamp', false, NULL),
+  ('gold', 'dim_customer_id', 'bigint', true, NULL),
+  ('gold', 'c_custkey', 'bigint', true, NULL),
+  ('gold', 'c_name', 'string', false, NULL),
+  ('gold', 'c_address', 'string', false, NULL),
+  ('gold', 'c_nationkey', 'int', false, NULL),
+  ('gold', 'c_phone', 'string', false, NULL),
+  ('gold', 'c_acctbal', 'double', false, NULL),
+  ('gold', 'c_mktsegment', 'string', false, NULL),
+  ('gold', 'c_comment', 'string', false, NULL),
+  ('gold', 'c_email', 'string', false, NULL),
+  ('gold', 'source_filename', 'string', false, NULL),
+  ('gold', 'start_date', 'timestamp', true, NULL),
+  ('gold', 'end_date', 'timestamp', false, NULL),
+  ('gold', 'is_current', 'boolean', true, 'true')
+) AS t(layer, column_name, data_type, required, default_value)
+"""
+
+EXPORT_CSV_CHUNKS_SQL = LAYER_CTES + """
+SELECT c_custkey, CAST((rn - 1) // 10 + 1 AS BIGINT) AS chunk_no,
+       CAST((rn - 1) % 10 + 1 AS INTEGER) AS row_in_chunk
+FROM (SELECT c_custkey, row_number() OVER (ORDER BY c_custkey) AS rn FROM silver)
+"""

@@ -199,3 +199,11 @@ def approx_acctbal_quantiles(spark: SparkSession, folder: str) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
              .select("c_mktsegment", "rows", F.col("_q")[0].alias("p50"),
                      F.col("_q")[1].alias("p90")))
+
+
+def export_csv_chunks(spark: SparkSession, folder: str, size: int = 10) -> DataFrame:
+    """Current customers in key order, split into ``chunk_<n>.csv`` files of ``size`` rows."""
+    from ..session import work_folder
+    from ..sources.csv_export import export_chunks
+    out = work_folder(spark, "csv-chunks")
+    return export_chunks(layers.silver(spark, folder), [K], BIZ, out, size)

@@ -13,6 +13,17 @@ from dataclasses import dataclass, field
 from pyspark.sql import types as T
 
 
+# Spark types of the SQL type names used in entity specs.
+SQL_TYPES = {
+    "bigint": T.LongType,
+    "int": T.IntegerType,
+    "double": T.DoubleType,
+    "string": T.StringType,
+    "boolean": T.BooleanType,
+    "timestamp": T.TimestampType,
+}
+
+
 @dataclass(frozen=True)
 class EntitySpec:
     """Key, business columns and layer metadata of one keyed entity."""
@@ -66,8 +77,7 @@ class EntitySpec:
         })
         cols = {"bronze": self.bronze_columns, "silver": self.silver_columns,
                 "change_feed": self.feed_columns, "gold": self.gold_columns}[layer]()
-        ddl = ", ".join(f"`{c}` {types[c]}" for c in cols)
-        return T._parse_datatype_string(ddl)
+        return T.StructType([T.StructField(c, SQL_TYPES[types[c]]()) for c in cols])
 
     def required(self, layer: str) -> list[str]:
         """Columns that may never be NULL in a layer table."""
