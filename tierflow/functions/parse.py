@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?$"
 
-# White space trimmed before parsing: space, tab and line breaks.
-_EDGE_SPACE = r"^[ \t\r\n\f\x0B]+|[ \t\r\n\f\x0B]+$"
+# White space trimmed before parsing: space, tab, line feed, carriage return,
+# form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\x0b"
 
 
 def trim_space(c: Column) -> Column:
     """Remove leading and trailing white space, line breaks included."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def parse_number(raw: Column, sql_type: str) -> Column:

@@ -280,9 +280,14 @@ def _start(df: DataFrame, fn, checkpoint: str, trigger: dict, name: str):
     return writer.start()
 
 
+# Deliveries per bronze micro-batch: bounds the file list each batch plans on
+# the driver when a large backlog is pending.
+DELIVERIES_PER_BATCH = 200
+
+
 def bronze_stream(spark: SparkSession, layout: Layout, trigger: dict | None = None,
-                  deliveries_per_batch: int | None = None, batch_fn=None):
-    """Start the bronze load over new manifest entries."""
+                  deliveries_per_batch: int | None = DELIVERIES_PER_BATCH, batch_fn=None):
+    """Start the bronze load over new manifest entries (whole deliveries per batch)."""
     storage.mkdirs(spark, layout.manifest)
     reader = spark.readStream.schema(MANIFEST_SCHEMA)
     if deliveries_per_batch:
