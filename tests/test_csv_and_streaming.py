@@ -59,11 +59,14 @@ def test_csv_binds_by_header_and_keeps_quoted_text(spark, tmp_path):
     write_csv(folder, "f1.csv", FULL, [rec("1", addr=tricky), rec(" 2 ", name=" Bo ")])
     write_csv(folder, "f2.csv", REORDERED, [rec("3", bal="oops", email="c@x")])
     write_csv(folder, "f3.csv", FULL, [])
+    write_csv(folder, "odd name+1 %20.csv", FULL, [rec("4")])
     manifest = [{"file_name": n, "delivery_id": 1, "delivered_at": T0, "header": ",".join(h)}
-                for n, h in (("f1.csv", FULL), ("f2.csv", REORDERED), ("f3.csv", FULL))]
+                for n, h in (("f1.csv", FULL), ("f2.csv", REORDERED), ("f3.csv", FULL),
+                             ("odd name+1 %20.csv", FULL))]
     raw = landing.read_csv_files(spark, folder, manifest)
     rows = {r.c_custkey: r for r in landing.type_records(raw).collect()}
-    assert set(rows) == {1, 2, 3}
+    assert set(rows) == {1, 2, 3, 4}
+    assert rows[4].source_filename == "odd name+1 %20.csv"
     assert rows[1].c_address == tricky
     assert rows[2].c_name == " Bo "
     assert rows[3].c_acctbal is None and rows[3]._rescued_data == '{"c_acctbal":"oops"}'

@@ -88,7 +88,7 @@ def read_csv_files(spark: SparkSession, folder: str, manifest: list[dict],
         names = header.split(",")
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
         df = (spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(paths)
-                   .withColumn(spec.source_col, F.col("_metadata.file_name")))
+                   .withColumn(spec.source_col, file_base_name()))
         cols = [F.col(f"`{c}`").alias(c) if c in names
                 else F.lit(None).cast("string").alias(c) for c in spec.business]
         parts.append(df.select(*cols, spec.source_col))
@@ -97,10 +97,24 @@ def read_csv_files(spark: SparkSession, folder: str, manifest: list[dict],
     raw = parts[0]
     for p in parts[1:]:
         raw = raw.unionByName(p)
+    # The manifest entries of one micro-batch: bounded by the deliveries per batch.
     meta = spark.createDataFrame(
         [(m["file_name"], int(m["delivery_id"]), m["delivered_at"]) for m in manifest],
         f"{spec.source_col} string, delivery_id bigint, {spec.added_col} timestamp")
-    return raw.join(F.broadcast(meta), spec.source_col)
+    joined = raw.join(F.broadcast(meta), spec.source_col, "left")
+    missing = F.concat(F.lit("file not in the delivery manifest: "), F.col(spec.source_col))
+    return joined.withColumn(
+        "delivery_id",
+        F.when(F.col("delivery_id").isNull(), F.raise_error(missing)).otherwise(F.col("delivery_id")))
+
+
+def file_base_name():
+    """Base name of the file a row was read from, as it is named on storage.
+
+    ``_metadata.file_name`` is percent-encoded (a space reads ``%20``);
+    decoding it after protecting literal ``+`` signs gives the name back.
+    """
+    return F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
 
 
 def type_records(raw: DataFrame, spec: EntitySpec = CUSTOMER,
