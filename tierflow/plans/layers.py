@@ -1,14 +1,17 @@
-"""Batch construction of every layer from the landing tables.
+"""Every layer, either computed in batch from the landing tables or read from a load.
 
-These functions compute, in one Spark plan each, what the incremental loads
-(see :mod:`tierflow.streaming.layers`) write run by run: the bronze rows,
-the silver table and its change feed, and the type 2 dimension.  They back
-the analysis queries and serve as the backfill and verification path.
+A *source* is one of:
 
-A folder holds the Parquet tables ``customer_landing`` (text fields of each
-delivered record), ``landing_files`` (file manifest with delivery id, time
-and header), ``dim_customer_hist`` (the dimension before the loads),
-``nation``, ``region`` and ``order_feed``.
+* a folder of Parquet tables - ``customer_landing`` (text fields of each
+  delivered record), ``landing_files`` (file manifest with delivery id, time
+  and header), ``dim_customer_hist`` (the dimension before the loads),
+  ``nation``, ``region``, ``order_feed`` and ``events``.  The layers are then
+  computed in one Spark plan each - what the incremental loads write run by
+  run - which is the backfill and verification path;
+* a :class:`tierflow.streaming.layers.Layout` of a running or finished
+  incremental load, whose persisted layer tables are read as they are.
+
+The analysis queries in :mod:`tierflow.plans` take either.
 """
 
 from __future__ import annotations
@@ -20,13 +23,22 @@ from ..operators import scd2, upsert
 from ..session import table
 from ..sources import landing
 from ..spec import CUSTOMER, EntitySpec
+from ..streaming import layers as loads
+
+
+def is_load(source) -> bool:
+    return isinstance(source, loads.Layout)
 
 
-def landing_records(spark: SparkSession, folder: str) -> DataFrame:
+def landing_records(spark: SparkSession, folder) -> DataFrame:
+    if is_load(folder):
+        raise ValueError("an incremental load keeps typed bronze rows, not the landing text")
     return table(spark, folder, "customer_landing")
 
 
-def landing_files(spark: SparkSession, folder: str) -> DataFrame:
+def landing_files(spark: SparkSession, folder) -> DataFrame:
+    if is_load(folder):
+        return loads.read_manifest(spark, folder)
     return table(spark, folder, "landing_files")
 
 
@@ -41,14 +53,23 @@ def raw_records(spark: SparkSession, folder: str) -> DataFrame:
                                       landing_files(spark, folder))
 
 
-def bronze(spark: SparkSession, folder: str, spec: EntitySpec = CUSTOMER,
+def bronze(spark: SparkSession, folder, spec: EntitySpec = CUSTOMER,
            keep: tuple[str, ...] = ("delivery_id",)) -> DataFrame:
     """Bronze rows (typed, rescued, with lineage) plus the ``keep`` columns."""
+    if is_load(folder):
+        rows = loads.read_bronze(spark, folder)
+        if "delivery_id" in keep:
+            files = landing_files(spark, folder).select(
+                F.col("file_name").alias(spec.source_col), "delivery_id")
+            rows = rows.join(files, spec.source_col)
+        return rows
     return landing.type_records(raw_records(spark, folder), spec, keep=keep)
 
 
-def bronze_table(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_table(spark: SparkSession, folder) -> DataFrame:
     """Bronze rows with exactly the bronze table's columns."""
+    if is_load(folder):
+        return loads.read_bronze(spark, folder).select(*CUSTOMER.bronze_columns())
     return bronze(spark, folder, keep=()).select(*CUSTOMER.bronze_columns())
 
 
@@ -56,8 +77,10 @@ def winners(spark: SparkSession, folder: str) -> DataFrame:
     return upsert.run_winners(bronze(spark, folder), runs(spark, folder))
 
 
-def silver_and_feed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def silver_and_feed(spark: SparkSession, folder) -> tuple[DataFrame, DataFrame]:
     """Silver after every run, and the change feed of all runs."""
+    if is_load(folder):
+        return loads.read_silver(spark, folder), loads.read_feed(spark, folder)
     return upsert.fold_runs(None, winners(spark, folder))
 
 
@@ -69,8 +92,10 @@ def feed(spark: SparkSession, folder: str) -> DataFrame:
     return silver_and_feed(spark, folder)[1]
 
 
-def dim_history(spark: SparkSession, folder: str, spec: EntitySpec = CUSTOMER) -> DataFrame:
+def dim_history(spark: SparkSession, folder, spec: EntitySpec = CUSTOMER) -> DataFrame:
     """The prior dimension, widened to the current gold columns."""
+    if is_load(folder):
+        return loads.read_gold(spark, folder, version=0)
     hist = table(spark, folder, "dim_customer_hist")
     return align(hist, spec.schema("gold"))
 
@@ -82,6 +107,8 @@ def align(df: DataFrame, schema) -> DataFrame:
         for f in schema.fields])
 
 
-def gold(spark: SparkSession, folder: str) -> DataFrame:
+def gold(spark: SparkSession, folder) -> DataFrame:
     """The dimension after applying the whole change feed to the prior history."""
+    if is_load(folder):
+        return loads.read_gold(spark, folder)
     return scd2.apply_changes(dim_history(spark, folder), feed(spark, folder))

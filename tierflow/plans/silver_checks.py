@@ -11,7 +11,7 @@ from ..functions.compare import any_differs, changed_names, differs
 from ..operators import upsert
 from ..spec import CUSTOMER
 from . import layers
-from .bronze_checks import RESEND_MARK, typed_with_source
+from .bronze_checks import RESEND_MARK
 
 K = CUSTOMER.key
 BIZ = CUSTOMER.business
@@ -136,7 +136,7 @@ def changed_columns_per_update(spark: SparkSession, folder: str) -> DataFrame:
 def change_counts_per_run(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery: records, keyless records, winners, inserts, updates and unchanged keys."""
     runs = layers.runs(spark, folder)
-    t = typed_with_source(spark, folder)
+    t = layers.bronze(spark, folder)
     per = t.groupBy("delivery_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col(K).isNull()).alias("rejected"),

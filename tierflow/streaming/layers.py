@@ -362,8 +362,9 @@ def read_silver(spark: SparkSession, layout: Layout) -> DataFrame:
     return s
 
 
-def read_gold(spark: SparkSession, layout: Layout) -> DataFrame:
-    state = gold_state(spark, layout)
+def read_gold(spark: SparkSession, layout: Layout, version: int | None = None) -> DataFrame:
+    """The dimension as of its latest gold batch (or as of ``version``; 0 is the seed)."""
+    state = gold_state(spark, layout, before=None if version is None else version + 1)
     schema = layout.spec.schema("gold")
     if state is None:
         return spark.createDataFrame([], schema)
