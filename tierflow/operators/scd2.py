@@ -6,13 +6,13 @@ version closes every earlier row of the key: ``is_current`` becomes false and
 an open ``end_date`` becomes the new ``start_date``.  New rows get surrogate
 ids after the highest existing id, in ``(start_date, key)`` order.
 
-Only the touched keys' rows take part; other rows pass through untouched.
 Several feed versions for one key are chained in version order in one pass,
 so a backlog gives the same history as applying versions one at a time.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,63 +32,70 @@ def current_rows(gold: DataFrame, spec: EntitySpec = CUSTOMER) -> DataFrame:
     return best.select(spec.key, "_c.*").select(*spec.gold_columns())
 
 
-def opened_versions(gold: DataFrame, changes: DataFrame,
-                    spec: EntitySpec = CUSTOMER) -> DataFrame:
-    """The versions that ``changes`` open, without ids.
-
-    ``changes`` holds inserts and post-images: the business columns,
-    ``source_filename``, ``_commit_version`` and ``_commit_timestamp``.
-    Output: business columns, source_filename, start_date, end_date,
-    is_current and ``_commit_version``.
-    """
-    key, biz = spec.key, spec.business
-    keys = changes.select(key).distinct()
-    cur = (current_rows(gold.join(keys, key, "left_semi"), spec)
-           .select(*biz, spec.source_col,
-                   F.lit(0).cast("bigint").alias("_commit_version"),
-                   F.lit(None).cast("timestamp").alias("_commit_timestamp")))
-    seq = cur.unionByName(changes.select(*biz, spec.source_col, "_commit_version",
-                                         "_commit_timestamp"))
-    w = Window.partitionBy(key).orderBy("_commit_version")
-    prev = F.lag(F.struct(*biz)).over(w)
-    opened = seq.withColumn("_prev", prev).filter(
-        (F.col("_commit_version") > 0) &
-        (F.col("_prev").isNull() |
-         any_differs([(F.col(c), F.col(f"_prev.{c}")) for c in biz])))
-    nxt = F.lead("_commit_timestamp").over(w)
-    return (opened.drop("_prev")
-                  .withColumn("end_date", nxt)
-                  .withColumn("start_date", F.col("_commit_timestamp"))
-                  .withColumn("is_current", F.col("end_date").isNull())
-                  .drop("_commit_timestamp"))
-
-
 def apply_changes(gold: DataFrame, feed: DataFrame, spec: EntitySpec = CUSTOMER,
-                  max_id: int | None = None) -> DataFrame:
+                  max_id: int | None = None, cache: list | None = None) -> DataFrame:
     """The dimension after applying a batch of change-feed rows.
 
-    ``feed`` may hold several versions; pre-images are ignored and any other
-    change type is refused.  ``max_id`` is the highest surrogate id already
-    used (computed from ``gold`` when not given).
+    ``feed`` may hold several versions; pre-images are ignored.  ``max_id``
+    is the highest surrogate id already used (computed from ``gold`` when not
+    given).
+
+    The dimension rows (kind 0) and the changes (kind 1) are shuffled once by
+    key and ordered by (kind, version).  Windows over that one partitioning
+    give each key's current row, which changes open a version, each opened
+    version's end and the first opening that closes the earlier rows, so no
+    join with the dimension is needed.  Only the opened rows go on to get ids.
+
+    When ``cache`` is a list, the windowed rows are persisted (both the id
+    assignment and the output read them) and appended to it; the caller
+    unpersists them once the result is written.
     """
-    key = spec.key
+    key, biz = spec.key, spec.business
     cols = spec.gold_columns()
-    gold = gold.select(*cols)
     changes = feed.filter(F.col("_change_type").isin(*OPENING_TYPES))
-    opened = opened_versions(gold, changes, spec)
+    rows = gold.select(*cols, F.lit(0).alias("_kind"),
+                       F.lit(0).cast("bigint").alias("_commit_version"))
+    news = changes.select(
+        F.lit(None).cast("bigint").alias(spec.surrogate_col), *biz, spec.source_col,
+        F.col("_commit_timestamp").alias("start_date"),
+        F.lit(None).cast("timestamp").alias("end_date"), F.lit(True).alias("is_current"),
+        F.lit(1).alias("_kind"), F.col("_commit_version").cast("bigint").alias("_commit_version"))
+    seq = rows.unionByName(news)
+    by_key = Window.partitionBy(key)
+    ordered = by_key.orderBy("_kind", "_commit_version")
+    # The key's current row: flagged current, latest start, then highest id.
+    cur = F.max(F.when((F.col("_kind") == 0) & F.col("is_current"),
+                       F.struct("start_date", spec.surrogate_col, F.struct(*biz).alias("b"))))
+    seq = seq.withColumn("_cur", cur.over(by_key))
+    prev_kind = F.lag("_kind").over(ordered)
+    prev_biz = F.when(prev_kind.isNull() | (prev_kind == 0), F.col("_cur.b")) \
+        .otherwise(F.lag(F.struct(*biz)).over(ordered))
+    seq = seq.withColumn("_prev", prev_biz)
+    opens = (F.col("_kind") == 1) & (
+        F.col("_prev").isNull() | any_differs([(F.col(c), F.col(f"_prev.{c}")) for c in biz]))
+    seq = seq.filter((F.col("_kind") == 0) | opens)
+    # Among the rows left (dimension rows and openings), per key:
+    nxt = F.lead("start_date").over(ordered)
+    first_open = F.min(F.when(F.col("_kind") == 1, F.col("start_date"))).over(by_key)
+    seq = (seq.withColumn("_next", nxt).withColumn("_first_open", first_open))
+    if cache is not None:
+        seq = seq.persist(StorageLevel.MEMORY_AND_DISK)
+        cache.append(seq)
+    closed_old = (seq.filter(F.col("_kind") == 0)
+                     .withColumn("end_date", F.when(F.col("_first_open").isNull(), F.col("end_date"))
+                                 .otherwise(F.coalesce("end_date", "_first_open")))
+                     .withColumn("is_current", F.when(F.col("_first_open").isNull(),
+                                                      F.col("is_current")).otherwise(F.lit(False)))
+                     .select(*cols))
+    opened = (seq.filter(F.col("_kind") == 1)
+                 .withColumn("end_date", F.col("_next"))
+                 .withColumn("is_current", F.col("_next").isNull())
+                 .drop(spec.surrogate_col))
     if max_id is None:
         max_id = gold.agg(F.max(spec.surrogate_col)).first()[0] or 0
     new_rows = assign_ids(opened, ["start_date", key, "_commit_version"],
-                          spec.surrogate_col, start_after=max_id)
-    new_rows = new_rows.select(*cols)
-    first_open = new_rows.groupBy(key).agg(F.min("start_date").alias("_first_open"))
-    touched = gold.join(first_open, key, "inner")
-    closed = (touched
-              .withColumn("end_date", F.coalesce("end_date", "_first_open"))
-              .withColumn("is_current", F.lit(False))
-              .select(*cols))
-    untouched = gold.join(first_open.select(key), key, "left_anti")
-    return untouched.unionByName(closed).unionByName(new_rows)
+                          spec.surrogate_col, start_after=max_id).select(*cols)
+    return closed_old.unionByName(new_rows)
 
 
 def check_change_types(feed: DataFrame) -> DataFrame:

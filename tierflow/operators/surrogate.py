@@ -11,6 +11,7 @@ so joining it back is a broadcast of a proven small size.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,10 +31,16 @@ def assign_ids(df: DataFrame, order: list[str | Column], id_col: str,
     spark = df.sparkSession
     n = partitions or shuffle_partitions(spark)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    tagged = (df.repartitionByRange(n, *order_cols)
-                .sortWithinPartitions(*order_cols)
-                .withColumn("_rowtag", F.monotonically_increasing_id()))
-    tagged = materialize(tagged)
+    # Range partitioning samples its input in a job of its own; keep the input
+    # so the upstream plan runs once for the sample and the checkpoint.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tagged = (source.repartitionByRange(n, *order_cols)
+                        .sortWithinPartitions(*order_cols)
+                        .withColumn("_rowtag", F.monotonically_increasing_id()))
+        tagged = materialize(tagged)
+    finally:
+        source.unpersist()
     part = F.shiftright(F.col("_rowtag"), _ROW_BITS)
     local = F.col("_rowtag").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

@@ -67,10 +67,12 @@ def fold_runs(current: DataFrame | None, winners: DataFrame,
     """
     key = spec.key
     cols = spec.silver_columns()
-    touched = winners.select(key).distinct()
     seq = winners.select(*cols, "_commit_version", "_commit_timestamp")
     if current is not None:
-        prior = (current.join(touched, key, "left_semi").select(*cols)
+        # Every current row enters as version 0; keys without winners pass
+        # through the same window untouched, so the current table is shuffled
+        # once instead of being semi- and anti-joined with the batch's keys.
+        prior = (current.select(*cols)
                         .withColumn("_commit_version", F.lit(0).cast("bigint"))
                         .withColumn("_commit_timestamp", F.lit(None).cast("timestamp")))
         seq = prior.unionByName(seq)
@@ -91,12 +93,7 @@ def fold_runs(current: DataFrame | None, winners: DataFrame,
     entries = F.when(F.col("_pre").isNull(), F.array(post)).otherwise(F.array(pre_img, post_img))
     feed = (images.filter(F.col("_commit_version") > 0)
                   .select(F.inline(entries), "_commit_version", "_commit_timestamp"))
-
-    latest = images.filter("_last").select(*cols)
-    if current is None:
-        silver = latest
-    else:
-        silver = current.select(*cols).join(touched, key, "left_anti").unionByName(latest)
+    silver = images.filter("_last").select(*cols)
     return silver, feed.select(*spec.feed_columns())
 
 

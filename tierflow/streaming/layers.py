@@ -260,14 +260,16 @@ def gold_batch(layout: Layout):
         if bad:
             raise ValueError("the change feed holds change types the dimension cannot apply")
         batch = feed_df.drop("batch").persist(StorageLevel.MEMORY_AND_DISK)
+        held: list = [batch]
         try:
-            new_rows = scd2.apply_changes(open_rows, batch, spec, max_id=max_id)
+            new_rows = scd2.apply_changes(open_rows, batch, spec, max_id=max_id, cache=held)
             new_rows = new_rows.persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(new_rows)
             new_max = new_rows.agg(F.max(spec.surrogate_col)).first()[0]
             _publish_gold(layout, new_rows, version, max(max_id, new_max or 0))
-            new_rows.unpersist()
         finally:
-            batch.unpersist()
+            for df in held:
+                df.unpersist()
 
     return run
 
