@@ -19,18 +19,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.hashing import row_hash
+from ..functions.hashing import row_hash, safe_row_hash
 from ..spec import CUSTOMER, EntitySpec
 
 CHANGE_TYPES = ("insert", "update_preimage", "update_postimage")
 
 
-def with_row_hash(df: DataFrame, spec: EntitySpec = CUSTOMER) -> DataFrame:
+# Content hashes silver can use: the compatible one and the unambiguous one.
+HASHES = {"legacy": row_hash, "safe": safe_row_hash}
+
+
+def with_row_hash(df: DataFrame, spec: EntitySpec = CUSTOMER, hash_mode: str = "legacy") -> DataFrame:
     """Add the silver content hash over the business columns."""
-    return df.withColumn(spec.hash_col, row_hash(spec.business))
+    return df.withColumn(spec.hash_col, HASHES[hash_mode](spec.business))
 
 
-def run_winners(bronze: DataFrame, runs: DataFrame, spec: EntitySpec = CUSTOMER) -> DataFrame:
+def run_winners(bronze: DataFrame, runs: DataFrame, spec: EntitySpec = CUSTOMER,
+                hash_mode: str = "legacy") -> DataFrame:
     """One winner per (run, key) with the run's version and time.
 
     ``bronze`` holds bronze rows plus ``delivery_id``; rows with a NULL key
@@ -39,7 +44,7 @@ def run_winners(bronze: DataFrame, runs: DataFrame, spec: EntitySpec = CUSTOMER)
     Output: the silver columns, ``delivery_id``, ``_commit_version``,
     ``_commit_timestamp`` and ``records`` (the key's records in the run).
     """
-    keyed = with_row_hash(bronze.filter(F.col(spec.key).isNotNull()), spec)
+    keyed = with_row_hash(bronze.filter(F.col(spec.key).isNotNull()), spec, hash_mode)
     payload_cols = [spec.source_col, spec.hash_col] + spec.attributes + [spec.added_col]
     best = (keyed.groupBy("delivery_id", spec.key)
                  .agg(F.max(F.struct(*payload_cols)).alias("_w"),

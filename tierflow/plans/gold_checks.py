@@ -305,3 +305,25 @@ def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
     return (dupes(layers.silver(spark, folder), "silver", K)
             .unionByName(dupes(layers.gold(spark, folder), "gold", ID))
             .unionByName(dupes(table(spark, folder, "dim_customer_hist"), "dim_customer_hist", ID)))
+
+
+def gold_changes_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load run: dimension versions it opened and rows it closed.
+
+    A run opens the versions starting at its delivery time and closes the
+    rows ending then; runs that changed nothing report zeros.
+    """
+    runs = layers.runs(spark, folder)
+    g = layers.gold(spark, folder)
+    hist_max = layers.dim_history(spark, folder).agg(F.max(ID)).first()[0] or 0
+    opened = (g.filter(F.col(ID) > F.lit(hist_max)).groupBy(F.col("start_date").alias("delivered_at"))
+               .agg(F.count(F.lit(1)).alias("opened"), F.count_distinct(K).alias("keys")))
+    closed = (g.filter(F.col("end_date").isNotNull())
+               .groupBy(F.col("end_date").alias("delivered_at"))
+               .agg(F.count(F.lit(1)).alias("closed")))
+    out = runs.join(opened, "delivered_at", "left").join(closed, "delivered_at", "left")
+    zero = F.lit(0).cast("bigint")
+    return out.select("delivery_id", "_commit_version", "delivered_at",
+                      F.coalesce("opened", zero).alias("opened"),
+                      F.coalesce("keys", zero).alias("keys"),
+                      F.coalesce("closed", zero).alias("closed"))

@@ -73,8 +73,8 @@ def bronze_table(spark: SparkSession, folder) -> DataFrame:
     return bronze(spark, folder, keep=()).select(*CUSTOMER.bronze_columns())
 
 
-def winners(spark: SparkSession, folder: str) -> DataFrame:
-    return upsert.run_winners(bronze(spark, folder), runs(spark, folder))
+def winners(spark: SparkSession, folder, hash_mode: str = "legacy") -> DataFrame:
+    return upsert.run_winners(bronze(spark, folder), runs(spark, folder), hash_mode=hash_mode)
 
 
 def silver_and_feed(spark: SparkSession, folder) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,18 @@ same rules as the Spark operators in plain set-based SQL.
 
 from __future__ import annotations
 
+# Content hash of silver, as SQL over the typed bronze columns.
+LEGACY_HASH_SQL = """sha256(concat_ws('||', CAST(c_custkey AS VARCHAR), c_name, c_address,
+                CAST(c_nationkey AS VARCHAR), c_phone, CAST(c_acctbal AS VARCHAR),
+                c_mktsegment, c_comment, c_email))"""
+
+# The unambiguous hash: name=length:value of non-NULL columns, sorted by name.
+SAFE_HASH_SQL = "sha256(concat_ws(chr(31), " + ", ".join(
+    f"CASE WHEN {c} IS NOT NULL THEN '{c}=' || CAST(length(CAST({c} AS VARCHAR)) AS VARCHAR)"
+    f" || ':' || CAST({c} AS VARCHAR) END"
+    for c in ["c_acctbal", "c_address", "c_comment", "c_custkey", "c_email", "c_mktsegment", "c_name",
+              "c_nationkey", "c_phone"]) + "))"
+
 # Shared CTEs: typed bronze rows, run versions, run winners, silver images
 # (rows that changed silver), the change feed and the opened gold versions.
 LAYER_CTES = r"""
@@ -48,9 +60,7 @@ bronze_rows AS (
 ),
 hashed AS (
   SELECT b.*, r.v, r.delivered_at AS ts,
-         sha256(concat_ws('||', CAST(c_custkey AS VARCHAR), c_name, c_address,
-                CAST(c_nationkey AS VARCHAR), c_phone, CAST(c_acctbal AS VARCHAR),
-                c_mktsegment, c_comment, c_email)) AS hash_value
+         HASH_EXPRESSION AS hash_value
   FROM bronze_rows b JOIN runs r USING (delivery_id)
 ),
 winners AS (
@@ -147,6 +157,9 @@ gold AS (
 )
 """
 
+SAFE_LAYER_CTES = LAYER_CTES.replace("HASH_EXPRESSION", SAFE_HASH_SQL)
+LAYER_CTES = LAYER_CTES.replace("HASH_EXPRESSION", LEGACY_HASH_SQL)
+
 BRONZE_ROWS_SQL = LAYER_CTES + """
 SELECT c_custkey, c_name, c_address, c_nationkey, c_phone, c_acctbal, c_mktsegment, c_comment,
        c_email, _rescued_data, source_filename, date_added
@@ -833,3 +846,19 @@ SELECT c_custkey, CAST((rn - 1) // 10 + 1 AS BIGINT) AS chunk_no,
        CAST((rn - 1) % 10 + 1 AS INTEGER) AS row_in_chunk
 FROM (SELECT c_custkey, row_number() OVER (ORDER BY c_custkey) AS rn FROM silver)
 """
+
+SILVER_UPSERT_SAFE_HASH_SQL = SAFE_LAYER_CTES + "SELECT * FROM silver"
+
+GOLD_CHANGES_PER_RUN_SQL = LAYER_CTES + """,
+run_opened AS (
+  SELECT start_date AS delivered_at, count(*) AS opened, count(DISTINCT c_custkey) AS keys
+  FROM gold WHERE dim_customer_id > (SELECT max(dim_customer_id) FROM dim_customer_hist)
+  GROUP BY 1
+),
+run_closed AS (SELECT end_date AS delivered_at, count(*) AS closed FROM gold
+           WHERE end_date IS NOT NULL GROUP BY 1)
+SELECT r.delivery_id, r.v AS _commit_version, r.delivered_at,
+       coalesce(o.opened, 0) AS opened, coalesce(o.keys, 0) AS keys,
+       coalesce(c.closed, 0) AS closed
+FROM runs r LEFT JOIN run_opened o USING (delivered_at) LEFT JOIN run_closed c USING (delivered_at)
+"""

@@ -31,6 +31,17 @@ def silver_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     return layers.feed(spark, folder)
 
 
+def silver_upsert_safe_hash(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver folded with the unambiguous content hash.
+
+    The compatible hash skips NULLs and does not escape its separator, so a
+    value moving between columns can leave the hash unchanged and the update
+    is lost.  Hashing ``name=length:value`` pairs sorted by column name keeps
+    every such change.
+    """
+    return upsert.fold_runs(None, layers.winners(spark, folder, hash_mode="safe"))[0]
+
+
 def silver_upsert_replace_all(spark: SparkSession, folder: str) -> DataFrame:
     """Silver where every run winner replaces its key's row, lineage refreshed."""
     return upsert.replace_all(None, layers.winners(spark, folder))
