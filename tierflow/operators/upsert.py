@@ -16,6 +16,7 @@ same as applying the runs one by one, which the tests check.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,13 +63,15 @@ def _image(spec: EntitySpec, prefix: str = "") -> list:
 
 
 def fold_runs(current: DataFrame | None, winners: DataFrame,
-              spec: EntitySpec = CUSTOMER) -> tuple[DataFrame, DataFrame]:
+              spec: EntitySpec = CUSTOMER, cache: list | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply run winners in version order to the current silver rows.
 
     Returns ``(silver, feed)``: the new silver table and the change feed of
     the runs.  ``current`` may be None for an empty table.  A winner
     replaces the key's row only when its ``hash_value`` differs; an equal
-    hash leaves the row, lineage included, as it was.
+    hash leaves the row, lineage included, as it was.  When ``cache`` is a
+    list, the windowed rows both outputs read are persisted and appended to
+    it for the caller to unpersist after writing.
     """
     key = spec.key
     cols = spec.silver_columns()
@@ -91,6 +94,9 @@ def fold_runs(current: DataFrame | None, winners: DataFrame,
     images = (images
               .withColumn("_pre", F.lag(F.struct(*cols)).over(w))
               .withColumn("_last", F.lead("_commit_version").over(w).isNull()))
+    if cache is not None:
+        images = images.persist(StorageLevel.MEMORY_AND_DISK)
+        cache.append(images)
 
     post = F.struct(*_image(spec), F.lit("insert").alias("_change_type"))
     pre_img = F.struct(*_image(spec, "_pre."), F.lit("update_preimage").alias("_change_type"))

@@ -184,19 +184,23 @@ def silver_batch(layout: Layout):
         manifest = read_manifest(spark, layout)
         runs = landing.deliveries(manifest)
         files = manifest.select(F.col("file_name").alias(spec.source_col), "delivery_id")
-        rows = bronze_df.drop("batch").join(files, spec.source_col)
-        keyless = rows.filter(F.col(spec.key).isNull())
-        storage.publish(keyless, f"{layout.data('quarantine')}/batch={batch_id}",
-                        layout.staging("quarantine"))
-        winners = upsert.run_winners(rows, runs, spec).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = bronze_df.drop("batch").join(files, spec.source_col) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        held = [rows]
         try:
+            keyless = rows.filter(F.col(spec.key).isNull())
+            storage.publish(keyless, f"{layout.data('quarantine')}/batch={batch_id}",
+                            layout.staging("quarantine"))
+            winners = upsert.run_winners(rows, runs, spec).persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(winners)
             current = silver_state(spark, layout, before=batch_id)
-            silver, feed = upsert.fold_runs(current, winners, spec)
+            silver, feed = upsert.fold_runs(current, winners, spec, cache=held)
             storage.publish(feed, feed_target, layout.staging("change_feed"))
             storage.publish(_required(silver, spec.required("silver"), "silver"), snap,
                             layout.staging("silver"))
         finally:
-            winners.unpersist()
+            for df in held:
+                df.unpersist()
 
     return run
 
@@ -256,12 +260,11 @@ def gold_batch(layout: Layout):
         if state is None:
             raise RuntimeError("the dimension has no seed; create the layer tables first")
         open_rows, max_id, _ = state
-        bad = scd2.check_change_types(feed_df).limit(1).count()
-        if bad:
-            raise ValueError("the change feed holds change types the dimension cannot apply")
         batch = feed_df.drop("batch").persist(StorageLevel.MEMORY_AND_DISK)
         held: list = [batch]
         try:
+            if scd2.check_change_types(batch).limit(1).count():
+                raise ValueError("the change feed holds change types the dimension cannot apply")
             new_rows = scd2.apply_changes(open_rows, batch, spec, max_id=max_id, cache=held)
             new_rows = new_rows.persist(StorageLevel.MEMORY_AND_DISK)
             held.append(new_rows)
