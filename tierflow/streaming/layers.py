@@ -278,9 +278,12 @@ def gold_batch(layout: Layout):
 
 
 # ---------------------------------------------------------------- queries
-def _start(df: DataFrame, fn, checkpoint: str, trigger: dict, name: str):
-    writer = (df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
-                .queryName(name))
+def _start(df: DataFrame, fn, checkpoint: str, trigger: dict, name: str,
+           output_mode: str = "append"):
+    """Start ``fn`` on each micro-batch.  No layer aggregates its stream, so
+    ``append`` and ``update`` behave alike; ``append`` is the default."""
+    writer = (df.writeStream.foreachBatch(fn).outputMode(output_mode)
+                .option("checkpointLocation", checkpoint).queryName(name))
     writer = writer.trigger(**trigger) if trigger else writer
     return writer.start()
 
@@ -411,3 +414,20 @@ def new_generation(spark: SparkSession, layout: Layout) -> Layout:
     storage.mkdirs(spark, nxt.p())
     storage.write_json(spark, _generation_file(layout.root), {"generation": nxt.generation})
     return nxt
+
+
+def full_refresh(spark: SparkSession, layout: Layout, history: DataFrame | None = None,
+                 register_tables: bool = True) -> Layout:
+    """Reset a load: a fresh generation, recreated layer tables, the dimension reseeded.
+
+    The next :func:`run_all` on the returned layout reloads every delivery
+    from the start; nothing of the previous generation's rows, progress or
+    saved schemas is read again.
+    """
+    from . import catalog
+    fresh = new_generation(spark, layout)
+    if register_tables:
+        catalog.create_tables(spark, fresh.p("tables"), fresh.spec)
+    if history is not None:
+        seed_gold(spark, fresh, history)
+    return fresh
