@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.compare import any_differs
+from ..session import materialize
 from ..spec import CUSTOMER, EntitySpec
 from .surrogate import assign_ids
 
@@ -46,9 +47,10 @@ def apply_changes(gold: DataFrame, feed: DataFrame, spec: EntitySpec = CUSTOMER,
     version's end and the first opening that closes the earlier rows, so no
     join with the dimension is needed.  Only the opened rows go on to get ids.
 
-    When ``cache`` is a list, the windowed rows are persisted (both the id
-    assignment and the output read them) and appended to it; the caller
-    unpersists them once the result is written.
+    Both the id assignment and the output read the windowed rows.  When
+    ``cache`` is a list they are persisted and appended to it, and the caller
+    unpersists them once the result is written; otherwise they are
+    checkpointed once, so the upstream plan is not evaluated twice.
     """
     key, biz = spec.key, spec.business
     cols = spec.gold_columns()
@@ -81,6 +83,8 @@ def apply_changes(gold: DataFrame, feed: DataFrame, spec: EntitySpec = CUSTOMER,
     if cache is not None:
         seq = seq.persist(StorageLevel.MEMORY_AND_DISK)
         cache.append(seq)
+    else:
+        seq = materialize(seq)
     closed_old = (seq.filter(F.col("_kind") == 0)
                      .withColumn("end_date", F.when(F.col("_first_open").isNull(), F.col("end_date"))
                                  .otherwise(F.coalesce("end_date", "_first_open")))
