@@ -202,3 +202,30 @@ def test_replayed_batch_after_crash_writes_nothing_twice(spark, tmp_path):
     assert feed.count() == feed.dropDuplicates().count()
     assert feed.groupBy("c_custkey", "_commit_version", "_change_type").count() \
         .filter("count > 1").count() == 0
+
+
+def test_gold_batch_replayed_after_crash_opens_nothing_twice(spark, tmp_path):
+    root = str(tmp_path / "gold-crash")
+    _deliveries(root)
+    layout = L.Layout(root)
+    hist = spark.createDataFrame([], CUSTOMER.schema("gold"))
+    L.seed_gold(spark, layout, hist)
+    L.run_layer(spark, layout, "bronze")
+    L.run_layer(spark, layout, "silver")
+    fired = []
+
+    def crash_after_write(df, batch_id):
+        L.gold_batch(layout)(df, batch_id)
+        if not fired:
+            fired.append(batch_id)
+            raise RuntimeError("made-up crash after the write")
+
+    q = L.gold_stream(spark, layout, L.AVAILABLE_NOW, batch_fn=crash_after_write)
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    L.run_layer(spark, layout, "gold")
+    gold = L.read_gold(spark, layout)
+    assert gold.count() == gold.select("dim_customer_id").distinct().count()
+    expected = scd2.apply_changes(hist, L.read_feed(spark, layout))
+    assert sorted(map(tuple, gold.collect()), key=str) == \
+        sorted(map(tuple, expected.select(*gold.columns).collect()), key=str)
