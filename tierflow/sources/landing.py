@@ -19,7 +19,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,12 +44,12 @@ def deliveries(files: DataFrame) -> DataFrame:
     """One row per delivery with its load-run version.
 
     ``_commit_version`` is the delivery's 1-based position in
-    ``(delivered_at, delivery_id)`` order.  The input is the file manifest
-    (one row per file), so this window runs over deliveries, never records.
+    ``(delivered_at, delivery_id)`` order, numbered by the distributed id
+    operator, so even a long delivery history is never gathered in one task.
     """
+    from ..operators.surrogate import assign_ids
     per = files.groupBy("delivery_id").agg(F.min("delivered_at").alias("delivered_at"))
-    w = F.row_number().over(Window.orderBy("delivered_at", "delivery_id"))
-    return per.withColumn("_commit_version", w.cast("bigint"))
+    return assign_ids(per, ["delivered_at", "delivery_id"], "_commit_version")
 
 
 def records_from_table(records: DataFrame, files: DataFrame,
