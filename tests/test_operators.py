@@ -178,11 +178,13 @@ def test_backlog_gives_same_history_as_one_at_a_time(spark):
 
 
 # ------------------------------------------------------------------ ids
-def test_assign_ids_is_dense_and_ordered_with_a_hot_value(spark):
+@pytest.mark.parametrize("small_rows", [0, 10_000])
+def test_assign_ids_is_dense_and_ordered_with_a_hot_value(spark, small_rows):
     rng = random.Random(7)
     rows = [(rng.choice([5, 5, 5, 6, 7]), i) for i in range(500)]
     df = spark.createDataFrame(rows, "g int, k int")
-    got = assign_ids(df, ["g", "k"], "id", start_after=100, partitions=5)
+    got = assign_ids(df, ["g", "k"], "id", start_after=100, partitions=5,
+                     small_rows=small_rows)
     expected = {(g, k): 101 + i for i, (g, k) in enumerate(sorted(rows))}
     assert {(r.g, r.k): r.id for r in got.collect()} == expected
 

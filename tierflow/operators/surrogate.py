@@ -5,36 +5,52 @@ Instead the rows are range-partitioned on the ordering (so a hot value is
 split by the later ordering columns), sorted within each partition, and
 tagged with ``monotonically_increasing_id``, which encodes (partition, row
 within partition).  After one reliable checkpoint the per-partition counts
-give each partition its offset; the count table has one row per partition,
-so joining it back is a broadcast of a proven small size.
+give each partition its offset (computed on the driver, as ``zipWithIndex``
+does: one number per partition), and joining the offsets back is a broadcast
+of a proven small size.  An input whose
+count proves it small (a list of deliveries, say) is simply sorted and
+numbered in one task.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize, shuffle_partitions
 
 _ROW_BITS = 33
 
+# Inputs with at most this many rows are numbered in one task (after a count
+# that proves the size); larger ones take the distributed path.
+SMALL_INPUT_ROWS = 50_000
+
 
 def assign_ids(df: DataFrame, order: list[str | Column], id_col: str,
-               start_after: int = 0, partitions: int | None = None) -> DataFrame:
+               start_after: int = 0, partitions: int | None = None,
+               small_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
     """Number rows ``start_after + 1``, ``+ 2``, ... in the total ``order`` given.
 
     ``order`` must be a total order over the rows for the ids to be
-    deterministic; the result is materialized once, so the ids do not change
-    when the returned DataFrame is evaluated again.
+    deterministic.  A counted input of at most ``small_rows`` rows is sorted
+    and numbered in a single task; a larger one is range-partitioned and
+    materialized once, so the ids do not change when the returned DataFrame
+    is evaluated again.
     """
     spark = df.sparkSession
     n = partitions or shuffle_partitions(spark)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    base = F.lit(int(start_after)).cast("bigint")
     # Range partitioning samples its input in a job of its own; keep the input
-    # so the upstream plan runs once for the sample and the checkpoint.
+    # so the upstream plan runs once for the count, the sample and the checkpoint.
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if small_rows and source.count() <= small_rows:
+            small = (source.coalesce(1).sortWithinPartitions(*order_cols)
+                           .withColumn(id_col, (base + F.monotonically_increasing_id() + 1)
+                                       .cast("bigint")))
+            return materialize(small)
         tagged = (source.repartitionByRange(n, *order_cols)
                         .sortWithinPartitions(*order_cols)
                         .withColumn("_rowtag", F.monotonically_increasing_id()))
@@ -43,12 +59,15 @@ def assign_ids(df: DataFrame, order: list[str | Column], id_col: str,
         source.unpersist()
     part = F.shiftright(F.col("_rowtag"), _ROW_BITS)
     local = F.col("_rowtag").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-    offsets = offsets.select("_part", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    base = F.lit(int(start_after)).cast("bigint")
+    # One count per range partition: collect them, as zipWithIndex does, and
+    # turn them into offsets; the table is bounded by the partition count.
+    counts = sorted((r["_part"], r["_n"]) for r in
+                    tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n")).collect())
+    running, rows = 0, []
+    for p_id, cnt in counts:
+        rows.append((int(p_id), running))
+        running += int(cnt)
+    offsets = spark.createDataFrame(rows, "_part bigint, _offset bigint")
     out = (tagged.withColumn("_part", part)
                  .join(F.broadcast(offsets), "_part")
                  .withColumn(id_col, (base + F.col("_offset") + local + 1).cast("bigint"))

@@ -50,13 +50,15 @@ def silver_upsert_replace_all(spark: SparkSession, folder: str) -> DataFrame:
 def one_row(*frames: DataFrame) -> DataFrame:
     """Put the columns of several one-row aggregates side by side.
 
-    Each input is a global aggregate (exactly one row), joined on a constant
-    key, so every join is a broadcast of a single row.
+    Each input is a global aggregate with exactly one row and its own
+    columns; stacking them and taking each column's one non-NULL value keeps
+    it a plain aggregate, with no join between the inputs.
     """
-    out = frames[0].withColumn("_g", F.lit(0))
+    stacked = frames[0]
     for f in frames[1:]:
-        out = out.join(F.broadcast(f.withColumn("_g", F.lit(0))), "_g")
-    return out.drop("_g")
+        stacked = stacked.unionByName(f, allowMissingColumns=True)
+    names = [c for f in frames for c in f.columns]
+    return stacked.agg(*[F.max(c).alias(c) for c in names])
 
 
 def silver_validation_report(spark: SparkSession, folder: str) -> DataFrame:
