@@ -16,6 +16,8 @@ def build_session(master: str = "local[*]", app: str = "tierflow",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               # Remove reliable checkpoints (ranks, segmented scans) once unreferenced.
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false"))
     for k, v in (extra or {}).items():
         builder = builder.config(k, v)
