@@ -229,3 +229,30 @@ def test_gold_batch_replayed_after_crash_opens_nothing_twice(spark, tmp_path):
     expected = scd2.apply_changes(hist, L.read_feed(spark, layout))
     assert sorted(map(tuple, gold.collect()), key=str) == \
         sorted(map(tuple, expected.select(*gold.columns).collect()), key=str)
+
+
+def test_silver_over_many_batches_with_compaction(spark, tmp_path):
+    root = str(tmp_path / "many")
+    land = os.path.join(root, "landing")
+    os.makedirs(land, exist_ok=True)
+    layout = L.Layout(root)
+    segments = ["A", "B", "A", "C", "C", "B"]
+    for d, seg in enumerate(segments, start=1):
+        recs = [rec("1", seg=seg), rec(str(d + 1)), rec("2", bal=f"{d}.00")]
+        write_csv(land, f"f{d}.csv", FULL, recs)
+        publish_delivery(root, d, T0 + dt.timedelta(days=d), [(f"f{d}.csv", FULL)])
+        L.run_layer(spark, layout, "bronze")
+        q = L.silver_stream(spark, layout, L.AVAILABLE_NOW, compact_every=2)
+        q.awaitTermination()
+    bases = [n for n in os.listdir(os.path.join(root, "gen=1", "silver", "base"))
+             if n.startswith("v=")]
+    assert bases, "no compacted base was written"
+    bronze = L.read_bronze(spark, layout).join(
+        L.read_manifest(spark, layout).select(F.col("file_name").alias("source_filename"),
+                                              "delivery_id"), "source_filename")
+    runs = landing.deliveries(L.read_manifest(spark, layout))
+    silver, feed = upsert.fold_runs(None, upsert.run_winners(bronze, runs))
+    assert sorted(map(tuple, L.read_silver(spark, layout).collect()), key=str) == \
+        sorted(map(tuple, silver.collect()), key=str)
+    assert sorted(map(tuple, L.read_feed(spark, layout).collect()), key=str) == \
+        sorted(map(tuple, feed.collect()), key=str)

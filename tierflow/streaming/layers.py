@@ -5,8 +5,9 @@
   reads the new deliveries' CSV files, binding columns by header name, types
   them, and appends one bronze batch folder.
 * **silver** follows bronze.  Each micro-batch splits its rows into runs
-  (deliveries, in load order), folds them into the current silver snapshot
-  in one pass and publishes the change feed batch and the new snapshot.
+  (deliveries, in load order), folds them into the current rows of the keys
+  it touches in one pass and publishes the change feed batch.  Silver is that
+  feed on top of a base snapshot compacted every few batches.
 * **gold** follows the change feed and applies it to the dimension.  Rows
   that are closed and no longer current never change again, so they are
   appended once to ``closed/``; only the open rows are rewritten per batch.
@@ -24,7 +25,7 @@ progress with old rows::
     landing/                 CSV files (delivered)
     manifest/                one Parquet file per delivery
     gen=G/bronze/data/batch=N/     gen=G/bronze/_checkpoint  gen=G/bronze/_schemas
-    gen=G/silver/snapshots/v=N/    gen=G/silver/_checkpoint
+    gen=G/silver/base/v=N/         gen=G/silver/_checkpoint
     gen=G/change_feed/data/batch=N/
     gen=G/quarantine/data/batch=N/
     gen=G/gold/open/v=N/  gen=G/gold/closed/batch=N/  gen=G/gold/meta/v=N/
@@ -162,45 +163,100 @@ def read_manifest(spark: SparkSession, layout: Layout) -> DataFrame:
     return spark.read.schema(MANIFEST_SCHEMA).parquet(layout.manifest)
 
 
-def silver_state(spark: SparkSession, layout: Layout, before: int | None = None) -> DataFrame | None:
-    """The latest silver snapshot (written by a batch before ``before``), or None."""
-    v = _latest_before(spark, layout.p("silver", "snapshots"), "v", before)
-    if v is None:
+# Silver is log-structured: a compacted base (``silver/base/v=N`` holds the
+# table after batch N) plus the change feed of the batches after it.  A batch
+# reads only the current rows of the keys it touches and writes only its feed,
+# so its cost follows the changes, not the table; every ``COMPACT_EVERY``
+# batches the base is rewritten so reads stay short.
+COMPACT_EVERY = 8
+
+
+def _feed_batches(spark: SparkSession, layout: Layout, after: int,
+                  before: int | None) -> DataFrame | None:
+    """Change-feed rows of the batches b with ``after < b < before``."""
+    folder = layout.data("change_feed")
+    batches = [b for b in _versions(spark, folder, "batch")
+               if b > after and (before is None or b < before)]
+    if not batches:
+        return None
+    return spark.read.schema(layout.spec.schema("change_feed")).parquet(
+        *[f"{folder}/batch={b}" for b in batches])
+
+
+def silver_state(spark: SparkSession, layout: Layout, before: int | None = None,
+                 keys: DataFrame | None = None) -> DataFrame | None:
+    """Silver as left by the batches before ``before`` (all when None), or None.
+
+    The latest row per key over the base and the newer feed images; with
+    ``keys`` only those keys are read (a semi-join applied before the
+    per-key reduction, so untouched rows are scanned but never shuffled).
+    """
+    spec = layout.spec
+    cols = spec.silver_columns()
+    base_v = _latest_before(spark, layout.p("silver", "base"), "v", before)
+    parts = []
+    if base_v is not None:
+        base = spark.read.schema(spec.schema("silver")).parquet(
+            layout.p("silver", "base", f"v={base_v}"))
+        parts.append(base.withColumn("_rank", F.lit(0).cast("bigint")))
+    recent = _feed_batches(spark, layout, -1 if base_v is None else base_v, before)
+    if recent is not None:
+        images = recent.filter(F.col("_change_type").isin("insert", "update_postimage"))
+        parts.append(images.select(*cols, F.col("_commit_version").alias("_rank")))
+    if not parts:
         return None
-    return spark.read.schema(layout.spec.schema("silver")).parquet(
-        layout.p("silver", "snapshots", f"v={v}"))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    if keys is not None:
+        rows = rows.join(keys, spec.key, "left_semi")
+    rest = [c for c in cols if c != spec.key]
+    latest = rows.groupBy(spec.key).agg(F.max(F.struct("_rank", *rest)).alias("_w"))
+    return latest.select(spec.key, *[F.col(f"_w.{c}").alias(c) for c in rest])
+
+
+def compact_silver(spark: SparkSession, layout: Layout, batch_id: int,
+                   every: int = COMPACT_EVERY) -> bool:
+    """Write ``silver/base/v=batch_id`` when ``every`` batches passed since the last base."""
+    last = _latest_before(spark, layout.p("silver", "base"), "v", None)
+    due = (batch_id + 1 >= every) if last is None else (batch_id - last >= every)
+    if not due:
+        return False
+    state = silver_state(spark, layout, before=batch_id + 1)
+    if state is None:
+        return False
+    return storage.publish(_required(state, layout.spec.required("silver"), "silver"),
+                           layout.p("silver", "base", f"v={batch_id}"), layout.staging("silver"))
 
 
-def silver_batch(layout: Layout):
+def silver_batch(layout: Layout, compact_every: int = COMPACT_EVERY):
     """The ``foreachBatch`` function of the silver load (with its change feed)."""
     spec = layout.spec
 
     def run(bronze_df: DataFrame, batch_id: int) -> None:
         spark = bronze_df.sparkSession
-        snap = layout.p("silver", "snapshots", f"v={batch_id}")
         feed_target = f"{layout.data('change_feed')}/batch={batch_id}"
-        if storage.exists(spark, snap) and storage.exists(spark, feed_target):
-            return
-        manifest = read_manifest(spark, layout)
-        runs = landing.deliveries(manifest)
-        files = manifest.select(F.col("file_name").alias(spec.source_col), "delivery_id")
-        rows = bronze_df.drop("batch").join(files, spec.source_col) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        held = [rows]
-        try:
-            keyless = rows.filter(F.col(spec.key).isNull())
-            storage.publish(keyless, f"{layout.data('quarantine')}/batch={batch_id}",
-                            layout.staging("quarantine"))
-            winners = upsert.run_winners(rows, runs, spec).persist(StorageLevel.MEMORY_AND_DISK)
-            held.append(winners)
-            current = silver_state(spark, layout, before=batch_id)
-            silver, feed = upsert.fold_runs(current, winners, spec, cache=held)
-            storage.publish(feed, feed_target, layout.staging("change_feed"))
-            storage.publish(_required(silver, spec.required("silver"), "silver"), snap,
-                            layout.staging("silver"))
-        finally:
-            for df in held:
-                df.unpersist()
+        if not storage.exists(spark, feed_target):
+            manifest = read_manifest(spark, layout)
+            runs = landing.deliveries(manifest)
+            files = manifest.select(F.col("file_name").alias(spec.source_col), "delivery_id")
+            rows = bronze_df.drop("batch").join(files, spec.source_col) \
+                .persist(StorageLevel.MEMORY_AND_DISK)
+            held = [rows]
+            try:
+                keyless = rows.filter(F.col(spec.key).isNull())
+                storage.publish(keyless, f"{layout.data('quarantine')}/batch={batch_id}",
+                                layout.staging("quarantine"))
+                winners = upsert.run_winners(rows, runs, spec) \
+                    .persist(StorageLevel.MEMORY_AND_DISK)
+                held.append(winners)
+                touched = winners.select(spec.key).distinct()
+                current = silver_state(spark, layout, before=batch_id, keys=touched)
+                _, feed = upsert.fold_runs(current, winners, spec)
+                storage.publish(_required(feed, spec.required("silver"), "change_feed"),
+                                feed_target, layout.staging("change_feed"))
+            finally:
+                for df in held:
+                    df.unpersist()
+        compact_silver(spark, layout, batch_id, compact_every)
 
     return run
 
@@ -306,12 +362,13 @@ def bronze_stream(spark: SparkSession, layout: Layout, trigger: dict | None = No
 
 
 def silver_stream(spark: SparkSession, layout: Layout, trigger: dict | None = None,
-                  batch_fn=None):
+                  batch_fn=None, compact_every: int = COMPACT_EVERY):
     """Start the silver load over new bronze batches."""
     storage.mkdirs(spark, layout.data("bronze"))
     schema = layout.spec.schema("bronze").add("batch", T.LongType())
     src = spark.readStream.schema(schema).parquet(layout.data("bronze"))
-    return _start(src, batch_fn or silver_batch(layout), layout.checkpoint("silver"), trigger,
+    return _start(src, batch_fn or silver_batch(layout, compact_every),
+                  layout.checkpoint("silver"), trigger,
                   "silver_" + _tag(layout))
 
 
