@@ -236,17 +236,25 @@ def test_silver_over_many_batches_with_compaction(spark, tmp_path):
     land = os.path.join(root, "landing")
     os.makedirs(land, exist_ok=True)
     layout = L.Layout(root)
+    hist = spark.createDataFrame(
+        [(50, 1, "Ann", "1 Main St", 3, "13-555", 10.0, "A", "x", None, "old.csv",
+          dt.datetime(2024, 1, 1), None, True),
+         # Made-up defect: a second row of key 1 flagged current.
+         (51, 1, "Ann", "1 Main St", 3, "13-555", 10.0, "Z", "x", None, "old.csv",
+          dt.datetime(2023, 1, 1), None, True)], CUSTOMER.schema("gold"))
+    L.seed_gold(spark, layout, hist)
     segments = ["A", "B", "A", "C", "C", "B"]
     for d, seg in enumerate(segments, start=1):
         recs = [rec("1", seg=seg), rec(str(d + 1)), rec("2", bal=f"{d}.00")]
         write_csv(land, f"f{d}.csv", FULL, recs)
         publish_delivery(root, d, T0 + dt.timedelta(days=d), [(f"f{d}.csv", FULL)])
         L.run_layer(spark, layout, "bronze")
-        q = L.silver_stream(spark, layout, L.AVAILABLE_NOW, compact_every=2)
-        q.awaitTermination()
-    bases = [n for n in os.listdir(os.path.join(root, "gen=1", "silver", "base"))
-             if n.startswith("v=")]
-    assert bases, "no compacted base was written"
+        L.silver_stream(spark, layout, L.AVAILABLE_NOW, compact_every=2).awaitTermination()
+        L.gold_stream(spark, layout, L.AVAILABLE_NOW, compact_every=2).awaitTermination()
+    for layer, sub in (("silver", "base"), ("gold", "open/base")):
+        bases = [n for n in os.listdir(os.path.join(root, "gen=1", layer, sub))
+                 if n.startswith("v=") and n != "v=0"]
+        assert bases, f"no compacted {layer} base was written"
     bronze = L.read_bronze(spark, layout).join(
         L.read_manifest(spark, layout).select(F.col("file_name").alias("source_filename"),
                                               "delivery_id"), "source_filename")
@@ -256,3 +264,6 @@ def test_silver_over_many_batches_with_compaction(spark, tmp_path):
         sorted(map(tuple, silver.collect()), key=str)
     assert sorted(map(tuple, L.read_feed(spark, layout).collect()), key=str) == \
         sorted(map(tuple, feed.collect()), key=str)
+    gold = scd2.apply_changes(hist, feed)
+    assert sorted(map(tuple, L.read_gold(spark, layout).collect()), key=str) == \
+        sorted(map(tuple, gold.collect()), key=str)

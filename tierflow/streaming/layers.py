@@ -10,7 +10,8 @@
   feed on top of a base snapshot compacted every few batches.
 * **gold** follows the change feed and applies it to the dimension.  Rows
   that are closed and no longer current never change again, so they are
-  appended once to ``closed/``; only the open rows are rewritten per batch.
+  appended once to ``closed/``; the open rows of the touched keys are written
+  as a delta over a base compacted every few batches.
 
 Every batch writes to ``.../batch=N`` or ``.../v=N`` through a staging folder
 and a rename, skipping outputs that exist.  With the streaming checkpoint
@@ -28,7 +29,8 @@ progress with old rows::
     gen=G/silver/base/v=N/         gen=G/silver/_checkpoint
     gen=G/change_feed/data/batch=N/
     gen=G/quarantine/data/batch=N/
-    gen=G/gold/open/v=N/  gen=G/gold/closed/batch=N/  gen=G/gold/meta/v=N/
+    gen=G/gold/open/base/v=N/  gen=G/gold/open/delta/batch=N/
+    gen=G/gold/closed/batch=N/  gen=G/gold/meta/v=N/
 """
 
 from __future__ import annotations
@@ -37,7 +39,7 @@ import hashlib
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -262,28 +264,64 @@ def silver_batch(layout: Layout, compact_every: int = COMPACT_EVERY):
 
 
 # ---------------------------------------------------------------- gold
+# Gold is split by mutability.  Rows that are closed and no longer current
+# never change again: each batch appends them to ``closed/batch=N``.  The open
+# rows (about one per key) are log-structured like silver: a compacted base
+# ``open/base/v=N`` plus, per batch, ``open/delta/batch=N`` holding every open
+# row of the keys that batch touched; for each key the newest delta (else the
+# base) holds its open rows.  ``meta/v=N`` (the highest id) commits batch N.
+def _open_rows(spark: SparkSession, layout: Layout, before: int | None,
+               keys: DataFrame | None = None) -> DataFrame:
+    """The open dimension rows after the batches before ``before``."""
+    schema = layout.spec.schema("gold")
+    key = layout.spec.key
+    base_v = _latest_before(spark, layout.p("gold", "open", "base"), "v", before)
+    if base_v is None:
+        return spark.createDataFrame([], schema)
+    parts = [spark.read.schema(schema).parquet(layout.p("gold", "open", "base", f"v={base_v}"))
+             .withColumn("_rank", F.lit(base_v).cast("bigint"))]
+    folder = layout.p("gold", "open", "delta")
+    for b in _versions(spark, folder, "batch"):
+        if b > base_v and (before is None or b < before):
+            parts.append(spark.read.schema(schema).parquet(f"{folder}/batch={b}")
+                         .withColumn("_rank", F.lit(b).cast("bigint")))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    if keys is not None:
+        rows = rows.join(keys, key, "left_semi")
+    if len(parts) == 1:
+        return rows.drop("_rank")
+    newest = F.max("_rank").over(Window.partitionBy(key))
+    return rows.withColumn("_newest", newest).filter(F.col("_rank") == F.col("_newest")) \
+        .drop("_rank", "_newest")
+
+
 def gold_state(spark: SparkSession, layout: Layout,
                before: int | None = None) -> tuple[DataFrame, int, int] | None:
-    """(open rows, highest id, version) of the latest gold state before ``before``."""
-    v = _latest_before(spark, layout.p("gold", "open"), "v", before)
+    """(open rows, highest id, version) of the latest gold batch before ``before``."""
+    v = _latest_before(spark, layout.p("gold", "meta"), "v", before)
     if v is None:
         return None
-    schema = layout.spec.schema("gold")
-    open_rows = spark.read.schema(schema).parquet(layout.p("gold", "open", f"v={v}"))
     max_id = spark.read.parquet(layout.p("gold", "meta", f"v={v}")).first()["max_id"]
-    return open_rows, int(max_id), v
+    return _open_rows(spark, layout, v + 1), int(max_id), v
+
 
+def _frozen():
+    """Rows that can never change again: closed and not current."""
+    return F.col("end_date").isNotNull() & ~F.col("is_current")
 
-def _publish_gold(layout: Layout, rows: DataFrame, version: int, max_id: int) -> None:
+
+def _publish_gold(layout: Layout, rows: DataFrame, version: int, max_id: int,
+                  open_target: str) -> None:
+    """Append frozen rows, write the open rows to ``open_target``, then commit the batch."""
     spark = rows.sparkSession
-    spec = layout.spec
-    rows = _required(rows, spec.required("gold"), "gold").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _required(rows, layout.spec.required("gold"), "gold") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        frozen = F.col("end_date").isNotNull() & ~F.col("is_current")
-        storage.publish(rows.filter(frozen), layout.p("gold", "closed", f"batch={version}"),
-                        layout.staging("gold"))
-        storage.publish(rows.filter(~frozen), layout.p("gold", "open", f"v={version}"),
+        storage.publish(rows.filter(_frozen()), layout.p("gold", "closed", f"batch={version}"),
                         layout.staging("gold"))
+        storage.publish(rows.filter(~_frozen()), open_target, layout.staging("gold"))
         meta = spark.createDataFrame([(int(max_id),)], "max_id bigint")
         storage.publish(meta.coalesce(1), layout.p("gold", "meta", f"v={version}"),
                         layout.staging("gold"))
@@ -300,35 +338,51 @@ def seed_gold(spark: SparkSession, layout: Layout, history: DataFrame) -> None:
         (F.col(f.name) if f.name in history.columns else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in spec.schema("gold").fields])
     max_id = hist.agg(F.max(spec.surrogate_col)).first()[0] or 0
-    _publish_gold(layout, hist, 0, max_id)
+    _publish_gold(layout, hist, 0, max_id, layout.p("gold", "open", "base", "v=0"))
+
 
+def compact_gold(spark: SparkSession, layout: Layout, version: int,
+                 every: int = COMPACT_EVERY) -> bool:
+    """Write ``open/base/v=version`` when ``every`` batches passed since the last base."""
+    last = _latest_before(spark, layout.p("gold", "open", "base"), "v", None)
+    if last is None or version - last < every:
+        return False
+    rows = _open_rows(spark, layout, version + 1)
+    return storage.publish(rows, layout.p("gold", "open", "base", f"v={version}"),
+                           layout.staging("gold"))
 
-def gold_batch(layout: Layout):
+
+def gold_batch(layout: Layout, compact_every: int = COMPACT_EVERY):
     """The ``foreachBatch`` function of the gold load."""
     spec = layout.spec
 
     def run(feed_df: DataFrame, batch_id: int) -> None:
         spark = feed_df.sparkSession
         version = batch_id + 1
-        if storage.exists(spark, layout.p("gold", "meta", f"v={version}")):
-            return
-        state = gold_state(spark, layout, before=version)
-        if state is None:
-            raise RuntimeError("the dimension has no seed; create the layer tables first")
-        open_rows, max_id, _ = state
-        batch = feed_df.drop("batch").persist(StorageLevel.MEMORY_AND_DISK)
-        held: list = [batch]
-        try:
-            if scd2.check_change_types(batch).limit(1).count():
-                raise ValueError("the change feed holds change types the dimension cannot apply")
-            new_rows = scd2.apply_changes(open_rows, batch, spec, max_id=max_id, cache=held)
-            new_rows = new_rows.persist(StorageLevel.MEMORY_AND_DISK)
-            held.append(new_rows)
-            new_max = new_rows.agg(F.max(spec.surrogate_col)).first()[0]
-            _publish_gold(layout, new_rows, version, max(max_id, new_max or 0))
-        finally:
-            for df in held:
-                df.unpersist()
+        if not storage.exists(spark, layout.p("gold", "meta", f"v={version}")):
+            state = gold_state(spark, layout, before=version)
+            if state is None:
+                raise RuntimeError("the dimension has no seed; create the layer tables first")
+            _, max_id, _ = state
+            batch = feed_df.drop("batch").persist(StorageLevel.MEMORY_AND_DISK)
+            held: list = [batch]
+            try:
+                if scd2.check_change_types(batch).limit(1).count():
+                    raise ValueError("the change feed holds change types the dimension "
+                                     "cannot apply")
+                touched = batch.filter(F.col("_change_type").isin(*scd2.OPENING_TYPES)) \
+                    .select(spec.key).distinct()
+                open_rows = _open_rows(spark, layout, version, keys=touched)
+                new_rows = scd2.apply_changes(open_rows, batch, spec, max_id=max_id, cache=held)
+                new_rows = new_rows.persist(StorageLevel.MEMORY_AND_DISK)
+                held.append(new_rows)
+                new_max = new_rows.agg(F.max(spec.surrogate_col)).first()[0]
+                _publish_gold(layout, new_rows, version, max(max_id, new_max or 0),
+                              layout.p("gold", "open", "delta", f"batch={version}"))
+            finally:
+                for df in held:
+                    df.unpersist()
+        compact_gold(spark, layout, version, compact_every)
 
     return run
 
@@ -373,12 +427,13 @@ def silver_stream(spark: SparkSession, layout: Layout, trigger: dict | None = No
 
 
 def gold_stream(spark: SparkSession, layout: Layout, trigger: dict | None = None,
-                batch_fn=None):
+                batch_fn=None, compact_every: int = COMPACT_EVERY):
     """Start the gold load over new change-feed batches."""
     storage.mkdirs(spark, layout.data("change_feed"))
     schema = layout.spec.schema("change_feed").add("batch", T.LongType())
     src = spark.readStream.schema(schema).parquet(layout.data("change_feed"))
-    return _start(src, batch_fn or gold_batch(layout), layout.checkpoint("gold"), trigger,
+    return _start(src, batch_fn or gold_batch(layout, compact_every),
+                  layout.checkpoint("gold"), trigger,
                   "gold_" + _tag(layout))
 
 
