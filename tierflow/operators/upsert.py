@@ -23,9 +23,6 @@ from pyspark.sql import functions as F
 from ..functions.hashing import row_hash, safe_row_hash
 from ..spec import CUSTOMER, EntitySpec
 
-CHANGE_TYPES = ("insert", "update_preimage", "update_postimage")
-
-
 # Content hashes silver can use: the compatible one and the unambiguous one.
 HASHES = {"legacy": row_hash, "safe": safe_row_hash}
 
