@@ -60,9 +60,23 @@ def fact_lookup(orders: DataFrame, gold: DataFrame) -> DataFrame:
     return matched
 
 
+def write_order_fact(fact: DataFrame, target: str) -> DataFrame:
+    """Publish the order fact under ``target``, partitioned by order year; return it.
+
+    Year partitions let date-bounded fact queries skip whole folders.
+    """
+    from ..streaming import storage
+    spark = fact.sparkSession
+    staged = fact.withColumn("order_year", F.year("o_orderdate"))
+    storage.publish(staged, target, target.rstrip("/") + "_staging", partition_by=["order_year"])
+    return spark.read.parquet(target).drop("order_year").select(*fact.columns)
+
+
 def fact_surrogate_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each order's customer version at the order date, for the order fact table."""
-    return fact_lookup(order_latest_version(spark, folder), layers.gold(spark, folder))
+    """Each order's customer version at the order date, written as the order fact table."""
+    from ..session import work_folder
+    fact = fact_lookup(order_latest_version(spark, folder), layers.gold(spark, folder))
+    return write_order_fact(fact, work_folder(spark, "order-fact"))
 
 
 def late_arriving_dimension_orders(spark: SparkSession, folder: str) -> DataFrame:

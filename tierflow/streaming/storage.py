@@ -83,7 +83,8 @@ def read_json(spark: SparkSession, path: str):
     return json.loads(read_text(spark, path))
 
 
-def publish(df: DataFrame, target: str, staging_root: str) -> bool:
+def publish(df: DataFrame, target: str, staging_root: str,
+            partition_by: list[str] | None = None) -> bool:
     """Write ``df`` as Parquet to ``target`` atomically; skip if it already exists.
 
     Returns True when this call wrote the folder.  The staging folder is
@@ -93,7 +94,10 @@ def publish(df: DataFrame, target: str, staging_root: str) -> bool:
     if exists(spark, target):
         return False
     staging = f"{staging_root}/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staging)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(staging)
     parent = target.rsplit("/", 1)[0]
     mkdirs(spark, parent)
     if not rename(spark, staging, target):
