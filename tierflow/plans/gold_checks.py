@@ -23,7 +23,7 @@ TEXT_COLUMNS = ["c_name", "c_address", "c_phone", "c_mktsegment", "c_comment", "
                 "source_filename"]
 
 # Instant of the "dimension as of time" report: 2025-03-15 12:00:00 UTC.
-DIM_AS_OF = _dt.datetime(2025, 3, 15, 12, 0, 0)
+DIM_AS_OF = _dt.datetime(2025, 3, 15, 12, 0, 0, tzinfo=_dt.timezone.utc)
 # Key looked up right after the duplicate check: the busiest customer.
 LOOKUP_KEY = 7
 # Customers whose history is shown, besides the most-changed other key.

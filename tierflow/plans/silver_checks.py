@@ -18,7 +18,7 @@ BIZ = CUSTOMER.business
 ATTRS = CUSTOMER.attributes
 
 # Instant of the "silver as of time" report: 2025-04-01 00:00:00 UTC.
-SILVER_AS_OF = _dt.datetime(2025, 4, 1, 0, 0, 0)
+SILVER_AS_OF = _dt.datetime(2025, 4, 1, 0, 0, 0, tzinfo=_dt.timezone.utc)
 
 
 def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,8 +199,10 @@ def rows_from_run(spark: SparkSession, folder: str, stamp_text: str | None = Non
     """
     s = layers.silver(spark, folder)
     if stamp_text is None:
-        last = s.agg(F.max("date_added")).first()[0]
-        stamp_text = last.strftime("%Y-%m-%dT%H:%M:%S.%f") + "+00:00"
+        zone = spark.conf.get("spark.sql.session.timeZone")
+        utc_wall = F.to_utc_timestamp(F.max("date_added"), zone)
+        stamp_text = s.agg(F.concat(F.date_format(utc_wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
+                                    F.lit("+00:00"))).first()[0]
     return s.filter(F.col("date_added") == F.lit(stamp_text).cast("timestamp"))
 
 
