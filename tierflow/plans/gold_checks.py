@@ -153,7 +153,7 @@ def customer_history_for_keys(spark: SparkSession, folder: str,
             .agg(F.min_by(K, F.struct(-F.col("_n"), F.col(K))).alias("_k")))
     wanted = g.sparkSession.createDataFrame([(int(k),) for k in keys], f"{K} bigint") \
         .unionByName(top.select(F.col("_k").alias(K))).distinct()
-    rows = g.join(F.broadcast(wanted), K)
+    rows = g.join(F.broadcast(wanted), K).select(*CUSTOMER.gold_columns())
     return _position(rows, ["start_date", ID]).withColumn("position", F.col("position").cast("int"))
 
 
