@@ -252,3 +252,18 @@ def test_asof_lookup_matches_brute_force_with_gaps_and_overlaps(spark):
         matches = [v for v in versions if v[0] == k and v[1] <= t and (v[2] is None or v[2] > t)]
         want = max(matches, key=lambda v: (v[1], v[3])) if matches else None
         assert got[eid] == ((want[3], want[4]) if want else (None, None)), eid
+
+
+def test_salted_join_equals_plain_join_with_a_hot_key(spark):
+    rng = random.Random(5)
+    big = spark.createDataFrame(
+        [(1 if rng.random() < 0.7 else rng.randint(2, 30), i, rng.choice(["x", "y", None]))
+         for i in range(600)] + [(1, 9999, "x")] * 5,   # repeated rows stay repeated
+        "k int, v int, t string")
+    small = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (99, "d"), (1, "a")],
+                                  "k int, s string")
+    from tierflow.operators.skew import salted_join
+    got = salted_join(small, big, "k", salts=4, partitions=4)
+    want = small.join(big, "k")
+    assert sorted(map(tuple, got.select(*want.columns).collect()), key=str) == \
+        sorted(map(tuple, want.collect()), key=str)
