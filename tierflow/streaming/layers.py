@@ -229,8 +229,13 @@ def compact_silver(spark: SparkSession, layout: Layout, batch_id: int,
                            layout.p("silver", "base", f"v={batch_id}"), layout.staging("silver"))
 
 
-def silver_batch(layout: Layout, compact_every: int = COMPACT_EVERY):
-    """The ``foreachBatch`` function of the silver load (with its change feed)."""
+def silver_batch(layout: Layout, compact_every: int = COMPACT_EVERY, hash_mode: str = "legacy"):
+    """The ``foreachBatch`` function of the silver load (with its change feed).
+
+    ``hash_mode`` "legacy" keeps the hash compatible with existing silver
+    tables; "safe" uses the unambiguous hash, which sees a value moving
+    between columns.  Keep one mode for the life of a table.
+    """
     spec = layout.spec
 
     def run(bronze_df: DataFrame, batch_id: int) -> None:
@@ -247,7 +252,7 @@ def silver_batch(layout: Layout, compact_every: int = COMPACT_EVERY):
                 keyless = rows.filter(F.col(spec.key).isNull())
                 storage.publish(keyless, f"{layout.data('quarantine')}/batch={batch_id}",
                                 layout.staging("quarantine"))
-                winners = upsert.run_winners(rows, runs, spec) \
+                winners = upsert.run_winners(rows, runs, spec, hash_mode=hash_mode) \
                     .persist(StorageLevel.MEMORY_AND_DISK)
                 held.append(winners)
                 touched = winners.select(spec.key).distinct()
@@ -416,12 +421,12 @@ def bronze_stream(spark: SparkSession, layout: Layout, trigger: dict | None = No
 
 
 def silver_stream(spark: SparkSession, layout: Layout, trigger: dict | None = None,
-                  batch_fn=None, compact_every: int = COMPACT_EVERY):
+                  batch_fn=None, compact_every: int = COMPACT_EVERY, hash_mode: str = "legacy"):
     """Start the silver load over new bronze batches."""
     storage.mkdirs(spark, layout.data("bronze"))
     schema = layout.spec.schema("bronze").add("batch", T.LongType())
     src = spark.readStream.schema(schema).parquet(layout.data("bronze"))
-    return _start(src, batch_fn or silver_batch(layout, compact_every),
+    return _start(src, batch_fn or silver_batch(layout, compact_every, hash_mode),
                   layout.checkpoint("silver"), trigger,
                   "silver_" + _tag(layout))
 
