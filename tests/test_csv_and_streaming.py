@@ -267,3 +267,19 @@ def test_silver_over_many_batches_with_compaction(spark, tmp_path):
     gold = scd2.apply_changes(hist, feed)
     assert sorted(map(tuple, L.read_gold(spark, layout).collect()), key=str) == \
         sorted(map(tuple, gold.collect()), key=str)
+
+
+def test_silver_load_with_the_safe_hash(spark, tmp_path):
+    root = str(tmp_path / "safe")
+    _deliveries(root)
+    layout = L.Layout(root)
+    L.run_layer(spark, layout, "bronze")
+    L.silver_stream(spark, layout, L.AVAILABLE_NOW, hash_mode="safe").awaitTermination()
+    manifest = L.read_manifest(spark, layout)
+    bronze = L.read_bronze(spark, layout).join(
+        manifest.select(F.col("file_name").alias("source_filename"), "delivery_id"),
+        "source_filename")
+    winners = upsert.run_winners(bronze, landing.deliveries(manifest), hash_mode="safe")
+    silver = upsert.fold_runs(None, winners)[0]
+    assert sorted(map(tuple, L.read_silver(spark, layout).collect()), key=str) == \
+        sorted(map(tuple, silver.collect()), key=str)
