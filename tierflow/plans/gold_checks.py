@@ -327,3 +327,40 @@ def gold_changes_per_run(spark: SparkSession, folder: str) -> DataFrame:
                       F.coalesce("opened", zero).alias("opened"),
                       F.coalesce("keys", zero).alias("keys"),
                       F.coalesce("closed", zero).alias("closed"))
+
+
+def dim_as_of_version(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame:
+    """The dimension as it stood after a change-feed version (default: the middle run).
+
+    The prior history with the feed applied up to that version; it matches
+    silver as of the same version, which makes the two layers auditable
+    against each other at any point of their history.
+    """
+    if version is None:
+        runs = layers.landing_files(spark, folder).select("delivery_id").distinct().count()
+        version = (runs + 1) // 2
+    feed = layers.feed(spark, folder).filter(F.col("_commit_version") <= F.lit(version))
+    return scd2.apply_changes(layers.dim_history(spark, folder), feed)
+
+
+def customer_change_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load run: versions it opened and their delay from source extract to the dimension.
+
+    A version's latency is its start (the delivery time) minus the extract
+    stamp in its source file name (``customer_<yyyymmdd>_<hhmmss>_...``, UTC),
+    in hours; late resends show up as long delays.
+    """
+    runs = layers.runs(spark, folder)
+    g = layers.gold(spark, folder)
+    hist_max = layers.dim_history(spark, folder).agg(F.max(ID)).first()[0] or 0
+    text = F.regexp_extract("source_filename", r"customer_([0-9]{8}_[0-9]{6})", 1)
+    extract_at = F.to_timestamp(F.concat(text, F.lit("+0000")), "yyyyMMdd_HHmmssZ")
+    hours = (F.unix_micros("start_date") - F.unix_micros(extract_at)) / F.lit(3.6e9)
+    opened = (g.filter(F.col(ID) > F.lit(hist_max)).withColumn("_h", hours)
+               .groupBy(F.col("start_date").alias("delivered_at"))
+               .agg(F.count(F.lit(1)).alias("versions"),
+                    F.avg("_h").alias("avg_latency_hours"),
+                    F.max("_h").alias("max_latency_hours")))
+    return (runs.join(opened, "delivered_at")
+                .select("delivery_id", "_commit_version", "delivered_at", "versions",
+                        "avg_latency_hours", "max_latency_hours"))

@@ -862,3 +862,26 @@ SELECT r.delivery_id, r.v AS _commit_version, r.delivered_at,
        coalesce(c.closed, 0) AS closed
 FROM runs r LEFT JOIN run_opened o USING (delivered_at) LEFT JOIN run_closed c USING (delivered_at)
 """
+
+_HALF = "(SELECT (count(*) + 1) // 2 FROM runs)"
+
+DIM_AS_OF_VERSION_SQL = LAYER_CTES.replace(
+    "FROM hist_current WHERE c_custkey IN (SELECT c_custkey FROM feed)",
+    "FROM hist_current WHERE c_custkey IN (SELECT c_custkey FROM feed WHERE _commit_version <= "
+    + _HALF + ")").replace(
+    "FROM feed WHERE _change_type IN ('insert', 'update_postimage')\n),\ngold_marked",
+    "FROM feed WHERE _change_type IN ('insert', 'update_postimage') AND _commit_version <= "
+    + _HALF + "\n),\ngold_marked") + "SELECT * FROM gold"
+
+CUSTOMER_CHANGE_LATENCY_SQL = LAYER_CTES + """,
+lat AS (
+  SELECT start_date AS delivered_at,
+         (epoch_us(start_date) - epoch_us(strptime(regexp_extract(source_filename,
+             'customer_([0-9]{8}_[0-9]{6})', 1) || '+0000', '%Y%m%d_%H%M%S%z'))) / 3.6e9 AS h
+  FROM gold WHERE dim_customer_id > (SELECT max(dim_customer_id) FROM dim_customer_hist)
+)
+SELECT r.delivery_id, r.v AS _commit_version, r.delivered_at, count(*) AS versions,
+       avg(h) AS avg_latency_hours, max(h) AS max_latency_hours
+FROM lat JOIN runs r USING (delivered_at)
+GROUP BY r.delivery_id, r.v, r.delivered_at
+"""
