@@ -283,3 +283,31 @@ def test_silver_load_with_the_safe_hash(spark, tmp_path):
     silver = upsert.fold_runs(None, winners)[0]
     assert sorted(map(tuple, L.read_silver(spark, layout).collect()), key=str) == \
         sorted(map(tuple, silver.collect()), key=str)
+
+
+def test_bronze_can_follow_the_landing_folder_without_a_manifest(spark, tmp_path):
+    root = str(tmp_path / "nomanifest")
+    land = os.path.join(root, "landing")
+    os.makedirs(land)
+    layout = L.Layout(root)
+    write_csv(land, "a one.csv", FULL, [rec("1", addr='x "y"\nz'), rec("2")])
+    write_csv(land, "b.csv", REORDERED, [rec("3", email="e@x"), rec("1", seg="AUTO")])
+    write_csv(land, "empty.csv", FULL, [])
+    first = dt.datetime(2025, 2, 1, 9, 30, tzinfo=dt.timezone.utc)
+    L.bronze_files_stream(spark, layout, L.AVAILABLE_NOW, clock=lambda: first).awaitTermination()
+    write_csv(land, "c.csv", FULL, [rec("1", seg="LATER")])
+    second = dt.datetime(2025, 2, 2, 9, 30, tzinfo=dt.timezone.utc)
+    L.bronze_files_stream(spark, layout, L.AVAILABLE_NOW, clock=lambda: second).awaitTermination()
+    L.run_layer(spark, layout, "silver")
+    manifest = {r.file_name: r for r in L.read_manifest(spark, layout).collect()}
+    assert set(manifest) == {"a one.csv", "b.csv", "empty.csv", "c.csv"}
+    assert manifest["b.csv"].header == ",".join(REORDERED)
+    assert manifest["a one.csv"].delivery_id == manifest["b.csv"].delivery_id
+    assert manifest["c.csv"].delivery_id > manifest["a one.csv"].delivery_id
+    bronze = {(r.c_custkey, r.source_filename): r for r in L.read_bronze(spark, layout).collect()}
+    assert len(bronze) == 5
+    assert bronze[(1, "a one.csv")].c_address == 'x "y"\nz'
+    assert bronze[(3, "b.csv")].c_email == "e@x"
+    assert bronze[(1, "c.csv")].date_added == second.replace(tzinfo=None)
+    silver = {r.c_custkey: r for r in L.read_silver(spark, layout).collect()}
+    assert silver[1].c_mktsegment == "LATER" and silver[3].c_email == "e@x"

@@ -1,6 +1,6 @@
 """Command line: run the layered load, reset it, or print a report.
 
-    python -m tierflow load ROOT [--history PARQUET] [--continuous SECONDS]
+    python -m tierflow load ROOT [--history PARQUET] [--continuous SECONDS] [--no-manifest]
     python -m tierflow refresh ROOT --history PARQUET
     python -m tierflow report NAME SOURCE [--limit N]
 
@@ -53,6 +53,8 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("--history", help="Parquet of the dimension before the first load")
     load.add_argument("--continuous", type=float, default=None,
                       help="keep running, with this trigger interval in seconds")
+    load.add_argument("--no-manifest", action="store_true",
+                      help="follow the landing folder itself; each batch of new files is one run")
     refresh = sub.add_parser("refresh", help="reset to a fresh generation and reload")
     refresh.add_argument("root")
     refresh.add_argument("--history", required=True)
@@ -66,13 +68,15 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "load":
         layout = L.current_layout(spark, args.root)
         history = spark.read.parquet(args.history) if args.history else None
+        follow_manifest = not args.no_manifest
         if args.continuous is None:
-            L.run_all(spark, layout, history=history)
+            L.run_all(spark, layout, history=history, follow_manifest=follow_manifest)
         else:
             if history is not None:
                 L.seed_gold(spark, layout, history)
             trigger = {"processingTime": f"{args.continuous} seconds"}
-            queries = [L.bronze_stream(spark, layout, trigger), L.silver_stream(spark, layout, trigger),
+            bronze = L.bronze_stream if follow_manifest else L.bronze_files_stream
+            queries = [bronze(spark, layout, trigger), L.silver_stream(spark, layout, trigger),
                        L.gold_stream(spark, layout, trigger)]
             try:
                 while all(q.isActive for q in queries):

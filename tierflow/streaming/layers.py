@@ -56,6 +56,15 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
+# The fixed schema of Spark's binary-file source.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+
 @dataclass(frozen=True)
 class Layout:
     """Folders of one load root and generation."""
@@ -160,6 +169,65 @@ def bronze_batch(layout: Layout):
     return run
 
 
+def file_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """(file_name, header) of each non-empty file: its first line, read by Spark.
+
+    Lines keep file order within a task, and a file's first split comes
+    first, so the row with the smallest monotonically increasing id of a
+    file is its header line.
+    """
+    lines = spark.read.text(paths).select(
+        landing.file_base_name().alias("file_name"), "value",
+        F.monotonically_increasing_id().alias("_i"))
+    first = lines.groupBy("file_name").agg(F.min_by("value", "_i").alias("header"))
+    return first.select("file_name", F.regexp_replace("header", r"\r$", "").alias("header"))
+
+
+def _utc_now():
+    import datetime as _dt
+    return _dt.datetime.now(_dt.timezone.utc)
+
+
+def bronze_files_batch(layout: Layout, clock=None):
+    """The ``foreachBatch`` function of the bronze load that follows the landing folder.
+
+    Without a delivery manifest, each micro-batch of new files is one load
+    run (``delivery_id`` = batch id + 1), stamped with one clock reading for
+    the whole batch.  The batch first publishes its own manifest entry (the
+    files, the run, the time and each file's header), so a replay reuses the
+    same time, and silver and gold run unchanged on top.
+    """
+    spec = layout.spec
+    now = clock or _utc_now
+
+    def run(files_df: DataFrame, batch_id: int) -> None:
+        spark = files_df.sparkSession
+        target = f"{layout.data('bronze')}/batch={batch_id}"
+        entry = f"{layout.manifest}/auto_{batch_id:010d}.parquet"
+        if not storage.exists(spark, entry):
+            paths = [r["path"] for r in files_df.select("path").collect()]
+            if not paths:
+                return
+            stamp = now()
+            heads = file_headers(spark, paths).select(
+                "file_name", F.lit(batch_id + 1).cast("bigint").alias("delivery_id"),
+                F.lit(stamp).cast("timestamp").alias("delivered_at"), "header")
+            storage.publish_file(heads.select(*MANIFEST_SCHEMA.fieldNames()), entry,
+                                 layout.staging("manifest"))
+        if storage.exists(spark, target):
+            return
+        entries = [r.asDict() for r in spark.read.schema(MANIFEST_SCHEMA).parquet(entry).collect()]
+        cols = _header_columns(spark, layout, sorted({e["header"] for e in entries}))
+        raw = landing.read_csv_files(spark, layout.landing, entries, spec)
+        if raw is None:
+            return
+        typed = landing.type_records(raw, spec)
+        keep = [c for c in spec.bronze_columns() if c not in spec.business or c in cols]
+        storage.publish(typed.select(*keep), target, layout.staging("bronze"))
+
+    return run
+
+
 # ---------------------------------------------------------------- silver
 def read_manifest(spark: SparkSession, layout: Layout) -> DataFrame:
     return spark.read.schema(MANIFEST_SCHEMA).parquet(layout.manifest)
@@ -420,6 +488,24 @@ def bronze_stream(spark: SparkSession, layout: Layout, trigger: dict | None = No
                   "bronze_" + _tag(layout))
 
 
+def bronze_files_stream(spark: SparkSession, layout: Layout, trigger: dict | None = None,
+                        files_per_batch: int | None = 1000, clock=None, batch_fn=None):
+    """Start the bronze load over new CSV files in the landing folder (no manifest).
+
+    Only file paths are streamed (the binary-file source reads no content
+    when only ``path`` is selected).  Files must appear atomically: write
+    them under a name starting with ``.`` and rename them.
+    """
+    storage.mkdirs(spark, layout.landing)
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+              .option("pathGlobFilter", "*.csv"))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    src = reader.load(layout.landing).select("path")
+    return _start(src, batch_fn or bronze_files_batch(layout, clock),
+                  layout.checkpoint("bronze"), trigger, "bronze_files_" + _tag(layout))
+
+
 def silver_stream(spark: SparkSession, layout: Layout, trigger: dict | None = None,
                   batch_fn=None, compact_every: int = COMPACT_EVERY, hash_mode: str = "legacy"):
     """Start the silver load over new bronze batches."""
@@ -449,16 +535,22 @@ def _tag(layout: Layout) -> str:
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def run_layer(spark: SparkSession, layout: Layout, layer: str) -> None:
-    """Run one layer over all pending input and stop (a scheduled run)."""
-    start = {"bronze": bronze_stream, "silver": silver_stream, "gold": gold_stream}[layer]
+def run_layer(spark: SparkSession, layout: Layout, layer: str,
+              follow_manifest: bool = True) -> None:
+    """Run one layer over all pending input and stop (a scheduled run).
+
+    With ``follow_manifest=False`` bronze follows the landing folder itself.
+    """
+    bronze = bronze_stream if follow_manifest else bronze_files_stream
+    start = {"bronze": bronze, "silver": silver_stream, "gold": gold_stream}[layer]
     q = start(spark, layout, AVAILABLE_NOW)
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(f"{layer} load failed: {q.exception()}")
 
 
-def run_all(spark: SparkSession, layout: Layout, history: DataFrame | None = None) -> None:
+def run_all(spark: SparkSession, layout: Layout, history: DataFrame | None = None,
+            follow_manifest: bool = True) -> None:
     """Load bronze, then silver and its feed, then gold, each finishing its backlog.
 
     Stops at the first failing layer; runs already committed stay.
@@ -466,7 +558,7 @@ def run_all(spark: SparkSession, layout: Layout, history: DataFrame | None = Non
     if history is not None:
         seed_gold(spark, layout, history)
     for layer in ("bronze", "silver", "gold"):
-        run_layer(spark, layout, layer)
+        run_layer(spark, layout, layer, follow_manifest)
 
 
 # ---------------------------------------------------------------- tables

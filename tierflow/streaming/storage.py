@@ -106,3 +106,21 @@ def publish(df: DataFrame, target: str, staging_root: str,
             raise RuntimeError(f"could not publish {target}")
         return False
     return True
+
+
+def publish_file(df: DataFrame, target: str, staging_root: str) -> bool:
+    """Write ``df`` as one Parquet file named ``target``; skip if it already exists."""
+    spark = df.sparkSession
+    if exists(spark, target):
+        return False
+    staging = f"{staging_root}/{uuid.uuid4().hex}"
+    df.coalesce(1).write.mode("errorifexists").parquet(staging)
+    parts = [n for n in list_names(spark, staging) if n.endswith(".parquet")]
+    if len(parts) != 1:
+        raise RuntimeError(f"expected one Parquet file in {staging}, found {len(parts)}")
+    mkdirs(spark, target.rsplit("/", 1)[0])
+    moved = rename(spark, f"{staging}/{parts[0]}", target)
+    delete_own(spark, staging)
+    if not moved and not exists(spark, target):
+        raise RuntimeError(f"could not publish {target}")
+    return moved
