@@ -311,3 +311,19 @@ def test_bronze_can_follow_the_landing_folder_without_a_manifest(spark, tmp_path
     assert bronze[(1, "c.csv")].date_added == second.replace(tzinfo=None)
     silver = {r.c_custkey: r for r in L.read_silver(spark, layout).collect()}
     assert silver[1].c_mktsegment == "LATER" and silver[3].c_email == "e@x"
+
+
+def test_reports_read_a_finished_load(spark, tmp_path):
+    from tierflow.plans import bronze_checks, gold_checks, silver_checks
+    root = str(tmp_path / "reports")
+    _deliveries(root)
+    layout = L.Layout(root)
+    L.run_all(spark, layout, history=spark.createDataFrame([], CUSTOMER.schema("gold")))
+    report = bronze_checks.bronze_validation_report(spark, layout).first()
+    assert (report.total_rows, report.null_key_rows, report.rescued_rows) == (10, 2, 1)
+    assert silver_checks.silver_validation_report(spark, layout).first().duplicate_keys == 0
+    flags = gold_checks.gold_validation_report(spark, layout).first()
+    assert (flags.open_not_current, flags.closed_but_current) == (0, 0)
+    assert gold_checks.silver_gold_reconciliation(spark, layout).count() == 0
+    per_run = {r.delivery_id: r for r in silver_checks.change_counts_per_run(spark, layout).collect()}
+    assert per_run[3].inserts == 1 and per_run[3].updates == 1
