@@ -1,4 +1,8 @@
-"""Gold: the type 2 customer dimension, its history queries and integrity checks."""
+"""Gold: the type 2 customer dimension, its history queries and integrity checks.
+
+Each function takes a Spark session and a source (a folder of landing tables
+or the ``Layout`` of an incremental load; see :mod:`tierflow.plans.layers`).
+"""
 
 from __future__ import annotations
 

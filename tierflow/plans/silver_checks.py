@@ -1,4 +1,8 @@
-"""Silver: the current-row table, its change feed, time travel and checks."""
+"""Silver: the current-row table, its change feed, time travel and checks.
+
+Each function takes a Spark session and a source (a folder of landing tables
+or the ``Layout`` of an incremental load; see :mod:`tierflow.plans.layers`).
+"""
 
 from __future__ import annotations
 
