@@ -7,12 +7,12 @@ import os
 
 from pyspark.sql import functions as F
 
-from tierflow.plans import bronze_checks, layers, silver_checks
+from tierflow.plans import bronze_reports, layers, silver_reports
 
 
 def test_approx_distinct_keys_within_five_percent(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
-    got = {r.delivery_id: r for r in bronze_checks.approx_distinct_keys_per_run(spark, folder).collect()}
+    got = {r.delivery_id: r for r in bronze_reports.approx_distinct_keys_per_run(spark, folder).collect()}
     exact = layers.bronze(spark, folder).groupBy("delivery_id").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("c_custkey").alias("k")).collect()
     assert set(got) == {r.delivery_id for r in exact}
@@ -27,7 +27,7 @@ def test_approx_hot_keys_bounds(spark, data_root):
     n = keyed.count()
     exact = {r.c_custkey: r["count"] for r in keyed.groupBy("c_custkey").count().collect()}
     got = {r.c_custkey: r.approx_records
-           for r in bronze_checks.approx_hot_keys(spark, folder).collect()}
+           for r in bronze_reports.approx_hot_keys(spark, folder).collect()}
     for k, c in exact.items():
         if c >= 0.01 * n:
             assert k in got
@@ -43,7 +43,7 @@ def test_approx_quantiles_rank_bounds(spark, data_root):
     values = {}
     for r in s.select("c_mktsegment", "c_acctbal").collect():
         values.setdefault(r.c_mktsegment, []).append(r.c_acctbal)
-    got = silver_checks.approx_acctbal_quantiles(spark, folder).collect()
+    got = silver_reports.approx_acctbal_quantiles(spark, folder).collect()
     assert {r.c_mktsegment for r in got} == set(values)
     for r in got:
         vals = sorted(values[r.c_mktsegment])

@@ -314,16 +314,16 @@ def test_bronze_can_follow_the_landing_folder_without_a_manifest(spark, tmp_path
 
 
 def test_reports_read_a_finished_load(spark, tmp_path):
-    from tierflow.plans import bronze_checks, gold_checks, silver_checks
+    from tierflow.plans import bronze_reports, gold_reports, silver_reports
     root = str(tmp_path / "reports")
     _deliveries(root)
     layout = L.Layout(root)
     L.run_all(spark, layout, history=spark.createDataFrame([], CUSTOMER.schema("gold")))
-    report = bronze_checks.bronze_validation_report(spark, layout).first()
+    report = bronze_reports.bronze_validation_report(spark, layout).first()
     assert (report.total_rows, report.null_key_rows, report.rescued_rows) == (10, 2, 1)
-    assert silver_checks.silver_validation_report(spark, layout).first().duplicate_keys == 0
-    flags = gold_checks.gold_validation_report(spark, layout).first()
+    assert silver_reports.silver_validation_report(spark, layout).first().duplicate_keys == 0
+    flags = gold_reports.gold_validation_report(spark, layout).first()
     assert (flags.open_not_current, flags.closed_but_current) == (0, 0)
-    assert gold_checks.silver_gold_reconciliation(spark, layout).count() == 0
-    per_run = {r.delivery_id: r for r in silver_checks.change_counts_per_run(spark, layout).collect()}
+    assert gold_reports.silver_gold_reconciliation(spark, layout).count() == 0
+    per_run = {r.delivery_id: r for r in silver_reports.change_counts_per_run(spark, layout).collect()}
     assert per_run[3].inserts == 1 and per_run[3].updates == 1

@@ -19,10 +19,10 @@ import time
 
 from pyspark.sql import SparkSession
 
-from .plans import bronze_checks, events, gold_checks, landing_checks, orders, silver_checks
+from .plans import bronze_reports, events, gold_reports, landing_reports, orders, silver_reports
 from .streaming import layers as L
 
-REPORT_MODULES = (bronze_checks, landing_checks, silver_checks, gold_checks, orders, events)
+REPORT_MODULES = (bronze_reports, landing_reports, silver_reports, gold_reports, orders, events)
 
 
 def reports() -> dict:

@@ -17,7 +17,7 @@ from ..operators.surrogate import assign_ids
 from ..session import table
 from ..spec import CUSTOMER
 from . import layers
-from .silver_checks import one_row
+from .silver_reports import one_row
 
 K = CUSTOMER.key
 ID = CUSTOMER.surrogate_col

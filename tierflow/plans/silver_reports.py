@@ -15,7 +15,7 @@ from ..functions.compare import any_differs, changed_names, differs
 from ..operators import upsert
 from ..spec import CUSTOMER
 from . import layers
-from .bronze_checks import RESEND_MARK
+from .bronze_reports import RESEND_MARK
 
 K = CUSTOMER.key
 BIZ = CUSTOMER.business
