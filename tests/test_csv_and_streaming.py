@@ -251,9 +251,9 @@ def test_silver_over_many_batches_with_compaction(spark, tmp_path):
         L.run_layer(spark, layout, "bronze")
         L.silver_stream(spark, layout, L.AVAILABLE_NOW, compact_every=2).awaitTermination()
         L.gold_stream(spark, layout, L.AVAILABLE_NOW, compact_every=2).awaitTermination()
-    for layer, sub in (("silver", "base"), ("gold", "open/base")):
+    for layer, sub in (("silver", "base"), ("gold", "open/base"), ("gold", "closed_seg")):
         bases = [n for n in os.listdir(os.path.join(root, "gen=1", layer, sub))
-                 if n.startswith("v=") and n != "v=0"]
+                 if (n.startswith("v=") and n != "v=0") or n.startswith("seg=")]
         assert bases, f"no compacted {layer} base was written"
     bronze = L.read_bronze(spark, layout).join(
         L.read_manifest(spark, layout).select(F.col("file_name").alias("source_filename"),
@@ -267,6 +267,10 @@ def test_silver_over_many_batches_with_compaction(spark, tmp_path):
     gold = scd2.apply_changes(hist, feed)
     assert sorted(map(tuple, L.read_gold(spark, layout).collect()), key=str) == \
         sorted(map(tuple, gold.collect()), key=str)
+    # Reading an earlier version ignores segments that reach past it.
+    upto = scd2.apply_changes(hist, feed.filter(F.col("_commit_version") <= 3))
+    assert sorted(map(tuple, L.read_gold(spark, layout, version=3).collect()), key=str) == \
+        sorted(map(tuple, upto.collect()), key=str)
 
 
 def test_silver_load_with_the_safe_hash(spark, tmp_path):

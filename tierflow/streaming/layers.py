@@ -30,7 +30,7 @@ progress with old rows::
     gen=G/change_feed/data/batch=N/
     gen=G/quarantine/data/batch=N/
     gen=G/gold/open/base/v=N/  gen=G/gold/open/delta/batch=N/
-    gen=G/gold/closed/batch=N/  gen=G/gold/meta/v=N/
+    gen=G/gold/closed/batch=N/  gen=G/gold/closed_seg/seg=N/  gen=G/gold/meta/v=N/
 """
 
 from __future__ import annotations
@@ -414,12 +414,41 @@ def seed_gold(spark: SparkSession, layout: Layout, history: DataFrame) -> None:
     _publish_gold(layout, hist, 0, max_id, layout.p("gold", "open", "base", "v=0"))
 
 
+def _closed_dirs(spark: SparkSession, layout: Layout, version: int) -> list[str]:
+    """Folders of the closed rows up to gold ``version``: merged segments, then newer batches.
+
+    Segment ``seg=S`` holds the closed batches after the previous segment up
+    to S, so the segments at or below ``version`` cover a prefix of batches.
+    """
+    segs = [v for v in _versions(spark, layout.p("gold", "closed_seg"), "seg") if v <= version]
+    last = segs[-1] if segs else -1
+    dirs = [layout.p("gold", "closed_seg", f"seg={v}") for v in segs]
+    dirs += [layout.p("gold", "closed", f"batch={b}")
+             for b in _versions(spark, layout.p("gold", "closed"), "batch") if last < b <= version]
+    return dirs
+
+
 def compact_gold(spark: SparkSession, layout: Layout, version: int,
                  every: int = COMPACT_EVERY) -> bool:
-    """Write ``open/base/v=version`` when ``every`` batches passed since the last base."""
+    """Every ``every`` batches: merge the newer closed batches into one segment and
+    rewrite the open rows as ``open/base/v=version``.
+
+    Each closed row is rewritten once, when its batch joins a segment, so the
+    merging costs in proportion to the changes while reads list few folders.
+    """
     last = _latest_before(spark, layout.p("gold", "open", "base"), "v", None)
     if last is None or version - last < every:
         return False
+    schema = layout.spec.schema("gold")
+    segs = _versions(spark, layout.p("gold", "closed_seg"), "seg")
+    prev = segs[-1] if segs else -1
+    batches = [b for b in _versions(spark, layout.p("gold", "closed"), "batch")
+               if prev < b <= version]
+    if batches:
+        merged = spark.read.schema(schema).parquet(
+            *[layout.p("gold", "closed", f"batch={b}") for b in batches])
+        storage.publish(merged, layout.p("gold", "closed_seg", f"seg={version}"),
+                        layout.staging("gold"))
     rows = _open_rows(spark, layout, version + 1)
     return storage.publish(rows, layout.p("gold", "open", "base", f"v={version}"),
                            layout.staging("gold"))
@@ -586,8 +615,7 @@ def read_gold(spark: SparkSession, layout: Layout, version: int | None = None) -
     if state is None:
         return spark.createDataFrame([], schema)
     open_rows, _, v = state
-    closed_dirs = [layout.p("gold", "closed", f"batch={b}")
-                   for b in _versions(spark, layout.p("gold", "closed"), "batch") if b <= v]
+    closed_dirs = _closed_dirs(spark, layout, v)
     if not closed_dirs:
         return open_rows
     closed = spark.read.schema(schema).parquet(*closed_dirs)
