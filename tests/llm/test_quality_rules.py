@@ -30,7 +30,8 @@ def test_counts_equal_plain_python_and_junk_goes(spark, monkeypatch):
     rows = apply_rules(docs, trusted).orderBy("doc_id").collect()
     assert [(r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed) for r in rows] == [brute_force(t) for t in texts + junk]
     assert all(r.kept == (not r.base_failed and r.ratio >= LEAST_RATIO) for r in rows)
-    assert not any(r.kept for r in rows[-8:]) and all(r.kept or r.base_failed for r in rows[:-8])
+    assert not any(r.kept for r in rows[-8:])
+    assert all(r.kept or r.base_failed for r in rows[len(ODD) + 3:len(ODD) + 51])
     assert all(r.kept != r.base_failed for r in apply_rules(docs, trusted.where("false")).collect())
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,10 +103,9 @@ def _elect(keys: np.ndarray, ids: np.ndarray):
 _CANDIDATES = "bucket int, entries binary, a long, b long, early long"
 
 
-def _pair_rows(pairs: np.ndarray, bucket=(), entries=()):
-    none = len(bucket)
-    columns = [pa.array([*bucket, *[None] * len(pairs)], pa.int32()), pa.array([*entries, *[None] * len(pairs)], pa.binary())]
-    columns += [pa.concat_arrays([pa.nulls(none, pa.int64()), pa.array(pairs[:, k])]) for k in range(3)]
+def _pair_rows(pairs: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Candidate pairs; they share the way of the packed entries, dealt evenly over the buckets."""
+    columns = [pa.array(pairs[:, 1] % buckets, pa.int32()), pa.nulls(len(pairs), pa.binary()), *(pa.array(pairs[:, k]) for k in range(3))]
     return pa.RecordBatch.from_arrays(columns, ["bucket", "entries", "a", "b", "early"])
 
 
@@ -124,17 +124,23 @@ def _map_tables(batches, size: int, buckets: int):
             keys, ids, pairs = _elect(keys.ravel(), np.repeat(ids, keys.shape[1]))
             cuts = np.searchsorted(keys, np.array([(b << 64) // buckets for b in range(buckets)], U64)).tolist() + [len(keys)]
             used = [b for b in range(buckets) if cuts[b] < cuts[b + 1]]
-            yield _pair_rows(pairs, used, [np.concatenate([keys[cuts[b]:cuts[b + 1]], ids[cuts[b]:cuts[b + 1]].view(U64)]).tobytes() for b in used])
+            entries = [np.concatenate([keys[cuts[b]:cuts[b + 1]], ids[cuts[b]:cuts[b + 1]].view(U64)]).tobytes() for b in used]
+            yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(entries, pa.binary()), *[pa.nulls(len(used), pa.int64())] * 3],
+                                             ["bucket", "entries", "a", "b", "early"])
+            yield _pair_rows(pairs, buckets)
 
 
-def _meet(batches):
+def _meet(batches, buckets: int):
     """Join the entries of each bucket; rows come sorted by bucket, so one bucket is held at a time."""
     def elect(held):
         both = np.concatenate([np.frombuffer(e, U64).reshape(2, -1) for e in held], 1)
-        return _pair_rows(_elect(both[0], both[1].view(np.int64))[2])
+        return _pair_rows(_elect(both[0], both[1].view(np.int64))[2], buckets)
 
     current, held = None, []
     for batch in batches:
+        is_open = pc.is_valid(batch.column(1))
+        yield batch.filter(pc.invert(is_open))
+        batch = batch.filter(is_open)
         for bucket, entries in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             if bucket != current and len(held) > 1:
                 yield elect(held)
@@ -177,10 +183,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", column: str = "t
     same = materialize(sets.join(classes.where("copies > 1"), ["print1", "print2", "n_shingles"])
                        .select("id", "first").distinct())
 
-    found = materialize(texts.mapInArrow(lambda it: _map_tables(it, shingle, buckets), _CANDIDATES))
-    met = (found.where("bucket is not null").select("bucket", "entries").repartition("bucket")
-           .sortWithinPartitions("bucket").mapInArrow(_meet, _CANDIDATES))
-    pairs = found.where("bucket is null").union(met).select("a", "b", "early")
+    pairs = (texts.mapInArrow(lambda it: _map_tables(it, shingle, buckets), _CANDIDATES)
+             .repartition("bucket").sortWithinPartitions("bucket")
+             .mapInArrow(lambda it: _meet(it, buckets), _CANDIDATES).select("a", "b", "early"))
     for end in ("a", "b"):  # copies are represented by the first document with the same set
         pairs = (pairs.withColumnRenamed(end, "id").join(same, "id", "left")
                  .withColumn(end, F.coalesce("first", "id")).drop("id", "first"))

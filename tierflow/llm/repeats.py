@@ -15,11 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.llm.batches import _BASES, U64, chunks, mix, ranges, sliding_min
-from tierflow.session import materialize, shuffle_partitions
+from tierflow.session import shuffle_partitions
 
 SKETCH_ROWS = 2
 SEGMENT = 1 << 16
@@ -156,7 +157,8 @@ def _repeated_cells(docs: DataFrame, how: Method) -> np.ndarray:
 
     shape = "segment int, places binary"
     bits = np.zeros(SKETCH_ROWS * how.sketch_cells // 8, np.uint8)
-    for segment, places in docs.mapInArrow(partition_sketches, shape).repartition("segment").mapInArrow(merged, shape).toLocalIterator():
+    # At most SKETCH_ROWS * sketch_cells bits come back, whatever the corpus.
+    for segment, places in docs.mapInArrow(partition_sketches, shape).repartition("segment").mapInArrow(merged, shape).collect():
         bits[segment * SEGMENT // 8:(segment + 1) * SEGMENT // 8] = np.frombuffer(places, np.uint8)
     return bits
 
@@ -172,12 +174,19 @@ def _estimated_repeated(anchors: np.ndarray, bits: np.ndarray, cells: int) -> np
 _FOUND = "bucket int, runs binary, payload binary, id long, start int, stop int"
 
 
-def _rows(bucket=(), runs=(), payload=(), id_=(), start=(), stop=()):
-    n, m = len(bucket), len(id_)
-    return pa.RecordBatch.from_arrays(
-        [pa.concat_arrays([pa.array(x, t), pa.nulls(m, t)]) for x, t in ((bucket, pa.int32()), (runs, pa.binary()), (payload, pa.binary()))]
-        + [pa.concat_arrays([pa.nulls(n, t), pa.array(x, t)]) for x, t in ((id_, pa.int64()), (start, pa.int32()), (stop, pa.int32()))],
-        ["bucket", "runs", "payload", "id", "start", "stop"])
+_NAMES, _TYPES = _FOUND.replace(",", "").split()[::2], (pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int32(), pa.int32())
+
+
+def _open_rows(bucket: list, runs: list, payload: list) -> pa.RecordBatch:
+    """Packed runs that still have to meet those of other batches."""
+    columns = [*map(pa.array, (bucket, runs, payload), _TYPES), *(pa.nulls(len(bucket), t) for t in _TYPES[3:])]
+    return pa.RecordBatch.from_arrays(columns, _NAMES)
+
+
+def _settled_rows(found: tuple, buckets: int) -> pa.RecordBatch:
+    """Ranges to remove; they share the way of the packed runs, dealt evenly over the buckets."""
+    none = [pa.nulls(len(found[0]), pa.binary())] * 2
+    return pa.RecordBatch.from_arrays([pa.array(found[0] % buckets, pa.int32()), *none, *map(pa.array, found, _TYPES[3:])], _NAMES)
 
 
 def _removed(runs: Runs, marked: np.ndarray, window: int):
@@ -217,23 +226,24 @@ def repeated_ranges(docs: DataFrame, how: Method) -> DataFrame:
                 continue
             marked = how.near(runs)
             done = np.add.reduceat(~marked, np.cumsum(runs.count) - runs.count) == 0
-            yield _rows(id_=(found := _removed(runs, marked, how.window))[0], start=found[1], stop=found[2])
+            yield _settled_rows(_removed(runs, marked, how.window), buckets)
             order = np.flatnonzero(~done)
             runs = runs.take(order[np.argsort(runs.anchor[order], kind="stable")])
             cuts = [*np.searchsorted(runs.anchor, edges).tolist(), len(runs.id)]
             used = [b for b in range(buckets) if cuts[b] < cuts[b + 1]]
             packed = [runs.take(np.arange(cuts[b], cuts[b + 1])).pack() for b in used]
-            yield _rows(used, [p[0] for p in packed], [p[1] for p in packed])
+            yield _open_rows(used, [p[0] for p in packed], [p[1] for p in packed])
 
     def settled(batches):
         def settle(held):
             runs = Runs.join([Runs.unpack(*h, how.kind) for h in held])
-            found = _removed(runs, how.far(runs), how.window)
-            return _rows(id_=found[0], start=found[1], stop=found[2])
+            return _settled_rows(_removed(runs, how.far(runs), how.window), buckets)
 
         current, held = None, []
         for batch in batches:
-            for bucket, *packed in zip(*(batch.column(k).to_pylist() for k in range(3))):
+            is_open = pc.is_valid(batch.column(1))
+            yield batch.filter(pc.invert(is_open))
+            for bucket, *packed in zip(*(batch.filter(is_open).column(k).to_pylist() for k in range(3))):
                 if bucket != current and held:
                     yield settle(held)
                 if bucket != current:
@@ -242,9 +252,8 @@ def repeated_ranges(docs: DataFrame, how: Method) -> DataFrame:
         if held:
             yield settle(held)
 
-    found = materialize(docs.mapInArrow(candidates, _FOUND))
-    met = (found.where("bucket is not null").repartition("bucket").sortWithinPartitions("bucket").mapInArrow(settled, _FOUND))
-    return (found.where("bucket is null").union(met).select("id", "start", "stop")
+    return (docs.mapInArrow(candidates, _FOUND).repartition("bucket").sortWithinPartitions("bucket")
+            .mapInArrow(settled, _FOUND).select("id", "start", "stop")
             .groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("ranges")))
 
 
