@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from tierflow.llm.batches import _BYTES, U64, add_columns, chunks, mix, word_hashes, word_spans
 from tierflow.session import table
 
-LABELLED_ROWS = POOL_ROWS = 4000
+LABELLED_ROWS, POOL_ROWS = 3000, 1500
 TEXT_CELLS, META_CELLS = 1 << 15, 1 << 10
 ROUNDS, SURE = 3, 0.97
-STEPS, SCALE = 80, 30.0
+STEPS, SCALE = 60, 30.0
 LEAST_SCORE = 0.2
 METADATA = ("lang", "source", "n_chars")
 

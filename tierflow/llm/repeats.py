@@ -25,7 +25,7 @@ from tierflow.session import shuffle_partitions
 SKETCH_ROWS = 2
 SEGMENT = 1 << 16
 _ROW_SEEDS = (U64(0), U64(0x9E3779B97F4A7C15))
-FLUSH = 4_000_000  # representatives that a task holds before it writes out a sketch
+FLUSH = 1_000_000  # representatives that a task holds before it writes out a sketch
 
 
 @dataclass(frozen=True)
@@ -212,7 +212,7 @@ def repeated_ranges(docs: DataFrame, how: Method) -> DataFrame:
     edges = np.array([(b << 64) // buckets for b in range(buckets)], U64)
 
     def candidates(batches):
-        for batch in batches:
+        for batch in (b.slice(first, last - first) for b in batches for first, last, *_ in chunks(b.column(1), 4 << 20)):
             ids, parts = batch.column(0).to_numpy(zero_copy_only=False), []
             for first, _, data, bounds in chunks(batch.column(1)):
                 values, rows = how.units(data, bounds)

@@ -26,7 +26,7 @@ from tierflow.llm.batches import add_columns, binary_array, chunks, ranges
 from tierflow.session import table
 
 SPACE = "▁"  # how vocabularies write a space
-CHUNK = 6 << 20
+CHUNK = 3 << 19
 
 
 class CharacterMap:
@@ -207,8 +207,8 @@ def decode(df: DataFrame, model: str, column: str = "ids", into: str = "decoded"
         import sentencepiece
         lib = sentencepiece.SentencePieceProcessor(model_proto=blob.value)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for at in range(0, len(batch), 200):
+                part = batch.slice(at, 200)
                 texts = [lib.decode(ids) if ids else "" for ids in
                          ([] if x is None else x.values.to_numpy().tolist() for x in part.column(column))]
                 yield pa.RecordBatch.from_arrays([part.column(f.name) for f in passed] + [pa.array(texts, pa.string())],
