@@ -53,10 +53,11 @@ class Runs:
 
     def pack(self) -> tuple[bytes, bytes]:
         head = np.stack([self.anchor, *(x.astype(np.int64).view(U64) for x in (self.id, self.start, self.count, np.diff(self.cuts)))])
-        return head.tobytes(), self.data.tobytes()
+        return tuple(len(x).to_bytes(8, "little") + pa.compress(x, "zstd", asbytes=True) for x in (head.tobytes(), self.data.tobytes()))
 
     @staticmethod
     def unpack(head: bytes, data: bytes, kind) -> Runs:
+        head, data = (pa.decompress(memoryview(x)[8:], int.from_bytes(x[:8], "little"), "zstd") for x in (head, data))
         rows = np.frombuffer(head, U64).reshape(5, -1)
         id_, start, count, sizes = rows[1:].view(np.int64)
         return Runs(rows[0], id_, start, count, np.frombuffer(data, kind), np.concatenate([[0], np.cumsum(sizes)]))
@@ -208,7 +209,7 @@ def repeated_ranges(docs: DataFrame, how: Method) -> DataFrame:
     """
     spark = docs.sparkSession
     sketch = spark.sparkContext.broadcast(_repeated_cells(docs, how))
-    buckets = 8 * shuffle_partitions(spark)
+    buckets = 16 * shuffle_partitions(spark)
     edges = np.array([(b << 64) // buckets for b in range(buckets)], U64)
 
     def candidates(batches):
