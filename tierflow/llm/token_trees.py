@@ -101,7 +101,7 @@ def _leaves(column: pa.Array, encoder) -> tuple[list[list[int]], list[list[int]]
     cuts = np.flatnonzero(cut)
     stretches = binary_array(data, cuts, pa.large_binary()).dictionary_encode()
     texts = [s.decode("utf-8", "replace") for s in stretches.dictionary.to_pylist()]
-    counts = np.array([len(x) for x in encoder.encode_ordinary_batch(texts, num_threads=1)])[stretches.indices.to_numpy()]
+    counts = np.array([len(x) for x in map(encoder.encode_ordinary, texts)])[stretches.indices.to_numpy()]
     tokens = np.concatenate([[0], np.cumsum(counts)])
     chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[cuts]
     row = np.searchsorted(bounds, cuts[:-1], side="right") - 1
