@@ -331,3 +331,35 @@ def test_reports_read_a_finished_load(spark, tmp_path):
     assert gold_reports.silver_gold_reconciliation(spark, layout).count() == 0
     per_run = {r.delivery_id: r for r in silver_reports.change_counts_per_run(spark, layout).collect()}
     assert per_run[3].inserts == 1 and per_run[3].updates == 1
+
+
+def _landing_file(root, name, rows):
+    """Made-up customers in one landing file."""
+    os.makedirs(f"{root}/landing", exist_ok=True)
+    with open(f"{root}/landing/{name}", "w") as f:
+        f.write("c_custkey,c_name,c_address,c_nationkey,c_phone,c_acctbal,c_mktsegment,c_comment\n")
+        f.writelines(f"{key},{name_},a,1,p,1.00,s,c\n" for key, name_ in rows)
+
+
+def test_folder_load_survives_a_refresh_and_tables_and_reports_show_it(spark, tmp_path):
+    from tierflow.plans import gold_reports as G
+    from tierflow.streaming import layers as L
+    root = str(tmp_path)
+    _landing_file(root, "customer_20250101_000000_a.csv", [(1, "one"), (2, "two")])
+    layout = L.current_layout(spark, root)
+    empty = spark.createDataFrame([], layout.spec.schema("gold"))
+    L.run_all(spark, layout, history=empty, follow_manifest=False)
+    _landing_file(root, "customer_20250102_000000_b.csv", [(1, "uno"), (3, "three")])
+    L.run_all(spark, layout, follow_manifest=False)
+    fresh = L.full_refresh(spark, layout, history=empty)
+    L.run_all(spark, fresh, follow_manifest=False)
+    for load in (layout, fresh):
+        assert {(r.c_custkey, r.c_name) for r in L.read_silver(spark, load).collect()} == {(1, "uno"), (2, "two"), (3, "three")}
+    for name, read in (("bronze.customer_raw", L.read_bronze), ("silver.customer", L.read_silver),
+                       ("silver.customer_changes", L.read_feed), ("gold.dim_customer", L.read_gold)):
+        shown, stored = spark.table(name), read(spark, fresh)
+        assert shown.count() == stored.count() > 0
+        assert shown.exceptAll(stored.select(shown.columns)).isEmpty()
+    assert G.scd2_flag_mismatches(spark, fresh).first()[:] == (0, 0)
+    assert G.scd2_interval_integrity(spark, fresh).isEmpty() and G.check_primary_key(spark, fresh).isEmpty()
+    assert all(r.null_count == 0 for r in G.check_not_null(spark, fresh).collect())

@@ -7,9 +7,7 @@ tagged with ``monotonically_increasing_id``, which encodes (partition, row
 within partition).  After one reliable checkpoint the per-partition counts
 give each partition its offset (computed on the driver, as ``zipWithIndex``
 does: one number per partition), and joining the offsets back is a broadcast
-of a proven small size.  An input whose
-count proves it small (a list of deliveries, say) is simply sorted and
-numbered in one task.
+of a proven small size.  Inputs of every size take this path.
 """
 
 from __future__ import annotations
@@ -22,35 +20,23 @@ from ..session import materialize, shuffle_partitions
 
 _ROW_BITS = 33
 
-# Inputs with at most this many rows are numbered in one task (after a count
-# that proves the size); larger ones take the distributed path.
-SMALL_INPUT_ROWS = 50_000
-
 
 def assign_ids(df: DataFrame, order: list[str | Column], id_col: str,
-               start_after: int = 0, partitions: int | None = None,
-               small_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
+               start_after: int = 0, partitions: int | None = None) -> DataFrame:
     """Number rows ``start_after + 1``, ``+ 2``, ... in the total ``order`` given.
 
     ``order`` must be a total order over the rows for the ids to be
-    deterministic.  A counted input of at most ``small_rows`` rows is sorted
-    and numbered in a single task; a larger one is range-partitioned and
-    materialized once, so the ids do not change when the returned DataFrame
-    is evaluated again.
+    deterministic.  The rows are range-partitioned and materialized once, so
+    the ids do not change when the returned DataFrame is evaluated again.
     """
     spark = df.sparkSession
     n = partitions or shuffle_partitions(spark)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     base = F.lit(int(start_after)).cast("bigint")
     # Range partitioning samples its input in a job of its own; keep the input
-    # so the upstream plan runs once for the count, the sample and the checkpoint.
+    # so the upstream plan runs once for the sample and the checkpoint.
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if small_rows and source.count() <= small_rows:
-            small = (source.coalesce(1).sortWithinPartitions(*order_cols)
-                           .withColumn(id_col, (base + F.monotonically_increasing_id() + 1)
-                                       .cast("bigint")))
-            return materialize(small)
         tagged = (source.repartitionByRange(n, *order_cols)
                         .sortWithinPartitions(*order_cols)
                         .withColumn("_rowtag", F.monotonically_increasing_id()))

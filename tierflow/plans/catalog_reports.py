@@ -10,7 +10,9 @@ from . import layers
 
 
 def layer_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the layer tables in a fresh location, load them once, and list their columns."""
+    """List the layer tables' columns; tables that don't exist yet are created and loaded first."""
+    if catalog.tables_exist(spark):
+        return catalog.describe_layers(spark)
     root = work_folder(spark, "layer-tables")
     catalog.create_tables(spark, root)
     catalog.insert_rows(spark, catalog.table_name("bronze"), layers.bronze_table(spark, folder))

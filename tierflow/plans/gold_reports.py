@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ..functions.compare import differs
 from ..operators import scd2, upsert
 from ..operators.surrogate import assign_ids
-from ..session import table
 from ..spec import CUSTOMER
 from . import layers
 from .silver_reports import one_row
@@ -139,7 +138,7 @@ def lookup_key(spark: SparkSession, folder: str, key: int = LOOKUP_KEY) -> DataF
 
 def assign_surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Versions opened from the feed with their new surrogate ids."""
-    hist_max = table(spark, folder, "dim_customer_hist").agg(F.max(ID)).first()[0] or 0
+    hist_max = layers.dim_history(spark, folder).agg(F.max(ID)).first()[0] or 0
     return (layers.gold(spark, folder).filter(F.col(ID) > F.lit(hist_max))
             .select(K, "start_date", ID))
 
@@ -186,16 +185,16 @@ def dim_as_of_time(spark: SparkSession, folder: str, at=DIM_AS_OF) -> DataFrame:
 
 
 def scd2_flag_mismatches(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of the prior dimension whose current flag contradicts their end date."""
-    h = table(spark, folder, "dim_customer_hist")
+    """Rows of the stored dimension whose current flag contradicts their end date."""
+    h = layers.checked_dimension(spark, folder)
     return h.agg(
         F.count_if(F.col("end_date").isNull() & ~F.col("is_current")).alias("open_not_current"),
         F.count_if(F.col("end_date").isNotNull() & F.col("is_current")).alias("closed_but_current"))
 
 
 def scd2_interval_integrity(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-key history defects of the prior dimension: several current rows, gaps, overlaps."""
-    h = table(spark, folder, "dim_customer_hist")
+    """Per-key history defects of the stored dimension: several current rows, gaps, overlaps."""
+    h = layers.checked_dimension(spark, folder)
     w = Window.partitionBy(K).orderBy("start_date", ID)
     h = (h.withColumn("_next", F.lead("start_date").over(w))
           .withColumn("_has_next", F.lead(ID).over(w).isNotNull())
@@ -270,12 +269,12 @@ def version_lifetime_by_segment(spark: SparkSession, folder: str) -> DataFrame:
                   F.avg(days).alias("avg_days"), F.max(days).alias("max_days")))
 
 
-def current_customers_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    """Current customers and balances per region and nation."""
+def current_customers_by_region(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    """Current customers and balances per region and nation (those two from ``tables`` for a load)."""
     g = layers.gold(spark, folder).filter("is_current")
-    nation = table(spark, folder, "nation").select(
+    nation = layers.side_table(spark, folder, "nation", tables).select(
         F.col("n_nationkey").cast("int").alias("c_nationkey"), "n_name", "n_regionkey")
-    region = table(spark, folder, "region").select(
+    region = layers.side_table(spark, folder, "region", tables).select(
         F.col("r_regionkey").alias("n_regionkey"), "r_name")
     j = g.join(nation, "c_nationkey", "left").join(region, "n_regionkey", "left")
     return (j.groupBy(F.coalesce("r_name", F.lit("UNKNOWN")).alias("r_name"),
@@ -295,7 +294,7 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     gold_req = CUSTOMER.required("gold")
     return (nulls(layers.silver(spark, folder), "silver", CUSTOMER.required("silver"))
             .unionByName(nulls(layers.gold(spark, folder), "gold", gold_req))
-            .unionByName(nulls(table(spark, folder, "dim_customer_hist"), "dim_customer_hist",
+            .unionByName(nulls(layers.dim_history(spark, folder), "dim_customer_hist",
                                gold_req)))
 
 
@@ -308,7 +307,7 @@ def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
                   .select(F.lit(name).alias("table_name"), "key_value", "rows"))
     return (dupes(layers.silver(spark, folder), "silver", K)
             .unionByName(dupes(layers.gold(spark, folder), "gold", ID))
-            .unionByName(dupes(table(spark, folder, "dim_customer_hist"), "dim_customer_hist", ID)))
+            .unionByName(dupes(layers.dim_history(spark, folder), "dim_customer_hist", ID)))
 
 
 def gold_changes_per_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -107,6 +107,18 @@ def align(df: DataFrame, schema) -> DataFrame:
         for f in schema.fields])
 
 
+def checked_dimension(spark: SparkSession, source) -> DataFrame:
+    """The stored dimension that integrity checks look at: a load's own, or a folder's history table."""
+    return loads.read_gold(spark, source) if is_load(source) else table(spark, source, "dim_customer_hist")
+
+
+def side_table(spark: SparkSession, source, name: str, tables: str | None = None) -> DataFrame:
+    """A table that the loads don't keep (nations, orders): from ``tables``, or the source folder itself."""
+    if tables is None and is_load(source):
+        raise ValueError(f"a load keeps no {name} table; name the folder that holds it with tables=...")
+    return table(spark, tables or source, name)
+
+
 def gold(spark: SparkSession, folder) -> DataFrame:
     """The dimension after applying the whole change feed to the prior history."""
     if is_load(folder):

@@ -1,4 +1,7 @@
-"""The order feed and the planned order fact: latest versions and surrogate lookups."""
+"""The order feed and the planned order fact: latest versions and surrogate lookups.
+
+With the layout of a load as source, ``tables`` names the folder that holds ``order_feed``.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ..operators import scd2
 from ..operators.asof import asof_lookup
-from ..session import table
 from ..spec import CUSTOMER
 from . import layers
 
@@ -15,18 +17,18 @@ ORDER_COLS = ["o_orderkey", "o_custkey", "o_orderdate", "o_orderstatus", "o_orde
               "o_totalprice", "updated_at"]
 
 
-def order_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return table(spark, folder, "order_feed")
+def order_feed(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    return layers.side_table(spark, folder, "order_feed", tables)
 
 
-def order_latest_version(spark: SparkSession, folder: str) -> DataFrame:
+def order_latest_version(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """One row per order: its latest version, with version and repeat counts.
 
     Rows equal in (order, updated_at) are copies, so the latest version is
     the row with the greatest ``updated_at``; the per-order aggregate is
     combined map-side, so a busy order never gathers its rows in one task.
     """
-    f = order_feed(spark, folder)
+    f = order_feed(spark, folder, tables)
     rest = [c for c in ORDER_COLS if c not in ("o_orderkey", "updated_at")]
     per = f.groupBy("o_orderkey").agg(
         F.max(F.struct("updated_at", *rest)).alias("_l"),
@@ -37,9 +39,9 @@ def order_latest_version(spark: SparkSession, folder: str) -> DataFrame:
                       (F.col("_rows") - F.col("versions")).alias("repeats"))
 
 
-def order_feed_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+def order_feed_duplicates(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """Orders with several feed rows: exact repeats and corrections."""
-    f = order_feed(spark, folder)
+    f = order_feed(spark, folder, tables)
     return (f.groupBy("o_orderkey")
              .agg(F.count(F.lit(1)).alias("rows"),
                   F.count_distinct(F.struct(*ORDER_COLS)).alias("_distinct"),
@@ -72,17 +74,17 @@ def write_order_fact(fact: DataFrame, target: str) -> DataFrame:
     return spark.read.parquet(target).drop("order_year").select(*fact.columns)
 
 
-def fact_surrogate_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def fact_surrogate_lookup(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """Each order's customer version at the order date, written as the order fact table."""
     from ..session import work_folder
-    fact = fact_lookup(order_latest_version(spark, folder), layers.gold(spark, folder))
+    fact = fact_lookup(order_latest_version(spark, folder, tables), layers.gold(spark, folder))
     return write_order_fact(fact, work_folder(spark, "order-fact"))
 
 
-def late_arriving_dimension_orders(spark: SparkSession, folder: str) -> DataFrame:
+def late_arriving_dimension_orders(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """Orders with no customer version at their order date, and why."""
     gold = layers.gold(spark, folder)
-    fact = fact_lookup(order_latest_version(spark, folder), gold)
+    fact = fact_lookup(order_latest_version(spark, folder, tables), gold)
     first = gold.groupBy(F.col(CUSTOMER.key).alias("o_custkey")).agg(
         F.min("start_date").alias("_first_start"))
     missing = fact.filter(F.col(CUSTOMER.surrogate_col).isNull()).join(first, "o_custkey", "left")
@@ -93,10 +95,10 @@ def late_arriving_dimension_orders(spark: SparkSession, folder: str) -> DataFram
     return missing.select("o_orderkey", "o_custkey", "o_orderdate", reason.alias("reason"))
 
 
-def revenue_by_segment_history_vs_current(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_by_segment_history_vs_current(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """Order revenue per segment: as valid at order time versus the customer's current one."""
     gold = layers.gold(spark, folder)
-    fact = fact_lookup(order_latest_version(spark, folder), gold)
+    fact = fact_lookup(order_latest_version(spark, folder, tables), gold)
     current = scd2.current_rows(gold).select(
         F.col(CUSTOMER.key).alias("o_custkey"), F.col("c_mktsegment").alias("_cur_seg"))
     f = fact.join(current, "o_custkey", "left")

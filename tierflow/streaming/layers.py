@@ -84,6 +84,11 @@ class Layout:
     def manifest(self) -> str:
         return self.root.rstrip("/") + "/manifest"
 
+    @property
+    def found_files(self) -> str:
+        """Manifest entries that this generation wrote itself while following the landing folder."""
+        return self.p("manifest")
+
     def data(self, layer: str) -> str:
         return self.p(layer, "data")
 
@@ -203,7 +208,7 @@ def bronze_files_batch(layout: Layout, clock=None):
     def run(files_df: DataFrame, batch_id: int) -> None:
         spark = files_df.sparkSession
         target = f"{layout.data('bronze')}/batch={batch_id}"
-        entry = f"{layout.manifest}/auto_{batch_id:010d}.parquet"
+        entry = f"{layout.found_files}/run_{batch_id:010d}.parquet"
         if not storage.exists(spark, entry):
             paths = [r["path"] for r in files_df.select("path").collect()]
             if not paths:
@@ -230,7 +235,9 @@ def bronze_files_batch(layout: Layout, clock=None):
 
 # ---------------------------------------------------------------- silver
 def read_manifest(spark: SparkSession, layout: Layout) -> DataFrame:
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(layout.manifest)
+    """The delivered files that this generation loads: listed by the sender, or found by itself."""
+    found = storage.exists(spark, layout.found_files)
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(layout.found_files if found else layout.manifest)
 
 
 # Silver is log-structured: a compacted base (``silver/base/v=N`` holds the
@@ -508,6 +515,8 @@ DELIVERIES_PER_BATCH = 200
 def bronze_stream(spark: SparkSession, layout: Layout, trigger: dict | None = None,
                   deliveries_per_batch: int | None = DELIVERIES_PER_BATCH, batch_fn=None):
     """Start the bronze load over new manifest entries (whole deliveries per batch)."""
+    if storage.exists(spark, layout.found_files):
+        raise ValueError("this generation follows the landing folder; refresh the load to follow a manifest")
     storage.mkdirs(spark, layout.manifest)
     reader = spark.readStream.schema(MANIFEST_SCHEMA)
     if deliveries_per_batch:
@@ -518,18 +527,20 @@ def bronze_stream(spark: SparkSession, layout: Layout, trigger: dict | None = No
 
 
 def bronze_files_stream(spark: SparkSession, layout: Layout, trigger: dict | None = None,
-                        files_per_batch: int | None = 1000, clock=None, batch_fn=None):
+                        clock=None, batch_fn=None):
     """Start the bronze load over new CSV files in the landing folder (no manifest).
 
     Only file paths are streamed (the binary-file source reads no content
     when only ``path`` is selected).  Files must appear atomically: write
-    them under a name starting with ``.`` and rename them.
+    them under a name starting with ``.`` and rename them.  All files that
+    have arrived form one run, however many they are.
     """
+    if storage.exists(spark, layout.checkpoint("bronze")) and not storage.exists(spark, layout.found_files):
+        raise ValueError("this generation follows a manifest; refresh the load to follow the landing folder")
     storage.mkdirs(spark, layout.landing)
+    storage.mkdirs(spark, layout.found_files)
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("pathGlobFilter", "*.csv"))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     src = reader.load(layout.landing).select("path")
     return _start(src, batch_fn or bronze_files_batch(layout, clock),
                   layout.checkpoint("bronze"), trigger, "bronze_files_" + _tag(layout))
@@ -579,15 +590,19 @@ def run_layer(spark: SparkSession, layout: Layout, layer: str,
 
 
 def run_all(spark: SparkSession, layout: Layout, history: DataFrame | None = None,
-            follow_manifest: bool = True) -> None:
+            follow_manifest: bool = True, register_tables: bool = True) -> None:
     """Load bronze, then silver and its feed, then gold, each finishing its backlog.
 
-    Stops at the first failing layer; runs already committed stay.
+    Stops at the first failing layer; runs already committed stay.  Afterwards
+    the catalog's layer tables show the load (``register_tables``).
     """
     if history is not None:
         seed_gold(spark, layout, history)
     for layer in ("bronze", "silver", "gold"):
         run_layer(spark, layout, layer, follow_manifest)
+    if register_tables:
+        from . import catalog
+        catalog.publish_load(spark, layout)
 
 
 # ---------------------------------------------------------------- tables
