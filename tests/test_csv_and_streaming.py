@@ -363,3 +363,66 @@ def test_folder_load_survives_a_refresh_and_tables_and_reports_show_it(spark, tm
     assert G.scd2_flag_mismatches(spark, fresh).first()[:] == (0, 0)
     assert G.scd2_interval_integrity(spark, fresh).isEmpty() and G.check_primary_key(spark, fresh).isEmpty()
     assert all(r.null_count == 0 for r in G.check_not_null(spark, fresh).collect())
+
+
+def _deliver(root, number, at, name, header, records):
+    """One made-up delivery of one file."""
+    os.makedirs(os.path.join(root, "landing"), exist_ok=True)
+    write_csv(os.path.join(root, "landing"), name, header, records)
+    publish_delivery(root, number, at, [(name, header)])
+
+
+def test_a_late_delivery_keeps_silver_feed_and_dimension_in_agreement(spark, tmp_path):
+    root = str(tmp_path / "late")
+    layout = L.Layout(root)
+    history = spark.createDataFrame([], CUSTOMER.schema("gold"))
+    for number, days, segment in ((1, 0, "A"), (3, 2, "C"), (2, 1, "B")):
+        _deliver(root, number, T0 + dt.timedelta(days=days), f"f{number}.csv", FULL, [rec("1", seg=segment)])
+        L.run_all(spark, layout, history=history, register_tables=False)
+    third = (T0 + dt.timedelta(days=2)).replace(tzinfo=None)
+    runs = {r.delivery_id: (r._commit_version, r.delivered_at) for r in L.read_runs(spark, layout).collect()}
+    assert runs == {1: (1, T0.replace(tzinfo=None)), 3: (2, third), 2: (3, third)}
+    assert [r.c_mktsegment for r in L.read_silver(spark, layout).collect()] == ["B"]
+    gold = L.read_gold(spark, layout).orderBy("dim_customer_id").collect()
+    assert [(r.c_mktsegment, r.end_date, r.is_current) for r in gold] == \
+        [("A", third, False), ("C", third, False), ("B", None, True)]
+    feed = L.read_feed(spark, layout)
+    assert feed.groupBy("c_custkey", "_commit_version", "_change_type").count().filter("count > 1").count() == 0
+
+
+def test_an_undeclared_column_reaches_every_layer(spark, tmp_path):
+    root = str(tmp_path / "wider")
+    layout = L.Layout(root)
+    history = spark.createDataFrame([], CUSTOMER.schema("gold"))
+    _deliver(root, 1, T0, "a.csv", FULL, [rec("1"), rec("2")])
+    L.run_all(spark, layout, history=history, register_tables=False)
+    # "hash_value" is a name that silver uses itself, so its text can only be rescued.
+    records = [{**rec("1"), "c_channel": "web", "hash_value": "mine"}, rec("2")]
+    _deliver(root, 2, T0 + dt.timedelta(days=1), "b.csv", FULL + ["c_channel", "hash_value"], records)
+    L.run_all(spark, layout)
+    bronze = L.read_bronze(spark, layout).filter("c_channel = 'web'").collect()
+    assert [r._rescued_data for r in bronze] == ['{"_unplaced":"{\\"hash_value\\":\\"mine\\"}"}']
+    assert {r.c_custkey: r.c_channel for r in L.read_silver(spark, layout).collect()} == {1: "web", 2: None}
+    gold = L.read_gold(spark, layout)
+    assert gold.columns[9:12] == ["c_email", "c_channel", "source_filename"]
+    assert sorted((r.c_custkey, str(r.c_channel), r.is_current) for r in gold.collect()) == \
+        [(1, "None", False), (1, "web", True), (2, "None", True)]
+    assert spark.table("gold.dim_customer").filter("c_channel = 'web'").count() == 1
+
+
+def test_lines_with_a_wrong_number_of_fields_are_loaded(spark, tmp_path):
+    root = str(tmp_path / "malformed")
+    layout = L.Layout(root)
+    _deliver(root, 1, T0, "a.csv", FULL, [rec("1")])
+    # Made-up damage: a surplus field after a quoted line break, and a missing last field.
+    with open(os.path.join(root, "landing", "a.csv"), "a", encoding="utf-8") as f:
+        f.write('2,Bo,"x, ""y""\nz",3,13-555,oops,AUTO,note,surplus\n3,Cy,Road,3,13-555,5.00,AUTO\n')
+        f.write("4,Di,Road,3,13-555,6.00,AUTO,last\n")
+    _deliver(root, 2, T0 + dt.timedelta(days=1), "b.csv", FULL, [rec("5")])
+    L.run_layer(spark, layout, "bronze")
+    rows = {r.c_custkey: r for r in L.read_bronze(spark, layout).collect()}
+    assert sorted(rows) == [1, 2, 3, 4, 5]
+    assert rows[2].c_address == 'x, "y"\nz' and rows[2].c_comment == "note" and rows[2].c_acctbal is None
+    assert "surplus" in rows[2]._rescued_data and '"c_acctbal":"oops"' in rows[2]._rescued_data
+    assert rows[3].c_acctbal == 5.0 and rows[3].c_comment is None
+    assert rows[4].c_comment == "last" and rows[4]._rescued_data is None

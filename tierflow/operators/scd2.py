@@ -34,12 +34,14 @@ def current_rows(gold: DataFrame, spec: EntitySpec = CUSTOMER) -> DataFrame:
 
 
 def apply_changes(gold: DataFrame, feed: DataFrame, spec: EntitySpec = CUSTOMER,
-                  max_id: int | None = None, cache: list | None = None) -> DataFrame:
+                  max_id: int | None = None, cache: list | None = None,
+                  ids_by_run: bool = False) -> DataFrame:
     """The dimension after applying a batch of change-feed rows.
 
     ``feed`` may hold several versions; pre-images are ignored.  ``max_id``
     is the highest surrogate id already used (computed from ``gold`` when not
-    given).
+    given).  New ids follow ``(start_date, key)``, or ``(_commit_version,
+    key)`` with ``ids_by_run``; the two differ only where runs share a time.
 
     The dimension rows (kind 0) and the changes (kind 1) are shuffled once by
     key and ordered by (kind, version).  Windows over that one partitioning
@@ -97,8 +99,8 @@ def apply_changes(gold: DataFrame, feed: DataFrame, spec: EntitySpec = CUSTOMER,
                  .drop(spec.surrogate_col))
     if max_id is None:
         max_id = gold.agg(F.max(spec.surrogate_col)).first()[0] or 0
-    new_rows = assign_ids(opened, ["start_date", key, "_commit_version"],
-                          spec.surrogate_col, start_after=max_id).select(*cols)
+    order = ["_commit_version", key] if ids_by_run else ["start_date", key, "_commit_version"]
+    new_rows = assign_ids(opened, order, spec.surrogate_col, start_after=max_id).select(*cols)
     return closed_old.unionByName(new_rows)
 
 

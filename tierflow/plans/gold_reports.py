@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.compare import differs
 from ..operators import scd2, upsert
 from ..operators.surrogate import assign_ids
+from ..session import work_folder
 from ..spec import CUSTOMER
 from . import layers
 from .silver_reports import one_row
@@ -367,3 +368,32 @@ def customer_change_latency(spark: SparkSession, folder: str) -> DataFrame:
     return (runs.join(opened, "delivered_at")
                 .select("delivery_id", "_commit_version", "delivered_at", "versions",
                         "avg_latency_hours", "max_latency_hours"))
+
+
+def monthly_customer_snapshot(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    """Customers and balances per region and segment at the start of every month of the history.
+
+    A customer counts once per month, with the version that was valid at that
+    instant (the latest to start, then the highest id).  Versions are spread
+    over the months they cover, and the table is written to the shared folder.
+    """
+    g = layers.gold(spark, folder).select(ID, K, "c_nationkey", "c_mktsegment", "c_acctbal", "start_date", "end_date")
+    month = F.date_trunc("month", "start_date")
+    span = g.agg(F.min("start_date").alias("_from"), F.max("start_date").alias("_to")).first()
+    first = F.when(month == F.col("start_date"), month).otherwise(F.add_months(month, 1).cast("timestamp"))
+    # An end date is exclusive: a version that ends as a month starts is not in its snapshot.
+    until = F.least(F.coalesce(F.col("end_date") - F.expr("INTERVAL 1 MICROSECOND"), F.lit(span["_to"])), F.lit(span["_to"]))
+    valid = g.withColumn("_first", first).withColumn("_until", until).filter("_first <= _until")
+    each = valid.withColumn("snapshot_at", F.explode(F.sequence("_first", "_until", F.expr("INTERVAL 1 MONTH"))))
+    chosen = each.groupBy("snapshot_at", K).agg(
+        F.max(F.struct("start_date", ID, "c_nationkey", "c_mktsegment", "c_acctbal")).alias("_v"))
+    nation = layers.side_table(spark, folder, "nation", tables).select(
+        F.col("n_nationkey").cast("int").alias("c_nationkey"), F.col("n_regionkey").alias("r_regionkey"))
+    region = layers.side_table(spark, folder, "region", tables).select("r_regionkey", "r_name")
+    rows = (chosen.select("snapshot_at", "_v.*").join(nation.join(region, "r_regionkey"), "c_nationkey", "left")
+            .groupBy("snapshot_at", F.coalesce("r_name", F.lit("UNKNOWN")).alias("r_name"), "c_mktsegment")
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.coalesce(F.sum("c_acctbal"), F.lit(0.0)).alias("total_acctbal")))
+    path = work_folder(spark, "monthly-snapshot")
+    rows.write.parquet(path)
+    return spark.read.parquet(path)

@@ -44,6 +44,8 @@ def landing_files(spark: SparkSession, folder) -> DataFrame:
 
 def runs(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries with their run version, in load order."""
+    if is_load(folder):
+        return loads.read_runs(spark, folder)
     return landing.deliveries(landing_files(spark, folder))
 
 

@@ -885,3 +885,38 @@ SELECT r.delivery_id, r.v AS _commit_version, r.delivered_at, count(*) AS versio
 FROM lat JOIN runs r USING (delivered_at)
 GROUP BY r.delivery_id, r.v, r.delivered_at
 """
+
+MONTHLY_CUSTOMER_SNAPSHOT_SQL = LAYER_CTES + """,
+months AS (
+  SELECT unnest(generate_series(date_trunc('month', min(start_date)), max(start_date), INTERVAL 1 MONTH)) AS snapshot_at,
+         min(start_date) AS first_start
+  FROM gold
+),
+valid AS (
+  SELECT m.snapshot_at, g.*, row_number() OVER (PARTITION BY m.snapshot_at, c_custkey
+                                                ORDER BY start_date DESC, dim_customer_id DESC) AS newest
+  FROM gold g JOIN months m ON g.start_date <= m.snapshot_at AND (g.end_date IS NULL OR g.end_date > m.snapshot_at)
+  WHERE m.snapshot_at >= m.first_start
+)
+SELECT snapshot_at, coalesce(r_name, 'UNKNOWN') AS r_name, c_mktsegment, count(*) AS customers,
+       coalesce(sum(c_acctbal), 0) AS total_acctbal
+FROM valid LEFT JOIN nation ON n_nationkey = c_nationkey LEFT JOIN region ON r_regionkey = n_regionkey
+WHERE newest = 1 GROUP BY 1, 2, 3
+"""
+
+CHECK_NAMED_TABLES_SQL = LAYER_CTES + """,
+checks AS (
+  SELECT 'bronze.customer_raw' AS table_name, 'missing_lineage' AS check_name, count(*) AS rows,
+         count(*) FILTER (WHERE source_filename IS NULL OR date_added IS NULL) AS faults FROM bronze_rows
+  UNION ALL SELECT 'silver.customer', 'repeated_key', count(*),
+         (SELECT count(*) FROM (SELECT 1 FROM silver GROUP BY c_custkey HAVING count(*) > 1)) FROM silver
+  UNION ALL SELECT 'silver.customer', 'missing_hash', count(*), count(*) FILTER (WHERE hash_value IS NULL) FROM silver
+  UNION ALL SELECT 'gold.dim_customer', 'open_not_current', count(*),
+         count(*) FILTER (WHERE end_date IS NULL AND NOT is_current) FROM gold
+  UNION ALL SELECT 'gold.dim_customer', 'closed_but_current', count(*),
+         count(*) FILTER (WHERE end_date IS NOT NULL AND is_current) FROM gold
+  UNION ALL SELECT 'gold.dim_customer', 'not_one_current', count(*),
+         (SELECT count(*) FROM (SELECT 1 FROM gold GROUP BY c_custkey HAVING count(*) FILTER (WHERE is_current) <> 1)) FROM gold
+)
+SELECT *, faults = 0 AS passed FROM checks
+"""

@@ -26,6 +26,10 @@ from pyspark.sql import types as T
 from ..functions.parse import parse_number, rescued_json
 from ..spec import CUSTOMER, EntitySpec
 
+# Text of a record that found no column: the whole record when it has too many
+# or too few fields, else the fields of unknown columns.
+UNPLACED = "_unplaced"
+
 # Options for the landing CSV dialect: header line, fields quoted with double
 # quotes and doubled inside quotes, records that may span lines, no trimming.
 CSV_READ_OPTIONS = {
@@ -36,7 +40,10 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "enforceSchema": "false",
-    "mode": "FAILFAST",
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": UNPLACED,
+    # Without pruning every field is parsed, so a wrong number of them is always seen.
+    "columnPruning": "false",
 }
 
 
@@ -70,15 +77,15 @@ def records_from_table(records: DataFrame, files: DataFrame,
 
 
 def read_csv_files(spark: SparkSession, folder: str, manifest: list[dict],
-                   spec: EntitySpec = CUSTOMER) -> DataFrame | None:
+                   spec: EntitySpec = CUSTOMER) -> DataFrame:
     """Raw records of the listed CSV files, columns bound by header name.
 
     ``manifest`` holds one dict per file with ``file_name``, ``delivery_id``,
     ``delivered_at`` and ``header`` (the file's header line).  Files are read
     in groups that share a header; Spark checks each file's header against
     the names given (``enforceSchema=false``), so a wrong manifest fails the
-    load instead of misbinding columns.  Returns None when no file has
-    records.
+    load instead of misbinding columns.  Text that has no column in ``spec``
+    (surplus fields, unknown columns) is kept in ``_unplaced``.
     """
     by_header: dict[str, list[str]] = defaultdict(list)
     for entry in manifest:
@@ -86,14 +93,17 @@ def read_csv_files(spark: SparkSession, folder: str, manifest: list[dict],
     parts = []
     for header, paths in sorted(by_header.items()):
         names = header.split(",")
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in [*names, UNPLACED]])
         df = (spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(paths)
                    .withColumn(spec.source_col, file_base_name()))
         cols = [F.col(f"`{c}`").alias(c) if c in names
                 else F.lit(None).cast("string").alias(c) for c in spec.business]
-        parts.append(df.select(*cols, spec.source_col))
-    if not parts:
-        return None
+        unplaced = F.col(UNPLACED)
+        loose = [F.col(f"`{c}`") for c in names if c not in spec.business]
+        if loose:
+            text = F.to_json(F.struct(*loose))
+            unplaced = F.coalesce(unplaced, F.when(text != "{}", text))
+        parts.append(df.select(*cols, spec.source_col, unplaced.alias(UNPLACED)))
     raw = parts[0]
     for p in parts[1:]:
         raw = raw.unionByName(p)
@@ -133,6 +143,8 @@ def type_records(raw: DataFrame, spec: EntitySpec = CUSTOMER,
         else:
             value = raw_col
         typed.append(value.cast(sql_type).alias(name))
+    if UNPLACED in raw.columns:
+        rescue.append((UNPLACED, F.col(UNPLACED), F.lit(None)))
     return raw.select(*typed, rescued_json(rescue).alias(spec.rescued_col),
                       spec.source_col, spec.added_col, *keep)
 

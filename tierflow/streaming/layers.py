@@ -25,6 +25,7 @@ progress with old rows::
 
     landing/                 CSV files (delivered)
     manifest/                one Parquet file per delivery
+    gen=G/runs/batch=N/      each delivery's run number and time, given once
     gen=G/bronze/data/batch=N/     gen=G/bronze/_checkpoint  gen=G/bronze/_schemas
     gen=G/silver/base/v=N/         gen=G/silver/_checkpoint
     gen=G/change_feed/data/batch=N/
@@ -36,7 +37,8 @@ progress with old rows::
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass
+import re
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -56,6 +58,17 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
+# One row per load run: its delivery, its number in order of arrival and its time.
+RUN_SCHEMA = T.StructType([
+    T.StructField("delivery_id", T.LongType()),
+    T.StructField("_commit_version", T.LongType()),
+    T.StructField("delivered_at", T.TimestampType()),
+])
+
+# Names that the loads use for themselves beside the layer columns.
+OWN_NAMES = ("batch", "delivery_id", "delivered_at", "line_no", "records")
+
+
 # The fixed schema of Spark's binary-file source.
 BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -102,6 +115,10 @@ class Layout:
     def schemas(self) -> str:
         return self.p("bronze", "_schemas")
 
+    @property
+    def runs(self) -> str:
+        return self.p("runs")
+
 
 def _required(df: DataFrame, cols: list[str], table: str) -> DataFrame:
     """Fail the write job on a NULL in a required column, before anything is published."""
@@ -133,43 +150,102 @@ def _latest_before(spark: SparkSession, folder: str, prefix: str, bound: int | N
 
 
 # ---------------------------------------------------------------- bronze
-def _header_columns(spark: SparkSession, layout: Layout, headers: list[str]) -> list[str]:
-    """Save each new header version and return the spec columns seen in any header so far."""
+def _saved_headers(spark: SparkSession, layout: Layout) -> list[dict]:
+    """The header versions seen so far, in order of arrival."""
+    docs = [storage.read_json(spark, f"{layout.schemas}/{name}")
+            for name in storage.list_names(spark, layout.schemas) if name.endswith(".json")]
+    return sorted(docs, key=lambda d: (d["position"], d["header"]))
+
+
+def _save_headers(spark: SparkSession, layout: Layout, headers: set[str]) -> None:
+    """Save each new header version, so later runs and layers know its columns."""
     storage.mkdirs(spark, layout.schemas)
-    for h in headers:
+    known = {d["header"] for d in _saved_headers(spark, layout)}
+    for h in sorted(headers - known):
         name = hashlib.sha1(h.encode("utf-8")).hexdigest() + ".json"
-        path = f"{layout.schemas}/{name}"
-        if not storage.exists(spark, path):
-            cols = h.split(",")
-            storage.write_json(spark, path, {
-                "header": h,
-                "columns": [{"name": c, "type": dict(layout.spec.columns).get(c, "string")}
-                            for c in cols]})
-    seen: set[str] = set()
-    for name in storage.list_names(spark, layout.schemas):
-        if name.endswith(".json"):
-            doc = storage.read_json(spark, f"{layout.schemas}/{name}")
-            seen.update(c["name"] for c in doc["columns"])
-    return [c for c in layout.spec.business if c in seen]
+        storage.write_json(spark, f"{layout.schemas}/{name}", {
+            "header": h, "position": len(known),
+            "columns": [{"name": c, "type": dict(layout.spec.columns).get(c, "string")}
+                        for c in h.split(",")]})
+        known.add(h)
+
+
+def widened(spark: SparkSession, layout: Layout) -> Layout:
+    """The layout with every column that a header has named so far.
+
+    Columns that the spec does not declare are text and follow the declared
+    ones in order of arrival.  A name that a layer table cannot take (one it
+    uses itself, or one with other characters than letters, digits and
+    underscores) gets no column; bronze keeps its values in the rescued data.
+    """
+    taken = {c.lower() for layer in ("bronze", "silver", "change_feed", "gold")
+             for c in layout.spec.schema(layer).fieldNames()} | set(OWN_NAMES)
+    extra = []
+    for doc in _saved_headers(spark, layout):
+        for name in (c["name"] for c in doc["columns"]):
+            if name.lower() not in taken and re.fullmatch(r"[A-Za-z]\w*", name):
+                taken.add(name.lower())
+                extra.append((name, "string"))
+    if not extra:
+        return layout
+    return replace(layout, spec=replace(layout.spec, columns=layout.spec.columns + tuple(extra)))
+
+
+def _check_columns(df: DataFrame, layout: Layout) -> None:
+    """Stop a stream that started before a new column arrived; its next start reads the column."""
+    missing = [c for c in layout.spec.business if c not in df.columns]
+    if missing:
+        raise RuntimeError(f"new columns arrived ({', '.join(missing)}); start the stream again")
+
+
+def read_runs(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The load runs: ``delivery_id``, ``_commit_version`` and the run's time."""
+    storage.mkdirs(spark, layout.runs)
+    return spark.read.schema(RUN_SCHEMA).parquet(layout.runs).select(*RUN_SCHEMA.fieldNames())
+
+
+def _number_runs(spark: SparkSession, layout: Layout, entries: list[dict], batch_id: int) -> None:
+    """Give a batch's deliveries the next run numbers; they never change afterwards.
+
+    Deliveries that arrive together are taken in ``(delivered_at,
+    delivery_id)`` order.  A run's time is the latest delivery time that has
+    arrived so far, so a late delivery never dates a change before an earlier run.
+    """
+    target = f"{layout.runs}/batch={batch_id}"
+    if storage.exists(spark, target):
+        return
+    last = read_runs(spark, layout).agg(F.max("_commit_version").alias("number"),
+                                        F.max("delivered_at").alias("time")).first()
+    number, time = last["number"] or 0, last["time"]
+    starts: dict = {}
+    for e in entries:
+        starts[e["delivery_id"]] = min(e["delivered_at"], starts.get(e["delivery_id"], e["delivered_at"]))
+    rows = []
+    for delivery_id, at in sorted(starts.items(), key=lambda d: (d[1], d[0])):
+        number, time = number + 1, at if time is None else max(time, at)
+        rows.append((delivery_id, number, time))
+    storage.publish(spark.createDataFrame(rows, RUN_SCHEMA).coalesce(1), target, layout.staging("runs"))
+
+
+def _load_files(spark: SparkSession, layout: Layout, entries: list[dict], batch_id: int) -> None:
+    """Number the runs of some delivered files and publish their bronze rows."""
+    if not entries:
+        return
+    _save_headers(spark, layout, {e["header"] for e in entries})
+    _number_runs(spark, layout, entries, batch_id)
+    spec = widened(spark, layout).spec
+    seen = {c["name"] for d in _saved_headers(spark, layout) for c in d["columns"]}
+    typed = landing.type_records(landing.read_csv_files(spark, layout.landing, entries, spec), spec)
+    keep = [c for c in spec.bronze_columns() if c not in spec.business or c in seen]
+    storage.publish(typed.select(*keep), f"{layout.data('bronze')}/batch={batch_id}", layout.staging("bronze"))
 
 
 def bronze_batch(layout: Layout):
     """The ``foreachBatch`` function of the bronze load."""
-    spec = layout.spec
-
     def run(manifest_df: DataFrame, batch_id: int) -> None:
         spark = manifest_df.sparkSession
-        target = f"{layout.data('bronze')}/batch={batch_id}"
-        if storage.exists(spark, target):
-            return
-        entries = [r.asDict() for r in manifest_df.collect()]
-        cols = _header_columns(spark, layout, sorted({e["header"] for e in entries}))
-        raw = landing.read_csv_files(spark, layout.landing, entries, spec)
-        if raw is None:
-            return
-        typed = landing.type_records(raw, spec)
-        keep = [c for c in spec.bronze_columns() if c not in spec.business or c in cols]
-        storage.publish(typed.select(*keep), target, layout.staging("bronze"))
+        if not storage.exists(spark, f"{layout.data('bronze')}/batch={batch_id}"):
+            _load_files(spark, layout, [r.asDict() for r in manifest_df.collect()], batch_id)
 
     return run
 
@@ -202,7 +278,6 @@ def bronze_files_batch(layout: Layout, clock=None):
     files, the run, the time and each file's header), so a replay reuses the
     same time, and silver and gold run unchanged on top.
     """
-    spec = layout.spec
     now = clock or _utc_now
 
     def run(files_df: DataFrame, batch_id: int) -> None:
@@ -222,13 +297,7 @@ def bronze_files_batch(layout: Layout, clock=None):
         if storage.exists(spark, target):
             return
         entries = [r.asDict() for r in spark.read.schema(MANIFEST_SCHEMA).parquet(entry).collect()]
-        cols = _header_columns(spark, layout, sorted({e["header"] for e in entries}))
-        raw = landing.read_csv_files(spark, layout.landing, entries, spec)
-        if raw is None:
-            return
-        typed = landing.type_records(raw, spec)
-        keep = [c for c in spec.bronze_columns() if c not in spec.business or c in cols]
-        storage.publish(typed.select(*keep), target, layout.staging("bronze"))
+        _load_files(spark, layout, entries, batch_id)
 
     return run
 
@@ -311,14 +380,17 @@ def silver_batch(layout: Layout, compact_every: int = COMPACT_EVERY, hash_mode:
     tables; "safe" uses the unambiguous hash, which sees a value moving
     between columns.  Keep one mode for the life of a table.
     """
-    spec = layout.spec
+    load = layout
 
     def run(bronze_df: DataFrame, batch_id: int) -> None:
         spark = bronze_df.sparkSession
+        layout = widened(spark, load)
+        spec = layout.spec
+        _check_columns(bronze_df, layout)
         feed_target = f"{layout.data('change_feed')}/batch={batch_id}"
         if not storage.exists(spark, feed_target):
             manifest = read_manifest(spark, layout)
-            runs = landing.deliveries(manifest)
+            runs = read_runs(spark, layout)
             files = manifest.select(F.col("file_name").alias(spec.source_col), "delivery_id")
             rows = bronze_df.drop("batch").join(files, spec.source_col) \
                 .persist(StorageLevel.MEMORY_AND_DISK)
@@ -461,12 +533,15 @@ def compact_gold(spark: SparkSession, layout: Layout, version: int,
                            layout.staging("gold"))
 
 
-def gold_batch(layout: Layout, compact_every: int = COMPACT_EVERY):
-    """The ``foreachBatch`` function of the gold load."""
-    spec = layout.spec
+def gold_batch(layout: Layout, compact_every: int = COMPACT_EVERY, ids_by_run: bool = False):
+    """The ``foreachBatch`` function of the gold load (``ids_by_run``: see :func:`scd2.apply_changes`)."""
+    load = layout
 
     def run(feed_df: DataFrame, batch_id: int) -> None:
         spark = feed_df.sparkSession
+        layout = widened(spark, load)
+        spec = layout.spec
+        _check_columns(feed_df, layout)
         version = batch_id + 1
         if not storage.exists(spark, layout.p("gold", "meta", f"v={version}")):
             state = gold_state(spark, layout, before=version)
@@ -482,7 +557,8 @@ def gold_batch(layout: Layout, compact_every: int = COMPACT_EVERY):
                 touched = batch.filter(F.col("_change_type").isin(*scd2.OPENING_TYPES)) \
                     .select(spec.key).distinct()
                 open_rows = _open_rows(spark, layout, version, keys=touched)
-                new_rows = scd2.apply_changes(open_rows, batch, spec, max_id=max_id, cache=held)
+                new_rows = scd2.apply_changes(open_rows, batch, spec, max_id=max_id, cache=held,
+                                              ids_by_run=ids_by_run)
                 new_rows = new_rows.persist(StorageLevel.MEMORY_AND_DISK)
                 held.append(new_rows)
                 new_max = new_rows.agg(F.max(spec.surrogate_col)).first()[0]
@@ -550,6 +626,7 @@ def silver_stream(spark: SparkSession, layout: Layout, trigger: dict | None = No
                   batch_fn=None, compact_every: int = COMPACT_EVERY, hash_mode: str = "legacy"):
     """Start the silver load over new bronze batches."""
     storage.mkdirs(spark, layout.data("bronze"))
+    layout = widened(spark, layout)
     schema = layout.spec.schema("bronze").add("batch", T.LongType())
     src = spark.readStream.schema(schema).parquet(layout.data("bronze"))
     return _start(src, batch_fn or silver_batch(layout, compact_every, hash_mode),
@@ -561,6 +638,7 @@ def gold_stream(spark: SparkSession, layout: Layout, trigger: dict | None = None
                 batch_fn=None, compact_every: int = COMPACT_EVERY):
     """Start the gold load over new change-feed batches."""
     storage.mkdirs(spark, layout.data("change_feed"))
+    layout = widened(spark, layout)
     schema = layout.spec.schema("change_feed").add("batch", T.LongType())
     src = spark.readStream.schema(schema).parquet(layout.data("change_feed"))
     return _start(src, batch_fn or gold_batch(layout, compact_every),
@@ -607,16 +685,19 @@ def run_all(spark: SparkSession, layout: Layout, history: DataFrame | None = Non
 
 # ---------------------------------------------------------------- tables
 def read_bronze(spark: SparkSession, layout: Layout) -> DataFrame:
+    layout = widened(spark, layout)
     return spark.read.schema(layout.spec.schema("bronze").add("batch", T.LongType())) \
         .parquet(layout.data("bronze")).drop("batch")
 
 
 def read_feed(spark: SparkSession, layout: Layout) -> DataFrame:
+    layout = widened(spark, layout)
     return spark.read.schema(layout.spec.schema("change_feed").add("batch", T.LongType())) \
         .parquet(layout.data("change_feed")).drop("batch")
 
 
 def read_silver(spark: SparkSession, layout: Layout) -> DataFrame:
+    layout = widened(spark, layout)
     s = silver_state(spark, layout)
     if s is None:
         return spark.createDataFrame([], layout.spec.schema("silver"))
@@ -625,6 +706,7 @@ def read_silver(spark: SparkSession, layout: Layout) -> DataFrame:
 
 def read_gold(spark: SparkSession, layout: Layout, version: int | None = None) -> DataFrame:
     """The dimension as of its latest gold batch (or as of ``version``; 0 is the seed)."""
+    layout = widened(spark, layout)
     state = gold_state(spark, layout, before=None if version is None else version + 1)
     schema = layout.spec.schema("gold")
     if state is None:
@@ -638,6 +720,7 @@ def read_gold(spark: SparkSession, layout: Layout, version: int | None = None) -
 
 
 def read_quarantine(spark: SparkSession, layout: Layout) -> DataFrame:
+    layout = widened(spark, layout)
     schema = layout.spec.schema("bronze").add("delivery_id", T.LongType()).add("batch", T.LongType())
     return spark.read.schema(schema).parquet(layout.data("quarantine")).drop("batch")
 
