@@ -30,8 +30,8 @@ def _restored(carried: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the co-trained classifier accepts."""
-    scored = quality_classifier.classify(_carried(docs), table(spark, sf_dir, "labels"))
+    """Keep the documents that the co-trained classifier finds neither poor nor toxic."""
+    scored = quality_classifier.classify(_carried(docs), quality_classifier.acceptable(table(spark, sf_dir, "labels")))
     return _restored(scored.where("kept"), docs)
 
 
