@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.compare import differs
+from ..functions.compare import any_differs, differs
 from ..operators import scd2, upsert
 from ..operators.surrogate import assign_ids
 from ..session import work_folder
@@ -227,6 +227,38 @@ def silver_gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return j.select(K, issue.alias("issue")).filter(F.col("issue").isNotNull())
 
 
+def silver_gold_as_of_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per change-feed version: silver keys then, and how many agreed with the dimension of that moment.
+
+    Groups are those of ``silver_gold_reconciliation``.  A key can only change
+    groups when the feed has a change for it, so each change adds to one group
+    and takes from another, and running totals over the versions give the rest.
+    """
+    biz = F.struct(*ATTRS)
+    before = (layers.dim_history(spark, folder).filter("is_current").groupBy(K)
+              .agg(F.count(F.lit(1)).alias("_n"), F.max(F.struct("start_date", ID, biz.alias("b")))["b"].alias("_first")))
+    changes = (layers.feed(spark, folder).filter(F.col("_change_type").isin(*scd2.OPENING_TYPES))
+               .select(K, "_commit_version", "_commit_timestamp", *ATTRS).join(before, K, "left"))
+    by_version = Window.partitionBy(K).orderBy("_commit_version")
+    previous = F.coalesce(F.lag(biz).over(by_version), F.col("_first"))
+    changes = changes.withColumn("_previous", previous)
+    opens = F.col("_previous").isNull() | any_differs([(F.col(c), F.col(f"_previous.{c}")) for c in ATTRS])
+    changes = changes.withColumn("_opened", F.last(F.when(opens, biz), ignorenulls=True).over(by_version))
+    # Once a version was opened it is the key's only current row.
+    changes = (changes.withColumn("_current", F.coalesce("_opened", "_first"))
+               .withColumn("_n", F.when(F.col("_opened").isNotNull(), 1).otherwise(F.coalesce("_n", F.lit(0)))))
+    group = (F.when(F.col("_n") == 0, "no_current").when(F.col("_n") > 1, "several_current")
+              .when(any_differs([(F.col(c), F.col(f"_current.{c}")) for c in ATTRS]), "differs").otherwise("matching"))
+    moves = changes.withColumn("_to", group).withColumn("_from", F.lag("_to").over(by_version))
+    groups = ("matching", "no_current", "several_current", "differs")
+    steps = moves.groupBy("_commit_version").agg(
+        F.max("_commit_timestamp").alias("_commit_timestamp"), F.count_if(F.col("_from").isNull()).alias("silver_keys"),
+        *((F.count_if(F.col("_to") == g) - F.count_if(F.col("_from") == g)).alias(g) for g in groups))
+    so_far = Window.orderBy("_commit_version")  # one row for each load run
+    return steps.select("_commit_version", "_commit_timestamp",
+                        *(F.sum(c).over(so_far).alias(c) for c in ("silver_keys", *groups)))
+
+
 def _consecutive(spark: SparkSession, folder: str) -> DataFrame:
     """Each dimension row with the previous row of its key (by start time, then id)."""
     g = layers.gold(spark, folder)

@@ -904,6 +904,41 @@ FROM valid LEFT JOIN nation ON n_nationkey = c_nationkey LEFT JOIN region ON r_r
 WHERE newest = 1 GROUP BY 1, 2, 3
 """
 
+SILVER_GOLD_AS_OF_RECONCILIATION_SQL = LAYER_CTES + """,
+versions AS (SELECT DISTINCT _commit_version AS upto, _commit_timestamp AS stamp FROM feed),
+silver_then AS (
+  SELECT upto, stamp, f.* FROM versions JOIN feed f
+    ON f._commit_version <= upto AND f._change_type IN ('insert', 'update_postimage')
+  QUALIFY row_number() OVER (PARTITION BY upto, c_custkey ORDER BY f._commit_version DESC) = 1
+),
+opened_then AS (
+  SELECT upto, g.* FROM versions JOIN (
+    SELECT gold.*, runs.v AS run FROM gold JOIN runs ON delivered_at = start_date
+    WHERE dim_customer_id > (SELECT max(dim_customer_id) FROM dim_customer_hist)) g ON g.run <= upto
+  QUALIFY row_number() OVER (PARTITION BY upto, c_custkey ORDER BY g.run DESC) = 1
+),
+current_then AS (
+  SELECT upto, c_custkey, c_name, c_address, c_nationkey, c_phone, c_acctbal, c_mktsegment, c_comment, c_email
+  FROM opened_then
+  UNION ALL
+  SELECT upto, c_custkey, c_name, c_address, c_nationkey, c_phone, c_acctbal, c_mktsegment, c_comment, NULL
+  FROM versions JOIN dim_customer_hist h ON is_current
+  WHERE NOT EXISTS (SELECT 1 FROM opened_then o WHERE o.upto = versions.upto AND o.c_custkey = h.c_custkey)
+),
+compared AS (
+  SELECT s.upto, s.stamp, s.c_custkey, count(c.upto) AS n,
+         bool_or((c.c_name, c.c_address, c.c_nationkey, c.c_phone, c.c_acctbal, c.c_mktsegment, c.c_comment, c.c_email)
+                 IS DISTINCT FROM
+                 (s.c_name, s.c_address, s.c_nationkey, s.c_phone, s.c_acctbal, s.c_mktsegment, s.c_comment, s.c_email)) AS other
+  FROM silver_then s LEFT JOIN current_then c ON c.upto = s.upto AND c.c_custkey = s.c_custkey
+  GROUP BY ALL
+)
+SELECT upto AS _commit_version, stamp AS _commit_timestamp, count(*) AS silver_keys,
+       count(*) FILTER (WHERE n = 1 AND NOT other) AS matching, count(*) FILTER (WHERE n = 0) AS no_current,
+       count(*) FILTER (WHERE n > 1) AS several_current, count(*) FILTER (WHERE n = 1 AND other) AS differs
+FROM compared GROUP BY ALL
+"""
+
 CHECK_NAMED_TABLES_SQL = LAYER_CTES + """,
 checks AS (
   SELECT 'bronze.customer_raw' AS table_name, 'missing_lineage' AS check_name, count(*) AS rows,
