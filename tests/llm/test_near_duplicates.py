@@ -50,5 +50,15 @@ def test_groups_equal_all_pairs(spark):
         assert [(r.n_shingles, r.component) for r in rows] == brute_force(texts, size, 80)
 
 
+def test_pairs_among_many_half_similar_documents(spark):
+    rng = random.Random(5)
+    common = [sentence(rng, 6) for _ in range(60)]
+    chosen = [sorted(rng.sample(range(60), 42)) for _ in range(3000)]
+    chosen += [sorted(rng.sample(lines, 39)) for lines in chosen[::30]]  # copies without three of the lines
+    texts = [" ".join(common[k] for k in lines) for lines in chosen]
+    found = dict(near_duplicates(documents(spark, texts).repartition(5), shingle=2).select("doc_id", "component").collect())
+    assert [k for k in range(100) if found[3000 + k] != found[30 * k]] == []
+
+
 def test_without_documents(spark):
     assert near_duplicates(documents(spark, ["x"]).where("false")).count() == 0

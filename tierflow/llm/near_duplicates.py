@@ -3,9 +3,10 @@
 Each table key combines one member of a first small collection of hashes with
 one of a second, so ``TABLES_PER_SIDE ** 2`` tables need only twice
 ``TABLES_PER_SIDE`` groups of minimum hashes.  Within a table, documents that
-share a key are compared with one leader, not with each other; leaders differ
-between tables, so chains of similar documents stay connected.  Every link is
-confirmed on the full sets of word shingles.
+share a key are first compared with one leader.  Where a comparison fails, all
+documents around it are then compared with each other by sketches of one bit
+for each of ``SKETCH_BITS`` minimum hashes, so similar documents also meet when
+none of them leads.  Every link is confirmed on the full sets of word shingles.
 
 A document's set holds the hashes of its distinct shingles (A-Z in lower
 case); with fewer words than a shingle, the whole text is one.  Null, empty
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.llm.batches import U64, chunks, mix, ranges, span_hashes, word_hashes, word_spans
+from tierflow.llm.batches import U64, chunks, column_bytes, mix, ranges, span_hashes, word_hashes, word_spans
 from tierflow.llm.components import connected_components
 from tierflow.llm.decontamination import LOWER
 from tierflow.session import materialize, shuffle_partitions, table
@@ -29,6 +30,9 @@ from tierflow.session import materialize, shuffle_partitions, table
 TABLES_PER_SIDE = 10
 HASHES_PER_KEY = 2  # minimum hashes in each half of a table's key
 _SEEDS = mix(np.arange(1, 2 * TABLES_PER_SIDE * HASHES_PER_KEY + 1, dtype=U64))
+SKETCH_BITS = 1024
+_SKETCH_SEEDS = mix(np.arange(1001, 1001 + SKETCH_BITS, dtype=U64))
+SHARE = 8192  # sketches that a task compares with as many others
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,19 +71,22 @@ def _fingerprints(batches, size: int):
                 ["id", "n_shingles", "print1", "print2"])
 
 
+def half_keys(hashes: np.ndarray, offsets: np.ndarray, side: int) -> np.ndarray:
+    """The ``TABLES_PER_SIDE`` half keys of one side for each non-empty set."""
+    keys = []
+    for t in range(TABLES_PER_SIDE):
+        key = None
+        for k in range(HASHES_PER_KEY):
+            seed = _SEEDS[(side * TABLES_PER_SIDE + t) * HASHES_PER_KEY + k]
+            low = _per_row(np.minimum, (hashes ^ seed) * (seed | U64(1)), offsets)
+            key = low if key is None else mix(key + low * U64(3))
+        keys.append(key)
+    return np.stack(keys, 1)
+
+
 def table_keys(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Keys of all tables for each non-empty set; the last four bits tell who elects the leader."""
-    halves = []
-    for side in range(2):
-        keys = []
-        for t in range(TABLES_PER_SIDE):
-            key = None
-            for k in range(HASHES_PER_KEY):
-                seed = _SEEDS[(side * TABLES_PER_SIDE + t) * HASHES_PER_KEY + k]
-                low = _per_row(np.minimum, (hashes ^ seed) * (seed | U64(1)), offsets)
-                key = low if key is None else mix(key + low * U64(3))
-            keys.append(key)
-        halves.append(np.stack(keys, 1))
+    halves = [half_keys(hashes, offsets, side) for side in range(2)]
     pairs = mix(halves[0][:, :, None] * U64(0x9E3779B97F4A7C15) + halves[1][:, None, :]
                 + np.arange(TABLES_PER_SIDE ** 2, dtype=U64).reshape(1, TABLES_PER_SIDE, TABLES_PER_SIDE))
     elector = np.arange(TABLES_PER_SIDE, dtype=U64).reshape(1, TABLES_PER_SIDE, 1)
@@ -151,6 +158,80 @@ def _meet(batches, buckets: int):
         yield elect(held)
 
 
+def _sketches(batches, size: int):
+    """The sketch of each document (id, component, text), once for each half key of the first side."""
+    for batch in batches:
+        for first, last, data, bounds in chunks(batch.column(2), 1 << 18):
+            hashes, offsets = shingle_sets(data, bounds, size)
+            filled = np.flatnonzero(np.diff(offsets))
+            if not len(filled):
+                continue
+            keys = half_keys(hashes, offsets, 0) + np.arange(TABLES_PER_SIDE, dtype=U64)
+            bits = np.empty((len(filled), SKETCH_BITS), np.uint8)
+            for k, seed in enumerate(_SKETCH_SEEDS):
+                bits[:, k] = mix(_per_row(np.minimum, (hashes ^ seed) * (seed | U64(1)), offsets)) & U64(1)
+            sketches = pa.array([row.tobytes() for row in np.packbits(bits, axis=1)], pa.binary())
+            part = batch.slice(first, last - first).take(pa.array(filled))
+            for k in range(TABLES_PER_SIDE):
+                yield pa.RecordBatch.from_arrays([pa.array(keys[:, k].view(np.int64)), part.column(0), part.column(1), sketches],
+                                                 ["key", "id", "component", "sketch"])
+
+
+def _alike(batches, percent: int):
+    """Pairs of different components whose sketches agree as those of similar sets do.
+
+    Rows (key, low, high, own, id, component, sketch) come sorted by the first
+    three; documents of share ``low`` meet those of share ``high``.  The bound is
+    five standard deviations below the agreement expected at ``percent``.
+    """
+    same = (1 + percent / 100) / 2
+    least = 2 * (SKETCH_BITS * same - 5 * (SKETCH_BITS * same * (1 - same)) ** 0.5) - SKETCH_BITS
+
+    def signs(sketches):
+        return np.unpackbits(sketches, axis=1).astype(np.float32) * 2 - 1
+
+    def compare(rows, sketches):
+        one, two = np.flatnonzero(rows[:, 3] == rows[0, 1]), np.flatnonzero(rows[:, 3] == rows[0, 2])
+        others = signs(sketches[two]).T
+        for at in range(0, len(one), 512):
+            some = one[at:at + 512]
+            i, j = np.nonzero((signs(sketches[some]) @ others >= least) & (rows[some, 5][:, None] != rows[two, 5]))
+            a, b = rows[some[i], 4], rows[two[j], 4]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    def groups(rows, sketches, cuts):
+        for start, stop in zip(cuts, cuts[1:]):
+            if stop - start > 1 and (rows[start:stop, 5] != rows[start, 5]).any():
+                yield from compare(rows[start:stop], sketches[start:stop])
+
+    rows, sketches = np.zeros((0, 6), np.int64), np.zeros((0, SKETCH_BITS // 8), np.uint8)
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = np.concatenate([rows, np.stack([batch.column(k).to_numpy().astype(np.int64) for k in range(6)], 1)])
+        sketches = np.concatenate([sketches, column_bytes(batch.column(6))[0].reshape(-1, SKETCH_BITS // 8)])
+        cuts = [0, *(np.flatnonzero((rows[1:, :3] != rows[:-1, :3]).any(1)) + 1).tolist()]
+        yield from groups(rows, sketches, cuts)
+        rows, sketches = rows[cuts[-1]:], sketches[cuts[-1]:]
+    yield from groups(rows, sketches, [0, len(rows)])
+
+
+def _unled_pairs(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``docs`` (id, component, text) that share a half key and have like sketches.
+
+    Keys with many documents are dealt over tasks, share against share.
+    """
+    entries = materialize(docs.select("id", "component", "text")
+                          .mapInArrow(lambda it: _sketches(it, size), "key long, id long, component long, sketch binary"))
+    used = (entries.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+            .where("low != high").select("key", F.ceil(F.col("n") / SHARE).cast("int").alias("shares")))
+    return (entries.join(used, "key").withColumn("own", F.pmod(F.xxhash64("id"), "shares").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+            .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "component", "sketch")
+            .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+            .mapInArrow(lambda it: _alike(it, percent), "a long, b long").distinct())
+
+
 def _confirm(batches, size: int, percent: int):
     """Keep the pairs whose full sets are similar enough."""
     for batch in batches:
@@ -192,8 +273,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", column: str = "t
     sizes = sets.select("id", "n_shingles")
     pairs = (pairs.where("a != b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("early").alias("early"))
              .join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
-             .where(f"100 * size_a >= {percent} * size_b and 100 * size_b >= {percent} * size_a")
-             .select("a", "b", "early").distinct())
+             .select("a", "b", "early", F.expr(f"100 * size_a >= {percent} * size_b and 100 * size_b >= {percent} * size_a").alias("near")))
     pairs = materialize(pairs)
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     held = materialize(texts.join(needed, "id"))
@@ -204,14 +284,22 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", column: str = "t
                            .select("a", "b", "text_a", "text_b")
                            .mapInArrow(lambda it: _confirm(it, shingle, percent), "a long, b long"))
 
-    links = confirmed(pairs.where("early = 1"))
-    joined = connected_components(links)
-    open_pairs = pairs.where("early = 0")
-    for end in ("a", "b"):
-        open_pairs = (open_pairs.join(joined.toDF(end, f"in_{end}"), end, "left")
-                      .withColumn(f"in_{end}", F.coalesce(f"in_{end}", end)))
-    links = links.union(confirmed(open_pairs.where("in_a != in_b")))
+    def apart(candidates, joined):
+        for end in ("a", "b"):
+            candidates = (candidates.join(joined.toDF(end, f"in_{end}"), end, "left")
+                          .withColumn(f"in_{end}", F.coalesce(f"in_{end}", end)))
+        return candidates.where("in_a != in_b")
+
+    links = confirmed(pairs.where("near and early = 1"))
+    links = links.union(confirmed(apart(pairs.where("near and early = 0"), connected_components(links))))
     joined = connected_components(links.union(same.where("id != first").toDF("a", "b")))
+
+    # A group of one key that is not one component yet has a failed pair on the way between any two of its parts.
+    unsettled = apart(pairs, joined).select(F.explode(F.array("in_a", "in_b")).alias("component")).distinct()
+    around = held.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id")).join(unsettled, "component")
+    more = confirmed(_unled_pairs(around, shingle, percent).join(pairs, ["a", "b"], "left_anti"))
+    if not more.isEmpty():
+        joined = connected_components(more.union(joined.toDF("a", "b")))
     return (sets.select("id", "n_shingles").join(joined, "id", "left")
             .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component", "id").alias("component")))
 
