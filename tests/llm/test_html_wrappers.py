@@ -31,3 +31,13 @@ def test_main_text(spark):
     assert got[6].text == got[7].text == "" and got[8].text == "Plain é\nend &am"
     assert got[9].text.startswith("Head 9\nOne bold")
     assert extract(pages.where("false")).count() == 0
+
+
+def test_templates_of_one_host_are_read_apart(spark):
+    bodies = ["<article><p>An article</article>", "<main><p>In the main element</main>", "<div><p>Plain markup</div>",
+              "<main><p>The real and much longer text</main><article><p>Teaser</article>",
+              "<div><p>Around</div><main><article><p>Article in main</article></main>"]
+    for url in ("https://mixed.example/a", "/relative", None):
+        pages = spark.createDataFrame([(i, url, f"<body>{b}</body>") for i, b in enumerate(bodies)], "page_id long, url string, html string")
+        assert [r.text for r in extract(pages).orderBy("page_id").collect()] == [
+            "An article", "In the main element", "Plain markup", "The real and much longer text", "Article in main"]

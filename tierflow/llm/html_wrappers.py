@@ -4,8 +4,9 @@ A page is read as a stream of block tags and text slots.  Stretches that follow
 each other again become repeated groups.  The streams of a host's pages are then
 aligned one after another: what one side lacks becomes optional, and texts that
 stand in the same place become a slot.  The result is a regular expression
-without alternatives; it tells which slots belong to the article on that host,
-and every page's text is read from those slots.
+without alternatives; it tells which slots may hold text on that host.  Each
+page then decides for itself whether its text is that of its article, of its
+main element or of all those slots, as one host can have several templates.
 
 All pages of a host count; equal streams are merged before they meet, and
 streams are aligned in two steps so that a host with very many pages is shared
@@ -142,8 +143,8 @@ def expression(wrapper: list) -> str:
                     for item, maybe, many in wrapper)
 
 
-def article_slots(wrapper: list) -> set[str]:
-    """Paths of the slots that hold the article on the wrapper's pages."""
+def text_slots(wrapper: list) -> set[str]:
+    """Paths of the slots outside boilerplate on the wrapper's pages."""
     paths: set[str] = set()
 
     def collect(parts):
@@ -151,11 +152,23 @@ def article_slots(wrapper: list) -> set[str]:
             paths.add(item) if isinstance(item, str) else collect(item)
 
     collect(wrapper)
-    clean = {p for p in paths if not any(s in BOILERPLATE or s.endswith(".noise") for s in p.split("/"))}
-    for name in MAIN:
-        if inside := {p for p in clean if name in p.split("/")}:
-            return inside
-    return clean
+    return {p for p in paths if not any(s in BOILERPLATE or s.endswith(".noise") for s in p.split("/"))}
+
+
+def main_text(found: list[tuple[str, str]]) -> list[str]:
+    """The texts of one page's article, given its (path, text) outside boilerplate.
+
+    Articles that hold less than half of the main element's text are teasers or
+    parts of it, so all of the main element counts.
+    """
+    def inside(name, blocks):
+        return [(path, text) for path, text in blocks if name in path.split("/")]
+
+    main = inside("main", found)
+    articles = inside("article", main or found)
+    if main and 2 * sum(len(text) for _, text in articles) < sum(len(text) for _, text in main):
+        articles = main
+    return [text for _, text in articles or found]
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -203,9 +216,9 @@ def extract(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame
                     if len(seen) > 1000:
                         seen.clear()
                     parsed = json.loads(wrapper or "[]")
-                    seen[wrapper] = article_slots(parsed), expression(parsed)
+                    seen[wrapper] = text_slots(parsed), expression(parsed)
                 wanted, shown = seen[wrapper]
-                texts.append("\n".join(text for path, text in slots(page or "") if path in wanted))
+                texts.append("\n".join(main_text([s for s in slots(page or "") if s[0] in wanted])))
                 wrappers.append(shown)
             return [pa.array(texts, pa.string()), pa.array(wrappers, pa.string())]
 
