@@ -32,7 +32,9 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SIGNED = re.compile(r"\b(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-BASE64 = re.compile(r"(?:MI|MC|MF|MG|MH|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{30,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+KEY_START = re.compile(r"(?:M[A-I]|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{30}")  # a DER sequence or an OpenSSH key
+LINES = re.compile(r"[A-Za-z0-9+/]+(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+LINE = re.compile(r"(?:\r?\n)?([A-Za-z0-9+/]+)={0,2}")
 
 
 def _fields(data: bytes) -> list[tuple[int, bytes]] | None:
@@ -93,6 +95,38 @@ def _is_base64_key(text: str) -> bool:
         return False
 
 
+def _key_end(text: str, start: int) -> int | None:
+    """Where the base64 private key that begins at ``start`` ends, if there is one.
+
+    DER states its own length, so words on the lines after a key don't hide it.
+    """
+    if text[start] == "b":
+        end = LINES.match(text, start).end()
+        return end if _is_base64_key(text[start:end]) else None
+    head = base64.b64decode(text[start:start + 8])
+    size, wide = head[1], 0
+    if size & 0x80:
+        wide = size & 0x7F
+        if not 1 <= wide <= 4:
+            return None
+        size = int.from_bytes(head[2:2 + wide], "big")
+    left, at = (8 * (2 + wide + size) + 5) // 6, start  # base64 digits to come
+    while line := LINE.match(text, at, at + left + 5):
+        left, at = left - len(line[1]), line.end()
+        if left <= 0:
+            return at if left == 0 and _is_base64_key(text[start:at]) else None
+    return None
+
+
+def _base64_keys(text: str):
+    at = 0
+    while m := KEY_START.search(text, at):
+        end = _key_end(text, m.start())
+        if end:
+            yield m.start(), end
+        at = end or m.start() + 1
+
+
 def find_secrets(text: str) -> list[tuple[int, str, int]]:
     """(start, kind, end) of every secret, by start and then in the order of ``KINDS``."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
@@ -104,7 +138,7 @@ def find_secrets(text: str) -> list[tuple[int, str, int]]:
     if "eyJ" in text:
         found += [(m.start(), 3, m.end()) for m in SIGNED.finditer(text) if _is_signed(m[1])]
     if "M" in text or "b3Bl" in text:
-        found += [(m.start(), 4, m.end()) for m in BASE64.finditer(text) if _is_base64_key(m[0])]
+        found += [(start, 4, end) for start, end in _base64_keys(text)]
     return [(start, KINDS[kind], end) for start, kind, end in sorted(found)]
 
 
