@@ -6,7 +6,7 @@ import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 
 from tests.llm.rows import ODD, documents
-from tierflow.llm.sentencepiece_codec import CharacterMap, decode, encode, normalize
+from tierflow.llm.sentencepiece_codec import CharacterMap, decode, encode, encode_and_check, normalize
 
 TEXTS = [*ODD, "  two  spaces ", "▁marked▁▁ text", "tab\tand\nline", "<s> </s> <0x41>", "\U0010ffff é"]
 
@@ -20,6 +20,8 @@ def test_round_trip_equals_the_library(spark):
         want = lib.encode(text or "", add_eos=True)
         assert row.ids == want and row.decoded == lib.decode(want) and row.items == f"n{row.doc_id}"
         assert row.ends == sorted(row.ends) and row.ends[-1] == len((text or "").encode())
+    checked = encode_and_check(documents(spark, TEXTS), model).orderBy("doc_id").collect()
+    assert [(r.ids, r.round_trip) for r in checked] == [(r.ids, r.decoded == (t or "")) for t, r in zip(TEXTS, rows)]
 
 
 def test_pieces_cover_their_original_bytes(spark):

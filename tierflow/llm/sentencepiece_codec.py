@@ -195,6 +195,28 @@ def encode(df: DataFrame, model: str, column: str = "text", end_id: bool = True)
     return add_columns(df, column, "ids array<int>, ends array<int>", worker, CHUNK)
 
 
+def encode_and_check(df: DataFrame, model: str, column: str = "text", end_id: bool = True) -> DataFrame:
+    """Add ``ids`` and ``round_trip``: whether they decode to the text again (a null text counts as empty).
+
+    Both happen in one step, so each task holds one model.
+    """
+    with open(model, "rb") as file:
+        blob = df.sparkSession.sparkContext.broadcast(file.read())
+
+    def worker():
+        codec = Codec(blob.value)
+
+        def compute(batch):
+            ids, _ = codec.encode(batch.column(column), end_id)
+            texts = batch.column(column).to_pylist()
+            same = [codec.lib.decode(own.values.to_numpy().tolist()) == (text or "") for own, text in zip(ids, texts)]
+            return [ids, pa.array(same, pa.bool_())]
+
+        return compute
+
+    return add_columns(df, column, "ids array<int>, round_trip boolean", worker, CHUNK)
+
+
 def decode(df: DataFrame, model: str, column: str = "ids", into: str = "decoded") -> DataFrame:
     """Add the text that the ids in ``column`` stand for; null ids give an empty text."""
     from pyspark.sql.types import StringType, StructField, StructType
