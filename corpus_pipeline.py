@@ -58,9 +58,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids of each text, their number, and whether they decode to the text again."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    decoded = sentencepiece_codec.decode(sentencepiece_codec.encode(_carried(docs), model), model)
-    decoded = decoded.withColumn("n_tokens", F.size("ids")).withColumn("round_trip", F.col("decoded") == F.coalesce("text", F.lit("")))
-    return _restored(decoded, docs, "ids", "n_tokens", "round_trip")
+    encoded = sentencepiece_codec.encode_and_check(_carried(docs), model).withColumn("n_tokens", F.size("ids"))
+    return _restored(encoded, docs, "ids", "n_tokens", "round_trip")
 
 
 STAGES = [
