@@ -314,13 +314,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", column: str = "t
     pairs = (texts.mapInArrow(lambda it: _map_tables(it, shingle, buckets), _CANDIDATES)
              .repartition("bucket").sortWithinPartitions("bucket")
              .mapInArrow(lambda it: _meet(it, buckets), _CANDIDATES).select("a", "b", "early"))
-    for end in ("a", "b"):  # copies are represented by the first document with the same set
-        pairs = (pairs.withColumnRenamed(end, "id").join(same, "id", "left")
-                 .withColumn(end, F.coalesce("first", "id")).drop("id", "first"))
-    sizes = sets.select("id", "n_shingles")
-    pairs = (pairs.where("a != b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("early").alias("early"))
-             .join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
-             .select("a", "b", "early", F.expr(f"100 * size_a >= {percent} * size_b and 100 * size_b >= {percent} * size_a").alias("near")))
+    # Copies are represented by the first document with the same set, which has the same size.
+    known = materialize(sets.where("n_shingles > 0").select("id", F.col("n_shingles").alias("size")).distinct()
+                        .join(same, "id", "left").select("id", F.coalesce("first", "id").alias("first"), "size"))
+    pairs = (pairs.join(known.toDF("a", "first_a", "size_a"), "a").join(known.toDF("b", "first_b", "size_b"), "b").where("first_a != first_b")
+             .groupBy(F.least("first_a", "first_b").alias("a"), F.greatest("first_a", "first_b").alias("b"))
+             .agg(F.max("early").alias("early"), F.max(F.expr(f"100 * size_a >= {percent} * size_b and 100 * size_b >= {percent} * size_a")).alias("near")))
     pairs = materialize(pairs)
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     held = materialize(texts.join(needed, "id"))

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierflow.llm.batches import U64, add_columns, binary_array, chunks, column_bytes, mix, ranges, word_hashes, word_spans
@@ -37,33 +37,26 @@ DISCOUNT = 2
 CLEAR = 2.0
 FLOOR = 0.003  # excess that counts as none
 PIECES_AT_ONCE = 4_000_000
-WORDS_HELD = 400_000  # distinct words that a task gathers before it passes them on
-_ROOT, _WHOLE, _SHARED = U64(0x5851F42D4C957F2D), U64(0x14057B7EF767814F), 2  # beginnings of up to two letters go to every share
+WORDS_HELD = 1_000_000  # distinct words that a task gathers before it passes them on
+CHUNK = 4 << 20
+SLICE = 1 << 14  # pieces whose counts travel together
+_FAMILY = U64(0xFFFF)  # low bits of a key: from the word's first three letters, or 0 for shorter beginnings
 
 
-def beginnings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
-    """Keys of the words' paths: one array for each step from the root on, and the words that take it."""
+def beginnings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Keys of each word's path from the root on: one row for each step, 0 where a word has no such step."""
     letters = np.flatnonzero((data & 0xC0) != 0x80)
-    first, after = np.searchsorted(letters, starts), np.searchsorted(letters, ends)
-    letters = np.append(letters, len(data))
-    size = after - first
-    yield np.arange(len(starts)), np.full(len(starts), _ROOT)
-    for k in range(1, STEM + 1):
-        longer = np.flatnonzero(size >= k)
-        yield longer, mix(word_hashes(data, starts[longer], np.minimum(letters[first[longer] + k], ends[longer])) + U64(k))
-    yield np.arange(len(starts)), mix(word_hashes(data, starts, ends) ^ _WHOLE)
-
-
-def _paths(data, starts, ends):
-    """Arrays (word, step, key) of all paths in order of words, and each word's share number (its third beginning)."""
-    steps = list(beginnings(data, starts, ends))
-    word = np.concatenate([w for w, _ in steps])
-    step = np.repeat(np.arange(len(steps)), [len(w) for w, _ in steps])
-    key = np.concatenate([k for _, k in steps])
-    order = np.lexsort((step, word))
-    family = np.zeros(len(starts), U64)
-    family[steps[_SHARED + 1][0]] = steps[_SHARED + 1][1]
-    return word[order], step[order], key[order], family
+    first = np.searchsorted(letters, starts)
+    letters = np.concatenate([letters, [len(data)], np.full(STEM, len(data) + 1)])
+    upto = letters[first + np.arange(1, STEM + 1)[:, None]]
+    has = np.vstack([np.ones(len(starts), bool), upto <= ends, np.ones(len(starts), bool)])
+    cuts = np.vstack([starts, np.minimum(upto, ends), ends])
+    hashes = word_hashes(data, np.tile(starts, STEM + 2), cuts.ravel()).reshape(STEM + 2, -1)
+    keys = mix(hashes + np.arange(1, STEM + 3, dtype=U64)[:, None])
+    family = np.where(has[3], keys[3] | U64(1), 0) & _FAMILY
+    keys = keys & ~_FAMILY
+    keys[3:] |= family
+    return np.where(has, keys, 0)
 
 
 def _distinct_words(data, bounds):
@@ -83,7 +76,7 @@ def _class_words(batches):
             .select(["word", "toxic_sum", "ordinary_sum"]).rename_columns(["word", "toxic", "ordinary"])
 
     for batch in batches:
-        for first, last, data, bounds in chunks(batch.column(1)):
+        for first, last, data, bounds in chunks(batch.column(1), CHUNK):
             low, starts, ends, word, rows = _distinct_words(data, bounds)
             toxic = np.repeat(batch.column(0).slice(first, last - first).to_numpy(), np.diff(rows))
             counts = np.bincount(word, toxic, len(starts)).astype(np.int64)
@@ -102,131 +95,132 @@ def _class_words(batches):
 
 
 def _class_pieces(batches):
-    """(piece, parent, family, toxic, ordinary) for the beginnings of counted words."""
+    """(parent, piece, toxic, ordinary) for the beginnings of counted words."""
     for batch in batches:
-        data, bounds = column_bytes(batch.column(0))
         if not len(batch):
             continue
-        word, step, key, family = _paths(data, bounds[:-1], bounds[1:])
-        parent = np.concatenate([[U64(0)], key[:-1]])
-        parent[step == 0] = 0
-        found, one, piece = np.unique(key, return_index=True, return_inverse=True)
-        toxic, ordinary = (np.bincount(piece, batch.column(k).to_numpy()[word], len(found)).astype(np.int64) for k in (1, 2))
-        alone = (step[one] > _SHARED) & (family[word[one]] != 0)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(found.view(np.int64)), pa.array(parent[one].view(np.int64)),
-             pa.array(family[word[one]].view(np.int64), mask=~alone), pa.array(toxic), pa.array(ordinary)],
-            ["piece", "parent", "family", "toxic", "ordinary"])
+        data, bounds = column_bytes(batch.column(0))
+        keys = beginnings(data, bounds[:-1], bounds[1:])
+        parents = keys.copy()
+        parents[0] = 0
+        parents[1:-1] = keys[:-2]
+        longest = np.argmax(keys[-2::-1] != 0, axis=0)  # steps back to a word's last beginning
+        parents[-1] = keys[len(keys) - 2 - longest, np.arange(keys.shape[1])]
+        step, word = np.nonzero(keys)
+        found, one, piece = np.unique(keys[step, word], return_index=True, return_inverse=True)
+        counts = [np.bincount(piece, batch.column(k).to_numpy()[word], len(found)).astype(np.int64) for k in (1, 2)]
+        yield pa.RecordBatch.from_arrays([pa.array(parents[step[one], word[one]].view(np.int64)), pa.array(found.view(np.int64)),
+                                          *map(pa.array, counts)], ["parent", "piece", "toxic", "ordinary"])
 
 
 class _Share:
-    """Pieces of one share of the model, sorted, with columns of their values."""
+    """Pieces of one share of the model, sorted, with their values if there are any."""
 
-    def __init__(self, rows: DataFrame, number: int, shares: int, values: list[str]):
-        mine = rows.where(F.col("family").isNull() | (F.pmod("family", F.lit(shares)) == number))
-        found = mine.select("piece", *values).toArrow()
+    def __init__(self, rows: DataFrame, number: int, shares: int, value: str | None):
+        family = F.col("piece").bitwiseAND(int(_FAMILY))
+        found = rows.where((family == 0) | (family % shares == number)).select("piece", *([value] if value else [])).toArrow()
         keys = found.column(0).to_numpy().view(U64)
         order = np.argsort(keys)
         self.keys, self.number, self.shares = keys[order], number, shares
-        self.values = [found.column(k + 1).to_numpy()[order] for k in range(len(values))]
+        self.values = found.column(1).to_numpy()[order] if value else None
 
-    def own(self, family: np.ndarray) -> np.ndarray:
-        """The words that this share answers for; the first share has those without a third letter."""
-        return np.where(family == 0, self.number == 0, np.mod(family.view(np.int64), self.shares) == self.number)
+    def walk(self, keys: np.ndarray):
+        """Follow all words' paths as far as they are known: (words, places of their pieces) for each step.
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Places of the keys, -1 where there is none."""
-        if not len(self.keys):
-            return np.full(len(keys), -1)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, at, -1)
+        Words of other shares are left out; the first share has those of less than three letters.
+        """
+        family = keys[-1] & _FAMILY
+        alive = np.where(family == 0, self.number == 0, family % U64(self.shares) == self.number)
+        for step in keys if len(self.keys) else ():
+            words = np.flatnonzero(alive & (step != 0))
+            at = np.minimum(np.searchsorted(self.keys, step[words]), len(self.keys) - 1)
+            known = self.keys[at] == step[words]
+            alive[words[~known]] = False
+            yield words[known], at[known]
 
 
-def _shares(rows: DataFrame, values: list[str]):
+def _shares(rows: DataFrame, value: str | None = None):
+    """Shares of the model, and whether each is the last."""
     shares = max(1, -(-rows.count() // PIECES_AT_ONCE))
     for number in range(shares):
-        yield _Share(rows, number, shares, values), number == shares - 1
+        yield _Share(rows, number, shares, value), number == shares - 1
 
 
 def _shared_counts(docs: DataFrame, column: str, pieces: DataFrame) -> DataFrame:
     """(piece, seen): occurrences of the pieces in all documents."""
     counted = None
-    for share, _ in _shares(pieces, []):
+    for share, _ in _shares(pieces):
         sent = docs.sparkSession.sparkContext.broadcast(share)
 
         def count(batches, sent=sent):
-            share = sent.value
-            seen = np.zeros(len(share.keys), np.int64)
+            seen = np.zeros(len(sent.value.keys), np.int64)
             for batch in batches:
-                for _, _, data, bounds in chunks(batch.column(0)):
+                for _, _, data, bounds in chunks(batch.column(0), CHUNK):
                     low, starts, ends, word, _ = _distinct_words(data, bounds)
                     times = np.bincount(word, minlength=len(starts))
-                    of, _, key, family = _paths(low, starts, ends)
-                    at = share.find(key)
-                    used = (at >= 0) & share.own(family)[of]
-                    seen += np.bincount(at[used], times[of[used]], len(seen)).astype(np.int64)
-            some = np.flatnonzero(seen)
-            yield pa.RecordBatch.from_arrays([pa.array(share.keys[some].view(np.int64)), pa.array(seen[some])], ["piece", "seen"])
-
-        part = docs.select(column).mapInArrow(count, "piece long, seen long")
+                    for words, at in sent.value.walk(beginnings(low, starts, ends)):
+                        seen += np.bincount(at, times[words], len(seen)).astype(np.int64)
+            parts = [seen[k:k + SLICE].tobytes() for k in range(0, len(seen), SLICE)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], ["slice", "counts"])
+
+        def add_up(batches, sent=sent):
+            sums = {}
+            for batch in batches:
+                for k, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                    sums[k] = sums.get(k, 0) + np.frombuffer(counts, np.int64)
+            for k, seen in sums.items():
+                keys = sent.value.keys[k * SLICE:(k + 1) * SLICE].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(seen)], ["piece", "seen"])
+
+        part = (docs.select(column).mapInArrow(count, "slice int, counts binary").repartition("slice")
+                .mapInArrow(add_up, "piece long, seen long"))
         counted = part if counted is None else counted.union(part)
     return counted.groupBy("piece").agg(F.sum("seen").alias("seen"))
 
 
 def fit(docs: DataFrame, labelled: DataFrame, column: str) -> DataFrame:
-    """The model: (piece, family, step), with the log ratio of taking the step to each piece."""
+    """The model: (piece, step), with the log ratio of taking the step to each piece."""
     words = (labelled.select("toxic", column).mapInArrow(_class_words, "word binary, toxic long, ordinary long")
              .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
-    pieces = materialize(words.mapInArrow(_class_pieces, "piece long, parent long, family long, toxic long, ordinary long")
-                         .groupBy("piece").agg(F.min("parent").alias("parent"), F.min("family").alias("family"),
-                                               F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
-    freed = pieces.groupBy(F.col("parent").alias("piece")).agg(
-        *(F.sum(F.least(c, F.lit(DISCOUNT))).alias(f"{c}_freed") for c in ("toxic", "ordinary")))
+    pieces = (words.mapInArrow(_class_pieces, "parent long, piece long, toxic long, ordinary long")
+              .repartition("parent").groupBy("parent", "piece").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
+    siblings = Window.partitionBy("parent")
+    for c in ("toxic", "ordinary"):
+        pieces = (pieces.withColumn(f"{c}_above", F.sum(c).over(siblings))
+                  .withColumn(f"{c}_freed", F.sum(F.least(c, F.lit(DISCOUNT))).over(siblings)))
     # Steps that neither class saw more often than the discount count as unseen: they tell nothing.
-    known = materialize(pieces.where(F.greatest("toxic", "ordinary") > DISCOUNT).join(freed, "piece", "left"))
-    known = known.join(_shared_counts(docs, column, known), "piece")
-    above = known.select(F.col("piece").alias("parent"), *(F.col(c).alias(f"{c}_above") for c in ("toxic", "ordinary", "toxic_freed", "ordinary_freed", "seen")))
+    known = materialize(pieces.where(F.greatest("toxic", "ordinary") > DISCOUNT))
+    seen = materialize(_shared_counts(docs, column, known))
+    known = known.join(seen, "piece").join(seen.toDF("parent", "seen_above"), "parent", "left")
+    shared = F.col("seen") / F.col("seen_above")
 
     def taken(c):
-        shared = F.col("seen") / F.col("seen_above")
-        return F.when(F.col(f"{c}_above") > 0, (F.greatest(F.col(c) - DISCOUNT, F.lit(0)) + F.col(f"{c}_freed_above") * shared)
-                      / F.col(f"{c}_above")).otherwise(shared)
-
-    return materialize(known.join(above, "parent", "left").select(
-        "piece", "family", F.coalesce(F.log(taken("toxic") / taken("ordinary")), F.lit(0.0)).alias("step")))
-
+        own = F.greatest(F.col(c) - DISCOUNT, F.lit(0)) + F.col(f"{c}_freed") * shared
+        return F.when(F.col(f"{c}_above") > 0, own / F.col(f"{c}_above")).otherwise(shared)
 
-def word_ratios(share: _Share, of: np.ndarray, key: np.ndarray, words: int) -> np.ndarray:
-    """Log ratio of each word: the sum of its steps up to the first unknown one."""
-    if not len(share.keys):
-        return np.zeros(words)
-    at = share.find(key)
-    first = np.searchsorted(of, np.arange(words))
-    known = np.concatenate([[0], np.cumsum(at < 0)])
-    reached = known[1:] == known[first][of]
-    return np.bincount(of, np.where(reached, share.values[0][at], 0.0), words)
+    return materialize(known.select("piece", F.coalesce(F.log(taken("toxic") / taken("ordinary")), F.lit(0.0)).alias("step")))
 
 
 def add_excess(docs: DataFrame, column: str, model: DataFrame) -> DataFrame:
     """Add ``excess``: how far the words' log ratios exceed ``CLEAR``, per word of the text."""
     docs = docs.withColumn("excess", F.lit(0.0))
-    for share, last in _shares(model, ["step"]):
+    for share, last in _shares(model, "step"):
         sent = docs.sparkSession.sparkContext.broadcast(share)
 
         def worker(sent=sent):
             def compute(batch):
                 (_, _, data, bounds), = chunks(batch.column(column), 1 << 62)
                 low, starts, ends, word, rows = _distinct_words(data, bounds)
-                if not len(starts):
-                    return [batch.column("excess")]
-                of, _, key, family = _paths(low, starts, ends)
-                over = np.where(sent.value.own(family), np.maximum(word_ratios(sent.value, of, key, len(starts)) - CLEAR, 0), 0)
+                ratios = np.zeros(len(starts))
+                for words, at in sent.value.walk(beginnings(low, starts, ends)):
+                    ratios[words] += sent.value.values[at]
+                over = np.maximum(ratios - CLEAR, 0)
                 sums = np.diff(np.concatenate([[0.0], np.cumsum(over[word])])[rows]) / np.maximum(np.diff(rows), 1)
                 return [pa.array(batch.column("excess").to_numpy() + np.maximum(sums, 0))]
 
             return compute
 
-        docs = add_columns(docs, column, "excess double", worker)
+        docs = add_columns(docs, column, "excess double", worker, CHUNK)
         docs = docs if last else materialize(docs)
     return docs
 
