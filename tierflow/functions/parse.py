@@ -35,6 +35,20 @@ def parse_number(raw: Column, sql_type: str) -> Column:
     return F.when(text.rlike(pattern), text.try_cast(sql_type))
 
 
+def narrowest_type(raw: Column) -> Column:
+    """Aggregate: the first of int, bigint, double and string that every non-NULL text parses as.
+
+    NULL when there is no value at all.
+    """
+    some = F.count(raw)
+
+    def every(sql_type):
+        return F.count(parse_number(raw, sql_type)) == some
+
+    return F.when(some > 0, F.when(every("int"), "int").when(every("bigint"), "bigint")
+                  .when(every("double"), "double").otherwise("string"))
+
+
 def parse_failed(raw: Column, typed: Column) -> Column:
     """True when a non-NULL raw value did not survive typing."""
     return raw.isNotNull() & typed.isNull()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.compare import any_differs, differs
 from ..operators import scd2, upsert
+from ..operators.segmented import running_sums
 from ..operators.surrogate import assign_ids
 from ..session import work_folder
 from ..spec import CUSTOMER
@@ -254,9 +255,8 @@ def silver_gold_as_of_reconciliation(spark: SparkSession, folder: str) -> DataFr
     steps = moves.groupBy("_commit_version").agg(
         F.max("_commit_timestamp").alias("_commit_timestamp"), F.count_if(F.col("_from").isNull()).alias("silver_keys"),
         *((F.count_if(F.col("_to") == g) - F.count_if(F.col("_from") == g)).alias(g) for g in groups))
-    so_far = Window.orderBy("_commit_version")  # one row for each load run
-    return steps.select("_commit_version", "_commit_timestamp",
-                        *(F.sum(c).over(so_far).alias(c) for c in ("silver_keys", *groups)))
+    totals = running_sums(steps.withColumn("_all", F.lit(0)), "_all", ["_commit_version"], ["silver_keys", *groups])
+    return totals.drop("_all")
 
 
 def _consecutive(spark: SparkSession, folder: str) -> DataFrame:
