@@ -177,15 +177,6 @@ def _sketches(batches, size: int):
                                                  ["key", "id", "component", "sketch"])
 
 
-def _packed_sets(batches, size: int):
-    """(id, hashes): each document's whole set of shingles."""
-    for batch in batches:
-        for first, last, data, bounds in chunks(batch.column(1)):
-            hashes, offsets = shingle_sets(data, bounds, size)
-            sets = [hashes[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), pa.array(sets, pa.binary())], ["id", "hashes"])
-
-
 class _Parts:
     """Which documents of one task are linked so far."""
 
@@ -203,10 +194,10 @@ class _Parts:
         return one != two
 
 
-def _linked(batches, percent: int):
+def _linked(batches, size: int, percent: int):
     """Links that join different components, at most one for each component that a group of documents touches.
 
-    Rows (key, low, high, own, id, component, sketch, hashes) come sorted by the
+    Rows (key, low, high, own, id, component, sketch, text) come sorted by the
     first three; documents of share ``low`` meet those of share ``high``.  Pairs
     whose sketches agree as those of similar sets do are confirmed on the full
     sets.  The bound is five standard deviations below the agreement expected at
@@ -218,6 +209,9 @@ def _linked(batches, percent: int):
     def signs(sketches):
         return np.unpackbits(sketches, axis=1).astype(np.float32) * 2 - 1
 
+    def whole_set(text):
+        return shingle_sets(np.frombuffer(text, np.uint8), np.array([0, len(text)]), size)[0]
+
     def similar(one, others):
         """Which of the other sets are similar enough to one."""
         sizes = np.array([len(o) for o in others])
@@ -226,40 +220,43 @@ def _linked(batches, percent: int):
         common = np.add.reduceat(found.astype(np.int64), np.cumsum(sizes) - sizes)
         return 100 * common >= percent * (len(one) + sizes - common)
 
-    def compare(rows, sketches, sets):
+    def compare(rows, sketches, texts):
         one, two = np.flatnonzero(rows[:, 3] == rows[0, 1]), np.flatnonzero(rows[:, 3] == rows[0, 2])
-        others, parts, links = signs(sketches[two]).T, _Parts(rows[:, 5]), []
+        others, parts, links, sets = signs(sketches[two]).T, _Parts(rows[:, 5]), [], {}
         for at in range(0, len(one), 512):
             some = one[at:at + 512]
             near = (signs(sketches[some]) @ others >= least) & (rows[some, 5][:, None] != rows[two, 5])
             for i, row in zip(some[near.any(1)], near[near.any(1)]):
                 own = parts.top(int(rows[i, 5]))
                 left = [j for j in two[row].tolist() if parts.top(int(rows[j, 5])) != own]
+                for k in [int(i), *left] if left else []:
+                    if k not in sets:
+                        sets[k] = whole_set(texts[k])
                 for at_once in range(0, len(left), 256):
                     tried = left[at_once:at_once + 256]
-                    for j, ok in zip(tried, similar(np.frombuffer(sets[i], U64), [np.frombuffer(sets[j], U64) for j in tried])):
+                    for j, ok in zip(tried, similar(sets[int(i)], [sets[j] for j in tried])):
                         if ok and parts.join(int(rows[i, 5]), int(rows[j, 5])):
                             links.append((min(rows[i, 4], rows[j, 4]), max(rows[i, 4], rows[j, 4])))
         if links:
             a, b = zip(*links)
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    def groups(rows, sketches, sets, cuts):
+    def groups(rows, sketches, texts, cuts):
         for start, stop in zip(cuts, cuts[1:]):
             if stop - start > 1 and (rows[start:stop, 5] != rows[start, 5]).any():
-                yield from compare(rows[start:stop], sketches[start:stop], sets[start:stop])
+                yield from compare(rows[start:stop], sketches[start:stop], texts[start:stop])
 
-    rows, sketches, sets = np.zeros((0, 6), np.int64), np.zeros((0, SKETCH_BITS // 8), np.uint8), []
+    rows, sketches, texts = np.zeros((0, 6), np.int64), np.zeros((0, SKETCH_BITS // 8), np.uint8), []
     for batch in batches:
         if not len(batch):
             continue
         rows = np.concatenate([rows, np.stack([batch.column(k).to_numpy().astype(np.int64) for k in range(6)], 1)])
         sketches = np.concatenate([sketches, column_bytes(batch.column(6))[0].reshape(-1, SKETCH_BITS // 8)])
-        sets += batch.column(7).to_pylist()
+        texts += batch.column(7).to_pylist()
         cuts = [0, *(np.flatnonzero((rows[1:, :3] != rows[:-1, :3]).any(1)) + 1).tolist()]
-        yield from groups(rows, sketches, sets, cuts)
-        rows, sketches, sets = rows[cuts[-1]:], sketches[cuts[-1]:], sets[cuts[-1]:]
-    yield from groups(rows, sketches, sets, [0, len(rows)])
+        yield from groups(rows, sketches, texts, cuts)
+        rows, sketches, texts = rows[cuts[-1]:], sketches[cuts[-1]:], texts[cuts[-1]:]
+    yield from groups(rows, sketches, texts, [0, len(rows)])
 
 
 def _unled_links(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -271,12 +268,13 @@ def _unled_links(docs: DataFrame, size: int, percent: int) -> DataFrame:
                           .mapInArrow(lambda it: _sketches(it, size), "key long, id long, component long, sketch binary"))
     used = (entries.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
             .where("low != high").select("key", F.ceil(F.col("n") / SHARE).cast("int").alias("shares")))
-    sets = docs.select("id", "text").mapInArrow(lambda it: _packed_sets(it, size), "id long, hashes binary")
+    # Texts travel rather than sets: those of similar documents lie together and compress well.
+    texts = docs.select("id", F.col("text").cast("binary").alias("text"))
     return (entries.join(used, "key").withColumn("own", F.pmod(F.xxhash64("id"), "shares").cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).join(sets, "id")
-            .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "component", "sketch", "hashes")
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).join(texts, "id")
+            .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "component", "sketch", "text")
             .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-            .mapInArrow(lambda it: _linked(it, percent), "a long, b long"))
+            .mapInArrow(lambda it: _linked(it, size, percent), "a long, b long"))
 
 
 def _confirm(batches, size: int, percent: int):
