@@ -38,10 +38,11 @@ def reports() -> dict:
 
 
 def _source(spark: SparkSession, text: str):
-    """A load root when it has a manifest folder, else a folder of tables."""
+    """A load root when it holds a load's folders, else a folder of tables."""
     from .streaming import storage
-    if storage.exists(spark, text.rstrip("/") + "/manifest"):
-        return L.current_layout(spark, text)
+    layout = L.current_layout(spark, text)
+    if storage.exists(spark, layout.manifest) or storage.exists(spark, layout.p()):
+        return layout
     return text
 
 
@@ -85,9 +86,12 @@ def main(argv: list[str] | None = None) -> int:
                 for q in queries:
                     q.stop()
     elif args.command == "refresh":
+        from .streaming import storage
         layout = L.current_layout(spark, args.root)
+        # A load that found its files itself goes on doing so.
+        follow_manifest = not storage.exists(spark, layout.found_files)
         fresh = L.full_refresh(spark, layout, spark.read.parquet(args.history))
-        L.run_all(spark, fresh)
+        L.run_all(spark, fresh, follow_manifest=follow_manifest)
     else:
         fns = reports()
         if args.name not in fns:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.compare import any_differs, differs
@@ -402,6 +402,15 @@ def customer_change_latency(spark: SparkSession, folder: str) -> DataFrame:
                         "avg_latency_hours", "max_latency_hours"))
 
 
+def _utc_date(at) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(at) / 86400).cast("int"))
+
+
+def _utc_midnight(day) -> Column:
+    return F.timestamp_seconds(F.unix_date(day) * 86400)
+
+
 def monthly_customer_snapshot(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """Customers and balances per region and segment at the start of every month of the history.
 
@@ -410,13 +419,14 @@ def monthly_customer_snapshot(spark: SparkSession, folder: str, tables: str | No
     over the months they cover, and the table is written to the shared folder.
     """
     g = layers.gold(spark, folder).select(ID, K, "c_nationkey", "c_mktsegment", "c_acctbal", "start_date", "end_date")
-    month = F.date_trunc("month", "start_date")
+    month = F.trunc(_utc_date("start_date"), "month")
     span = g.agg(F.min("start_date").alias("_from"), F.max("start_date").alias("_to")).first()
-    first = F.when(month == F.col("start_date"), month).otherwise(F.add_months(month, 1).cast("timestamp"))
+    first = F.when(_utc_midnight(month) == F.col("start_date"), month).otherwise(F.add_months(month, 1))
     # An end date is exclusive: a version that ends as a month starts is not in its snapshot.
     until = F.least(F.coalesce(F.col("end_date") - F.expr("INTERVAL 1 MICROSECOND"), F.lit(span["_to"])), F.lit(span["_to"]))
-    valid = g.withColumn("_first", first).withColumn("_until", until).filter("_first <= _until")
-    each = valid.withColumn("snapshot_at", F.explode(F.sequence("_first", "_until", F.expr("INTERVAL 1 MONTH"))))
+    valid = g.withColumn("_first", first).withColumn("_until", _utc_date(until)).filter("_first <= _until")
+    each = valid.withColumn("_month", F.explode(F.sequence("_first", "_until", F.expr("INTERVAL 1 MONTH")))) \
+        .withColumn("snapshot_at", _utc_midnight("_month"))
     chosen = each.groupBy("snapshot_at", K).agg(
         F.max(F.struct("start_date", ID, "c_nationkey", "c_mktsegment", "c_acctbal")).alias("_v"))
     nation = layers.side_table(spark, folder, "nation", tables).select(
