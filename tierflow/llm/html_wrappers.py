@@ -1,23 +1,29 @@
 """Main text of web pages by union-free wrappers, inferred for each host.
 
-A page is read as a stream of block tags and text slots.  Stretches that follow
-each other again become repeated groups.  The streams of a host's pages are then
-aligned one after another: what one side lacks becomes optional, and texts that
-stand in the same place become a slot.  The result is a regular expression
-without alternatives; it tells which slots may hold text on that host.  Each
-page then decides for itself whether its text is that of its article, of its
-main element or of all those slots, as one host can have several templates.
-
-All pages of a host count; equal streams are merged before they meet, and
-streams are aligned in two steps so that a host with very many pages is shared
-out.  Null, empty and broken pages give the text that can be read, or "".
+A page is read as a stream of text blocks, each with the elements around it.
+Stretches that follow each other again become repeated groups.  The streams of a
+host's pages are then aligned one after another: what one side lacks becomes
+optional, and each slot counts on how many pages it holds which text.  The
+result is a regular expression without alternatives.  Texts that a slot repeats
+on half of its pages (``LEAST_PAGES`` at least) are the host's template, such as
+menus and notices that no markup gives away; texts that differ are content.
+
+An article or main element says itself where the text of its page is, so there
+only marked boilerplate goes.  On other pages the template goes as well.
+
+All pages of a host count; equal streams count once, and streams are aligned in
+two steps so that a host with very many pages is shared out.  Null, empty and
+broken pages give the text that can be read, or "".
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections import defaultdict
+from difflib import SequenceMatcher
 from html import unescape
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,80 +39,165 @@ RAW = {"script", "style", "textarea", "title", "iframe", "noscript", "template",
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strong "
              "strike sub sup time tt u var wbr input link meta base source track picture".split())
 LEAVES = set("p h1 h2 h3 h4 h5 h6 li dt dd td th tr pre hr option caption figcaption".split())
-MAIN = ("article", "main")
-BOILERPLATE = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "svg", "object", "audio", "video"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+BOILERPLATE = {"head", "nav", "header", "footer", "aside", "button", "select", "menu", "dialog", "svg", "object", "audio", "video"}
 NOISE = re.compile(r"(?:^|[\s_.-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|"
                    r"login|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo|promoted|related|replies|search|share|"
                    r"sharing|sidebar|social|sponsored|sponsor|subscribe|toolbar|widget)(?:$|[\s_.-])", re.I)
-
-
-def slots(html: str):
-    """(path, text) of every text block: the labelled elements around it, and its decoded text."""
-    stack: list[str] = []
-    leaf, parts, at, end = "", [], 0, len(html)
-
-    def block():
-        text = " ".join("".join(parts).split())
-        parts.clear()
-        return (("/".join([*stack, leaf]), text),) if text else ()
-
-    while at < end:
-        tag = TOKEN.search(html, at)
-        parts.append(unescape(html[at:tag.start() if tag else end]))
-        if not tag:
-            break
-        at, name = tag.end(), (tag[2] or "").lower()
-        if name in INLINE or not name:
-            if name in ("br", "img"):
-                parts.append(" ")
-            continue
-        yield from block()
-        if name in RAW:
-            if not tag[1]:
-                close = re.compile(f"</{name}[^>]*>", re.I).search(html, at)
-                at = close.end() if close else end
-        elif name in LEAVES:
-            leaf = "" if tag[1] else _label(name, tag[3])
-        elif tag[1]:
+STATE = re.compile(r"(?<!\S)(?:(?:no|not|has|with|without|hide|show)[_-]\S*|\S*[_-](?:open|closed|on|off|enabled|disabled))(?!\S)", re.I)
+NEAREST = 8  # elements around a text that tell its slot from others
+LEAST_PAGES = 3  # two pages with the same text may be copies
+IN_MAIN, IN_ARTICLE = 1, 2
+
+
+class Page:
+    """The elements of a page (name, parent and whether marked as noise, parents first) and its text blocks."""
+
+    def __init__(self, html: str):
+        self.names, self.parents, self.noisy = [""], [0], [False]
+        self.blocks: list[tuple[int, str, str]] = []  # element, leaf element in it, decoded text
+        self._read(html)
+
+    def _read(self, html: str) -> None:
+        stack, opened = [0], defaultdict(int)
+        leaf, parts, at, end = "", [], 0, len(html)
+
+        def block():
+            text = " ".join("".join(parts).split())
+            parts.clear()
+            if text:
+                self.blocks.append((stack[-1], leaf, text))
+
+        def element(name, attributes):
+            self.names.append(name)
+            self.parents.append(stack[-1])
+            self.noisy.append(name not in ("html", "body", "main") and _is_noise(attributes))
+            return len(self.names) - 1
+
+        while at < end:
+            tag = TOKEN.search(html, at)
+            parts.append(unescape(html[at:tag.start() if tag else end]))
+            if not tag:
+                break
+            at, name = tag.end(), (tag[2] or "").lower()
+            if name in INLINE or not name:
+                if name in ("br", "img"):
+                    parts.append(" ")
+                continue
+            block()
+            if self.noisy[stack[-1]] and self.names[stack[-1]] in LEAVES:
+                stack.pop()  # a marked leaf ends where the next block begins
             leaf = ""
-            names = [s.split(".")[0] for s in stack]
-            if name in names:
-                del stack[len(names) - 1 - names[::-1].index(name):]
-        else:
-            leaf = ""
-            if name == "body":
-                stack.clear()
-            if not tag[3].endswith("/>"):
-                stack.append(_label(name, tag[3]))
-    yield from block()
-
-
-def _label(name: str, attributes: str) -> str:
-    """Element name, marked as noise where its class, id or role says so."""
-    if name not in ("html", "body", *MAIN) and any(NOISE.search(a or b or c) for a, b, c in LABEL.findall(attributes)):
-        return f"{name}.noise"
-    return name
-
-
-# A wrapper is a list of [item, optional, repeated]; an item is a slot's path or a nested wrapper.
+            if name in RAW:
+                if not tag[1]:
+                    close = re.compile(f"</{name}[^>]*>", re.I).search(html, at)
+                    at = close.end() if close else end
+            elif name in LEAVES:
+                if not tag[1]:
+                    leaf = name
+                    if _is_noise(tag[3]):
+                        stack.append(element(name, tag[3]))
+            elif tag[1]:
+                if opened[name]:
+                    while stack:
+                        closed = self.names[stack.pop()]
+                        opened[closed] -= 1
+                        if closed == name:
+                            break
+            else:
+                if name == "body":
+                    del stack[1:]
+                    opened.clear()
+                if not tag[3].endswith("/>"):
+                    stack.append(element(name, tag[3]))
+                    opened[name] += 1
+        block()
+
+    def path(self, element: int, leaf: str) -> str:
+        """The slot of a text: the nearest elements around it."""
+        names = [leaf]
+        while element and len(names) <= NEAREST:
+            names.append(self.names[element])
+            element = self.parents[element]
+        return "/".join(names[::-1])
+
+    def readable(self) -> list[tuple[str, str, int]]:
+        """(slot, text, whether in the main or an article element) outside marked boilerplate.
+
+        Elements marked as noise stay if they hold the page's article or all its
+        text, and forms if they hold half of it: those wrap the page.  Of an
+        article's own header the headings stay.
+        """
+        count = len(self.names)
+        inside, titles, hidden, size = [0] * count, [False] * count, [False] * count, [0] * count
+        for k in range(1, count):
+            name, up = self.names[k], self.parents[k]
+            titles[k] = titles[up] or name == "header" and inside[up] > 0
+            inside[k] = inside[up] | IN_MAIN * (name == "main") | IN_ARTICLE * (name == "article")
+            hidden[k] = hidden[up] or name in BOILERPLATE and not titles[k]
+        for k, _, text in self.blocks:
+            size[k] += 0 if hidden[k] else len(text)
+        for k in range(count - 1, 0, -1):
+            size[self.parents[k]] += size[k]
+
+        def largest(name):
+            return max((k for k in range(count) if self.names[k] == name), key=size.__getitem__, default=0)
+
+        main, article = largest("main"), largest("article")
+        centre = main if main and 2 * size[article] * (article > 0) < size[main] else article if size[article] else main
+        around, k = set(), centre
+        while k:
+            around.add(k)
+            k = self.parents[k]
+        within = [k == centre for k in range(count)]
+        for k in range(1, count):
+            within[k] |= within[self.parents[k]]
+            share = size[k] / size[centre] if within[k] and size[centre] else 0
+            hidden[k] |= hidden[self.parents[k]] or k not in around and (
+                self.noisy[k] and share < 1 or self.names[k] == "form" and share < 0.5)
+        return [(self.path(k, leaf), text, inside[k]) for k, leaf, text in self.blocks
+                if not hidden[k] and (not titles[k] or leaf in HEADINGS)]
+
+
+def _is_noise(attributes: str) -> bool:
+    """Whether a class, id or role names boilerplate; words on the page's state, such as no-sidebar, don't count."""
+    return any(NOISE.search(STATE.sub(" ", a or b or c)) for a, b, c in LABEL.findall(attributes))
+
+
+# A wrapper is a list of [item, optional, repeated, pages, texts]: an item is a slot's path or a nested
+# wrapper, and texts has the number of pages for each text's checksum.
 
 
 def _key(part: list):
     return part[0] if isinstance(part[0], str) else tuple(map(_key, part[0]))
 
 
+def _joined(one: list, two: list, apart: bool) -> list:
+    """One part for two with the same key, from different pages (``apart``) or from the same."""
+    both = (lambda a, b: a + b) if apart else max
+    item = one[0] if isinstance(one[0], str) else [_joined(a, b, apart) for a, b in zip(one[0], two[0])]
+    pages = both(one[3], two[3])
+    texts = {t: both(one[4].get(t, 0), two[4].get(t, 0)) for t in one[4] | two[4]}
+    if pages >= 16:  # texts far from half of the pages go, which bounds the wrapper
+        texts = {t: n for t, n in texts.items() if 8 * n >= pages}
+    return [item, one[1] or two[1], one[2] or two[2], pages, texts]
+
+
 def folded(parts: list) -> list:
     """Turn neighbouring repeats of up to eight parts into repeated groups."""
     for size in range(1, 9):
         out, at = [], 0
         keys = [_key(p) for p in parts]
         while at < len(parts):
-            again = at + size
+            group, again = parts[at:at + size], at + size
             while keys[again:again + size] == keys[at:at + size] and again + size <= len(parts):
+                maybe = [a[1] and b[1] for a, b in zip(group, parts[again:again + size])]
+                group = [_joined(a, b, False) for a, b in zip(group, parts[again:again + size])]
+                if size == 1:
+                    group[0][1] = maybe[0]
                 again += size
             if again > at + size:
-                group = parts[at:at + size]
-                out.append([group[0][0], all(p[1] for p in parts[at:again]), True] if size == 1 else [group, False, True])
+                out.append([group[0][0], group[0][1], True, *group[0][3:]] if size == 1 else [group, False, True, 0, {}])
                 at = again
             else:
                 out.append(parts[at])
@@ -117,78 +208,79 @@ def folded(parts: list) -> list:
 
 def aligned(one: list, two: list) -> list:
     """The wrapper that both wrappers' pages match: parts that one side lacks become optional."""
-    a, b = [_key(p) for p in one], [_key(p) for p in two]
-    longest = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    for i in range(len(a) - 1, -1, -1):
-        for j in range(len(b) - 1, -1, -1):
-            longest[i][j] = longest[i + 1][j + 1] + 1 if a[i] == b[j] else max(longest[i + 1][j], longest[i][j + 1])
-    out, i, j = [], 0, 0
-    while i < len(a) or j < len(b):
-        if i < len(a) and j < len(b) and a[i] == b[j]:
-            inner = one[i][0] if isinstance(one[i][0], str) else aligned(one[i][0], two[j][0])
-            out.append([inner, one[i][1] or two[j][1], one[i][2] or two[j][2]])
-            i, j = i + 1, j + 1
-        elif j == len(b) or i < len(a) and longest[i + 1][j] >= longest[i][j + 1]:
-            out.append([one[i][0], True, one[i][2]])
-            i += 1
+    out = []
+    for kind, a, b, c, d in SequenceMatcher(None, [_key(p) for p in one], [_key(p) for p in two], False).get_opcodes():
+        if kind == "equal":
+            out += [_joined(x, y, True) for x, y in zip(one[a:b], two[c:d])]
         else:
-            out.append([two[j][0], True, two[j][2]])
-            j += 1
+            out += [[p[0], True, *p[2:]] for p in one[a:b] + two[c:d]]
     return folded(out)
 
 
+def wrapper_of(html: str) -> list:
+    """The wrapper of one page; texts inside a main or article element need no comparison."""
+    return folded([[path, False, False, 1, {} if inside else {str(crc32(text.encode("utf-8", "replace"))): 1}]
+                   for path, text, inside in Page(html).readable()])
+
+
 def expression(wrapper: list) -> str:
     """The wrapper as a readable regular expression over slots."""
     return " ".join((f"<{item}>" if isinstance(item, str) else f"({expression(item)})") + ("*" if many and maybe else "+" * many + "?" * maybe)
-                    for item, maybe, many in wrapper)
+                    for item, maybe, many, *_ in wrapper)
 
 
-def text_slots(wrapper: list) -> set[str]:
-    """Paths of the slots outside boilerplate on the wrapper's pages."""
-    paths: set[str] = set()
+def template(wrapper: list) -> dict[str, list[str]]:
+    """For each slot the checksums of the texts that at least half of its pages share."""
+    pages, texts = defaultdict(int), defaultdict(lambda: defaultdict(int))
 
     def collect(parts):
-        for item, *_ in parts:
-            paths.add(item) if isinstance(item, str) else collect(item)
+        for item, _, _, n, found in parts:
+            if not isinstance(item, str):
+                collect(item)
+                continue
+            pages[item] = max(pages[item], n)
+            for text, count in found.items():
+                texts[item][text] += count
 
     collect(wrapper)
-    return {p for p in paths if not any(s in BOILERPLATE or s.endswith(".noise") for s in p.split("/"))}
+    shared = {path: [t for t, n in found.items() if n >= LEAST_PAGES and 2 * n >= pages[path]] for path, found in texts.items()}
+    return {path: found for path, found in shared.items() if found}
 
 
-def main_text(found: list[tuple[str, str]]) -> list[str]:
-    """The texts of one page's article, given its (path, text) outside boilerplate.
+def main_text(html: str, shared: dict[str, list[str]]) -> str:
+    """The text of a page's article, of its main element, or of all that is not its host's template.
 
     Articles that hold less than half of the main element's text are teasers or
     parts of it, so all of the main element counts.
     """
-    def inside(name, blocks):
-        return [(path, text) for path, text in blocks if name in path.split("/")]
-
-    main = inside("main", found)
-    articles = inside("article", main or found)
-    if main and 2 * sum(len(text) for _, text in articles) < sum(len(text) for _, text in main):
-        articles = main
-    return [text for _, text in articles or found]
+    found = Page(html).readable()
+    main = [(text, inside) for _, text, inside in found if inside & IN_MAIN]
+    articles = [text for text, inside in main or ((text, inside) for _, text, inside in found) if inside & IN_ARTICLE]
+    if 2 * sum(map(len, articles)) < sum(len(text) for text, _ in main):
+        articles = [text for text, _ in main]
+    return "\n".join(articles or [text for path, text, _ in found
+                                  if path not in shared or str(crc32(text.encode("utf-8", "replace"))) not in shared[path]])
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """(host, wrapper) for a table of (host, html); wrappers are JSON."""
+    def rows(found):
+        return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.string()) for k in (0, 1)], ["host", "wrapper"])
+
     def streams(batches):
         for batch in batches:
-            found = {(host, json.dumps(folded([[path, False, False] for path, _ in slots(html or "")])))
-                     for host, html in zip(*(c.to_pylist() for c in batch.columns))}
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*found)] if found else [pa.array([], pa.string())] * 2, ["host", "wrapper"])
+            yield rows(list({(host, json.dumps(wrapper_of(html or ""))) for host, html in zip(*(c.to_pylist() for c in batch.columns))}))
 
     def merged(batches):
         host, wrapper = None, []
         for batch in batches:
             for name, more in zip(*(c.to_pylist() for c in batch.columns)):
                 if host is not None and name != host:
-                    yield pa.RecordBatch.from_arrays([pa.array([host]), pa.array([json.dumps(wrapper)])], ["host", "wrapper"])
+                    yield rows([(host, json.dumps(wrapper))])
                 wrapper = aligned(wrapper, json.loads(more)) if name == host else json.loads(more)
                 host = name
         if host is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([host]), pa.array([json.dumps(wrapper)])], ["host", "wrapper"])
+            yield rows([(host, json.dumps(wrapper))])
 
     shape = "host string, wrapper string"
     found = pages.select("host", "html").mapInArrow(streams, shape).distinct()
@@ -199,33 +291,35 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def extract(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Add ``text``, the article's blocks joined by newlines, and ``wrapper``, the host's expression."""
+    """Add ``text``, the blocks of the page's main text joined by newlines."""
     spark = pages.sparkSession
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    folder = work_folder(spark, "wrappers")
-    infer_wrappers(pages.select(host.alias("host"), F.col(html).alias("html"))).write.parquet(folder)
-    known = spark.read.parquet(folder).toDF("_host", "_wrapper")  # its size decides whether it is broadcast
+    folder = work_folder(spark, "templates")
+
+    def templates(batches):
+        for batch in batches:
+            shared = [json.dumps(template(json.loads(w))) for w in batch.column("wrapper").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(shared, pa.string())], ["_host", "_template"])
+
+    (infer_wrappers(pages.select(host.alias("host"), F.col(html).alias("html")))
+     .mapInArrow(templates, "_host string, _template string").where("_template != '{}'").write.parquet(folder))
+    known = spark.read.parquet(folder)  # its size decides whether it is broadcast
 
     def worker():
-        seen: dict[str, tuple[set[str], str]] = {}
+        last = [None, {}]
 
         def compute(batch):
-            texts, wrappers = [], []
-            for page, wrapper in zip(batch.column(html).to_pylist(), batch.column("_wrapper").to_pylist()):
-                if wrapper not in seen:
-                    if len(seen) > 1000:
-                        seen.clear()
-                    parsed = json.loads(wrapper or "[]")
-                    seen[wrapper] = text_slots(parsed), expression(parsed)
-                wanted, shown = seen[wrapper]
-                texts.append("\n".join(main_text([s for s in slots(page or "") if s[0] in wanted])))
-                wrappers.append(shown)
-            return [pa.array(texts, pa.string()), pa.array(wrappers, pa.string())]
+            texts = []
+            for page, shared in zip(batch.column(html).to_pylist(), batch.column("_template").to_pylist()):
+                if shared != last[0]:
+                    last[:] = shared, json.loads(shared or "{}")
+                texts.append(main_text(page or "", last[1]))
+            return [pa.array(texts, pa.string())]
 
         return compute
 
     joined = pages.withColumn("_host", host).join(known, "_host", "left")
-    return add_columns(joined, html, "text string, wrapper string", worker).drop("_host", "_wrapper")
+    return add_columns(joined, html, "text string", worker).drop("_host", "_template")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
