@@ -3,9 +3,9 @@
 Assignments to secret-like names, cloud access key ids and long hex strings are
 reported as they match.  Three more kinds are reported only when their content
 parses: signed tokens (a base64url header that is JSON and names an algorithm),
-and private keys in base64 or hex (DER whose nested lengths fill the value
-exactly and whose fields are those of a private key, or an OpenSSH key
-container).  Positions are code points, end exclusive.
+and private keys in base64 or hex (DER whose nested lengths add up and whose
+fields are those of a private key, or an OpenSSH key container).  Both formats
+state their own length, so a key ends there, whatever follows it.  Positions are code points, end exclusive.
 
 Null and empty texts hold no secrets.  Repeated rows are scanned alike.
 """
@@ -33,7 +33,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SIGNED = re.compile(r"\b(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 KEY_START = re.compile(r"(?:M[A-I]|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{30}")  # a DER sequence or an OpenSSH key
-LINES = re.compile(r"[A-Za-z0-9+/]+(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])(?:30|6[Ff]70656[Ee]7373682[Dd]6[Bb]65792[Dd]763100)[0-9A-Fa-f]{22,}")
+OPENSSH = b"openssh-key-v1\0"
+HEAD = 1 << 16  # characters that surely hold all lengths before an OpenSSH key's secret part
 LINE = re.compile(r"(?:\r?\n)?([A-Za-z0-9+/]+)={0,2}")
 
 
@@ -58,15 +60,37 @@ def _fields(data: bytes) -> list[tuple[int, bytes]] | None:
     return out
 
 
+def stated_size(head: bytes) -> int | None:
+    """How long the DER sequence or OpenSSH key is that begins with these bytes, by its own lengths."""
+    if head.startswith(OPENSSH):
+        def after(at):  # a field follows its length
+            return at + 4 + int.from_bytes(head[at:at + 4], "big") if at + 4 <= len(head) else len(head) + 1
+
+        at = after(after(after(len(OPENSSH))))  # cipher, key derivation and its options
+        keys = int.from_bytes(head[at:at + 4], "big")
+        if not 1 <= keys <= 16:
+            return None
+        at += 4
+        for _ in range(keys + 1):  # the public keys and the secret part
+            if at > len(head):
+                return None
+            at = after(at)
+        return at if at != len(head) + 1 else None
+    if len(head) < 2 or head[0] != 0x30:
+        return None
+    size, wide = head[1], 0
+    if size & 0x80:
+        wide = size & 0x7F
+        if not 1 <= wide <= 4:
+            return None
+        size = int.from_bytes(head[2:2 + wide], "big")
+    return 2 + wide + size
+
+
 def is_private_key(data: bytes) -> bool:
     """Whether decoded bytes are a private key: PKCS #1, PKCS #8, SEC 1 or OpenSSH."""
-    magic = b"openssh-key-v1\0"
-    if data.startswith(magic):
-        at = len(magic)
-        for _ in range(3):  # cipher, key derivation and its options, each after its length
-            size = int.from_bytes(data[at:at + 4], "big")
-            at += 4 + size
-        return at + 4 <= len(data)
+    if data.startswith(OPENSSH):
+        return stated_size(data) == len(data)
     outer = _fields(data)
     if not outer or len(outer) != 1 or outer[0][0] != 0x30:
         return False
@@ -96,21 +120,17 @@ def _is_base64_key(text: str) -> bool:
 
 
 def _key_end(text: str, start: int) -> int | None:
-    """Where the base64 private key that begins at ``start`` ends, if there is one.
-
-    DER states its own length, so words on the lines after a key don't hide it.
-    """
-    if text[start] == "b":
-        end = LINES.match(text, start).end()
-        return end if _is_base64_key(text[start:end]) else None
-    head = base64.b64decode(text[start:start + 8])
-    size, wide = head[1], 0
-    if size & 0x80:
-        wide = size & 0x7F
-        if not 1 <= wide <= 4:
-            return None
-        size = int.from_bytes(head[2:2 + wide], "big")
-    left, at = (8 * (2 + wide + size) + 5) // 6, start  # base64 digits to come
+    """Where the base64 private key that begins at ``start`` ends, if there is one."""
+    head, at = [], start
+    wanted = start + (HEAD if text[start] == "b" else 8)
+    while line := LINE.match(text, at, wanted):
+        head.append(line[1])
+        at = line.end()
+    digits = "".join(head)
+    size = stated_size(base64.b64decode(digits[:len(digits) // 4 * 4]))
+    if size is None:
+        return None
+    left, at = (8 * size + 5) // 6, start  # base64 digits to come
     while line := LINE.match(text, at, at + left + 5):
         left, at = left - len(line[1]), line.end()
         if left <= 0:
@@ -127,14 +147,20 @@ def _base64_keys(text: str):
         at = end or m.start() + 1
 
 
+def _hex_keys(text: str):
+    for m in HEX_KEY.finditer(text):
+        data = bytes.fromhex(m[0][:len(m[0]) // 2 * 2])
+        size = stated_size(data)
+        if size and size <= len(data) and is_private_key(data[:size]):
+            yield m.start(), m.start() + 2 * size
+
+
 def find_secrets(text: str) -> list[tuple[int, str, int]]:
     """(start, kind, end) of every secret, by start and then in the order of ``KINDS``."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
-    for m in HEX.finditer(text):
-        found.append((m.start(), 2, m.end()))
-        if m[0].startswith("30") and len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
-            found.append((m.start(), 4, m.end()))
+    found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+    found += [(start, 4, end) for start, end in _hex_keys(text)]
     if "eyJ" in text:
         found += [(m.start(), 3, m.end()) for m in SIGNED.finditer(text) if _is_signed(m[1])]
     if "M" in text or "b3Bl" in text:
