@@ -63,19 +63,16 @@ def _fields(data: bytes) -> list[tuple[int, bytes]] | None:
 def stated_size(head: bytes) -> int | None:
     """How long the DER sequence or OpenSSH key is that begins with these bytes, by its own lengths."""
     if head.startswith(OPENSSH):
-        def after(at):  # a field follows its length
-            return at + 4 + int.from_bytes(head[at:at + 4], "big") if at + 4 <= len(head) else len(head) + 1
-
-        at = after(after(after(len(OPENSSH))))  # cipher, key derivation and its options
-        keys = int.from_bytes(head[at:at + 4], "big")
-        if not 1 <= keys <= 16:
-            return None
-        at += 4
-        for _ in range(keys + 1):  # the public keys and the secret part
-            if at > len(head):
+        keys = None
+        at, fields = len(OPENSSH), 3  # cipher, key derivation and its options, each after its length
+        while fields:
+            if at + 4 > len(head):
                 return None
-            at = after(at)
-        return at if at != len(head) + 1 else None
+            at, fields = at + 4 + int.from_bytes(head[at:at + 4], "big"), fields - 1
+            if not fields and keys is None:  # then the public keys and the secret part
+                keys = int.from_bytes(head[at:at + 4], "big")
+                at, fields = at + 4, keys + 1
+        return at
     if len(head) < 2 or head[0] != 0x30:
         return None
     size, wide = head[1], 0
