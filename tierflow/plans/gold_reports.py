@@ -343,21 +343,35 @@ def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
             .unionByName(dupes(layers.dim_history(spark, folder), "dim_customer_hist", ID)))
 
 
+def _opened_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Dimension versions that load runs opened, each with its run.
+
+    A version's source file belongs to one run, which tells runs apart even
+    where they share a time.
+    """
+    hist_max = layers.dim_history(spark, folder).agg(F.max(ID)).first()[0] or 0
+    run_of = (layers.landing_files(spark, folder).join(layers.runs(spark, folder).drop("delivered_at"), "delivery_id")
+              .select(F.col("file_name").alias("source_filename"), "delivery_id", "_commit_version"))
+    return layers.gold(spark, folder).filter(F.col(ID) > F.lit(hist_max)).join(run_of, "source_filename")
+
+
 def gold_changes_per_run(spark: SparkSession, folder: str) -> DataFrame:
     """Per load run: dimension versions it opened and rows it closed.
 
-    A run opens the versions starting at its delivery time and closes the
-    rows ending then; runs that changed nothing report zeros.
+    A run closes the rows that end when it opens the customer's next version;
+    runs that changed nothing report zeros.
     """
-    runs = layers.runs(spark, folder)
-    g = layers.gold(spark, folder)
-    hist_max = layers.dim_history(spark, folder).agg(F.max(ID)).first()[0] or 0
-    opened = (g.filter(F.col(ID) > F.lit(hist_max)).groupBy(F.col("start_date").alias("delivered_at"))
-               .agg(F.count(F.lit(1)).alias("opened"), F.count_distinct(K).alias("keys")))
-    closed = (g.filter(F.col("end_date").isNotNull())
-               .groupBy(F.col("end_date").alias("delivered_at"))
-               .agg(F.count(F.lit(1)).alias("closed")))
-    out = runs.join(opened, "delivered_at", "left").join(closed, "delivered_at", "left")
+    opened = _opened_versions(spark, folder)
+    per_run = opened.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("opened"), F.count_distinct(K).alias("keys"))
+    # Of the versions that start when a row ends, the first one after the row's own closes it.
+    openers = opened.select(F.col(K), F.col("start_date").alias("end_date"), F.col("_commit_version").alias("_closer"), "delivery_id")
+    own = opened.select(ID, F.col("_commit_version").alias("_own"))
+    closed = (layers.gold(spark, folder).filter(F.col("end_date").isNotNull()).select(ID, K, "end_date")
+              .join(own, ID, "left").join(openers, [K, "end_date"])
+              .filter(F.col("_closer") > F.coalesce("_own", F.lit(0)))
+              .groupBy(ID).agg(F.min(F.struct("_closer", "delivery_id")).alias("_by"))
+              .groupBy(F.col("_by.delivery_id").alias("delivery_id")).agg(F.count(F.lit(1)).alias("closed")))
+    out = layers.runs(spark, folder).join(per_run, "delivery_id", "left").join(closed, "delivery_id", "left")
     zero = F.lit(0).cast("bigint")
     return out.select("delivery_id", "_commit_version", "delivered_at",
                       F.coalesce("opened", zero).alias("opened"),
@@ -386,18 +400,15 @@ def customer_change_latency(spark: SparkSession, folder: str) -> DataFrame:
     stamp in its source file name (``customer_<yyyymmdd>_<hhmmss>_...``, UTC),
     in hours; late resends show up as long delays.
     """
-    runs = layers.runs(spark, folder)
-    g = layers.gold(spark, folder)
-    hist_max = layers.dim_history(spark, folder).agg(F.max(ID)).first()[0] or 0
     text = F.regexp_extract("source_filename", r"customer_([0-9]{8}_[0-9]{6})", 1)
     extract_at = F.to_timestamp(F.concat(text, F.lit("+0000")), "yyyyMMdd_HHmmssZ")
     hours = (F.unix_micros("start_date") - F.unix_micros(extract_at)) / F.lit(3.6e9)
-    opened = (g.filter(F.col(ID) > F.lit(hist_max)).withColumn("_h", hours)
-               .groupBy(F.col("start_date").alias("delivered_at"))
+    opened = (_opened_versions(spark, folder).withColumn("_h", hours)
+               .groupBy("delivery_id")
                .agg(F.count(F.lit(1)).alias("versions"),
                     F.avg("_h").alias("avg_latency_hours"),
                     F.max("_h").alias("max_latency_hours")))
-    return (runs.join(opened, "delivered_at")
+    return (layers.runs(spark, folder).join(opened, "delivery_id")
                 .select("delivery_id", "_commit_version", "delivered_at", "versions",
                         "avg_latency_hours", "max_latency_hours"))
 

@@ -849,18 +849,26 @@ FROM (SELECT c_custkey, row_number() OVER (ORDER BY c_custkey) AS rn FROM silver
 
 SILVER_UPSERT_SAFE_HASH_SQL = SAFE_LAYER_CTES + "SELECT * FROM silver"
 
-GOLD_CHANGES_PER_RUN_SQL = LAYER_CTES + """,
-run_opened AS (
-  SELECT start_date AS delivered_at, count(*) AS opened, count(DISTINCT c_custkey) AS keys
-  FROM gold WHERE dim_customer_id > (SELECT max(dim_customer_id) FROM dim_customer_hist)
-  GROUP BY 1
-),
-run_closed AS (SELECT end_date AS delivered_at, count(*) AS closed FROM gold
-           WHERE end_date IS NOT NULL GROUP BY 1)
+# Versions that runs opened, with the run of their source file.
+_OPENED = """,
+opened_by AS (
+  SELECT g.*, r.v, r.delivery_id
+  FROM gold g JOIN landing_files f ON f.file_name = g.source_filename JOIN runs r USING (delivery_id)
+  WHERE dim_customer_id > (SELECT coalesce(max(dim_customer_id), 0) FROM dim_customer_hist)
+)"""
+
+GOLD_CHANGES_PER_RUN_SQL = LAYER_CTES + _OPENED + """,
+closers AS (
+  SELECT g.dim_customer_id, min(n.v) AS v
+  FROM gold g JOIN opened_by n ON n.c_custkey = g.c_custkey AND n.start_date = g.end_date
+  LEFT JOIN opened_by own ON own.dim_customer_id = g.dim_customer_id
+  WHERE n.v > coalesce(own.v, 0) GROUP BY 1
+)
 SELECT r.delivery_id, r.v AS _commit_version, r.delivered_at,
-       coalesce(o.opened, 0) AS opened, coalesce(o.keys, 0) AS keys,
-       coalesce(c.closed, 0) AS closed
-FROM runs r LEFT JOIN run_opened o USING (delivered_at) LEFT JOIN run_closed c USING (delivered_at)
+       (SELECT count(*) FROM opened_by o WHERE o.v = r.v) AS opened,
+       (SELECT count(DISTINCT c_custkey) FROM opened_by o WHERE o.v = r.v) AS keys,
+       (SELECT count(*) FROM closers c WHERE c.v = r.v) AS closed
+FROM runs r
 """
 
 _HALF = "(SELECT (count(*) + 1) // 2 FROM runs)"
@@ -873,16 +881,15 @@ DIM_AS_OF_VERSION_SQL = LAYER_CTES.replace(
     "FROM feed WHERE _change_type IN ('insert', 'update_postimage') AND _commit_version <= "
     + _HALF + "\n),\ngold_marked") + "SELECT * FROM gold"
 
-CUSTOMER_CHANGE_LATENCY_SQL = LAYER_CTES + """,
+CUSTOMER_CHANGE_LATENCY_SQL = LAYER_CTES + _OPENED + """,
 lat AS (
-  SELECT start_date AS delivered_at,
-         (epoch_us(start_date) - epoch_us(strptime(regexp_extract(source_filename,
+  SELECT v, (epoch_us(start_date) - epoch_us(strptime(regexp_extract(source_filename,
              'customer_([0-9]{8}_[0-9]{6})', 1) || '+0000', '%Y%m%d_%H%M%S%z'))) / 3.6e9 AS h
-  FROM gold WHERE dim_customer_id > (SELECT max(dim_customer_id) FROM dim_customer_hist)
+  FROM opened_by
 )
 SELECT r.delivery_id, r.v AS _commit_version, r.delivered_at, count(*) AS versions,
        avg(h) AS avg_latency_hours, max(h) AS max_latency_hours
-FROM lat JOIN runs r USING (delivered_at)
+FROM lat JOIN runs r USING (v)
 GROUP BY r.delivery_id, r.v, r.delivered_at
 """
 
@@ -955,3 +962,27 @@ checks AS (
 )
 SELECT *, faults = 0 AS passed FROM checks
 """
+
+# The dimension is worked out twice, from all records and without those of resent files; ids carry over by run.
+WITHDRAW_RESENT_FILES_SQL = f"""
+WITH resent AS (SELECT file_name FROM ({RESENT_FILES_SQL})),
+kept_records AS (SELECT * FROM customer_landing WHERE file_name NOT IN (FROM resent)),
+before_ AS (SELECT * FROM ({GOLD_ROWS_SQL})),
+after_ AS (SELECT * FROM ({GOLD_ROWS_SQL.replace("customer_landing", "kept_records")})),
+load_runs AS (SELECT delivery_id, row_number() OVER (ORDER BY min(delivered_at), delivery_id) AS run
+              FROM landing_files GROUP BY delivery_id),
+run_of AS (SELECT file_name AS source_filename, run FROM landing_files JOIN load_runs USING (delivery_id)),
+bounds AS (SELECT (SELECT coalesce(max(dim_customer_id), 0) FROM dim_customer_hist) AS old,
+                  (SELECT coalesce(max(dim_customer_id), 0) FROM before_) AS used),
+matched AS (
+  SELECT a.*, r.run, b.dim_customer_id AS kept_id
+  FROM (SELECT * FROM after_ WHERE dim_customer_id > (SELECT old FROM bounds)) a JOIN run_of r USING (source_filename)
+  LEFT JOIN (SELECT c_custkey, run, dim_customer_id FROM before_ JOIN run_of USING (source_filename)
+             WHERE dim_customer_id > (SELECT old FROM bounds)) b USING (c_custkey, run)
+)
+SELECT * FROM after_ WHERE dim_customer_id <= (SELECT old FROM bounds)
+UNION ALL BY NAME
+SELECT * EXCLUDE (run, kept_id) REPLACE (coalesce(kept_id, (SELECT used FROM bounds)
+         + row_number() OVER (PARTITION BY kept_id IS NULL ORDER BY run, c_custkey)) AS dim_customer_id)
+FROM matched
+"""
