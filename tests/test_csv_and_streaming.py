@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tierflow.operators import scd2, upsert
+from tierflow.plans import gold_reports
 from tierflow.sources import landing
 from tierflow.sources.csv_export import CSV_WRITE_OPTIONS, export_chunks
 from tierflow.spec import CUSTOMER
@@ -388,6 +389,8 @@ def test_a_late_delivery_keeps_silver_feed_and_dimension_in_agreement(spark, tmp
         [("A", third, False), ("C", third, False), ("B", None, True)]
     feed = L.read_feed(spark, layout)
     assert feed.groupBy("c_custkey", "_commit_version", "_change_type").count().filter("count > 1").count() == 0
+    per_run = gold_reports.gold_changes_per_run(spark, layout).collect()  # the last two runs share a time
+    assert sorted((r.delivery_id, r.opened, r.closed) for r in per_run) == [(1, 1, 0), (2, 1, 1), (3, 1, 1)]
 
 
 def test_an_undeclared_column_reaches_every_layer(spark, tmp_path):

@@ -761,8 +761,8 @@ def full_refresh(spark: SparkSession, layout: Layout, history: DataFrame | None
     """
     from . import catalog
     fresh = new_generation(spark, layout)
-    if register_tables:
-        catalog.create_tables(spark, fresh.p("tables"), fresh.spec)
     if history is not None:
         seed_gold(spark, fresh, history)
+    if register_tables:
+        catalog.publish_load(spark, fresh)
     return fresh
