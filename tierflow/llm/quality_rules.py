@@ -22,7 +22,6 @@ from tierflow.session import table
 BUCKETS = 32768
 PRIOR = 10 * BUCKETS
 LEAST_RATIO = -0.1
-TRUSTED_ROWS = 20_000  # labelled documents that stand for trusted text, picked by hash
 LEAST_WORDS = 50
 BLANKS, SYMBOLS = " \t\n\x0b\f\r", "#*$%&|<>"
 
@@ -43,11 +42,10 @@ def _cell(*hashes) -> Column:
 def ratio_table(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """One row with ``ratios``: each cell's log ratio of smoothed frequencies, trusted over all.
 
-    All documents count.  ``trusted`` holds ids; at most ``TRUSTED_ROWS`` of them are used.
+    All documents count; those whose ids ``trusted`` holds are the trusted text.
     """
-    ids = (trusted.select(id_column).distinct().orderBy(F.xxhash64(id_column), id_column).limit(TRUSTED_ROWS)
-           .withColumn("trusted", F.lit(True)))
-    counts = (docs.join(F.broadcast(ids), id_column, "left")
+    ids = trusted.select(id_column).distinct().withColumn("trusted", F.lit(True))
+    counts = (docs.join(ids, id_column, "left")  # ids are broadcast only if they are few
               .select("trusted", F.inline(_pairs(F.col("hashes"))).alias("one", "next"))
               .select("trusted", F.explode(F.array(_cell("one"), _cell("one", "next", F.lit(2)))).alias("cell"))
               .groupBy("cell").agg(F.count("*").alias("n"), F.count("trusted").alias("n_trusted")))
