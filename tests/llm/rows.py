@@ -12,9 +12,9 @@ def sentence(rng: random.Random, n: int) -> str:
 
 
 def documents(spark, texts):
-    """(doc_id, text, note, bucket): the last two are extra columns whose names operators also use."""
-    return spark.createDataFrame([(i, t, f"n{i}", i) for i, t in enumerate(texts)],
-                                 "doc_id long, text string, items string, bucket long")
+    """Documents with extra columns whose names operators also use."""
+    return spark.createDataFrame([(i, t, f"n{i}", i, i) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, items string, bucket long, ranges long")
 
 
 ODD = [None, "", " ", "\n\t \r\n", "one", "two words", "ÀÉ ñ 日本語 🙂", "a\x00b c", "x" * 3000, "same same " * 400]

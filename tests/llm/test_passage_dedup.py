@@ -40,7 +40,7 @@ def test_equals_brute_force(spark):
         texts = shared_texts(seed)
         rows = remove_repeated_passages(documents(spark, texts).repartition(6)).orderBy("doc_id").collect()
         assert [(r.n_words, r.n_removed, r.kept) for r in rows] == brute_force(texts)
-        assert rows[3]["items"] == "n3" and rows[3].bucket == 3
+        assert rows[3]["items"] == "n3" and rows[3].bucket == rows[3].ranges == 3
 
 
 def test_empty_table(spark):

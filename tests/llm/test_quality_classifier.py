@@ -39,7 +39,7 @@ def test_rude_and_stuttering_documents_go(spark):
             words = [w for w in words[:12] for _ in range(8)]
         rows.append((i, " ".join(words), int(kind != "stutter"), int(kind == "rude")))
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
-    scored = classify(docs.drop("quality"), acceptable(docs.where("doc_id % 2 = 0"))).collect()
+    scored = classify(docs, acceptable(docs.where("doc_id % 2 = 0"))).collect()
     unseen = {r.doc_id: r.kept for r in scored if r.doc_id % 2}
     assert sum(unseen[i] == bool(good and not rude) for i, _, good, rude in rows if i % 2) >= 0.97 * len(unseen)
     odd = spark.createDataFrame([(1, None, None), (2, 1, None), (3, None, 1), (4, 0, 0)], "doc_id long, quality int, toxic int")

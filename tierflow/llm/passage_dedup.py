@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.llm.batches import U64, add_columns, binary_array, column_bytes, ranges, span_hashes, word_hashes, word_spans
-from tierflow.llm.repeats import Method, Runs, covered, repeated_ranges
+from tierflow.llm.repeats import RANGES, Method, Runs, covered, repeated_ranges
 from tierflow.session import table
 
 WINDOW = 50
@@ -51,7 +51,7 @@ _METHOD = Method(window=WINDOW, gram=10, units=_words, payload=_window_hashes, n
 def _keep(batch, column: str) -> list[pa.Array]:
     data, bounds = column_bytes(batch.column(column))
     starts, ends, rows = word_spans(data, bounds)
-    gone = covered(batch.column("ranges"), rows, len(starts))
+    gone = covered(batch.column(RANGES), rows, len(starts))
     row = np.repeat(np.arange(len(bounds) - 1), np.diff(rows))[~gone]
     starts, ends = starts[~gone], ends[~gone]
     more = np.zeros(len(row), np.int64)  # a space follows each word but a row's last
@@ -67,9 +67,9 @@ def _keep(batch, column: str) -> list[pa.Array]:
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", column: str = "text") -> DataFrame:
     """Add ``n_words``, ``n_removed`` and ``kept``: the words that stay, joined by one space."""
     found = repeated_ranges(docs.select(F.col(id_column).cast("long").alias("id"), F.col(column).alias("text")), _METHOD)
-    joined = docs.drop("ranges").join(found.withColumnRenamed("id", id_column), id_column, "left")
+    joined = docs.join(found.toDF(id_column, RANGES), id_column, "left")
     return add_columns(joined, column, "n_words long, n_removed long, kept string",
-                       lambda: lambda batch: _keep(batch, column)).drop("ranges")
+                       lambda: lambda batch: _keep(batch, column)).drop(RANGES)
 
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -196,7 +196,7 @@ def classify(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", colu
                      pa.array([_packed(np.array(m, np.int64)) for m in metas], pa.binary())], ["quality", "words", "meta"])
 
     with_meta = docs.withColumn("_meta", metadata_cells(docs, metadata))
-    rows = (with_meta.join(F.broadcast(_sample(docs, labels, id_column)), id_column)
+    rows = (with_meta.select(id_column, "_meta", column).join(F.broadcast(_sample(docs, labels, id_column)), id_column)
             .select("quality", "_meta", column).mapInArrow(featured, "quality int, words binary, meta binary").collect())
     rows.sort(key=lambda r: (r.words, r.meta))  # the same models however the rows arrive
     wanted = np.array([np.nan if r.quality is None else r.quality for r in rows], float)

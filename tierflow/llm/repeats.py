@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tierflow.llm.batches import _BASES, U64, chunks, mix, ranges, sliding_min
 from tierflow.session import shuffle_partitions
 
+RANGES = "_repeated_ranges"  # joined to the documents while they are cut
 SKETCH_ROWS = 2
 SEGMENT = 1 << 16
 _ROW_SEEDS = (U64(0), U64(0x9E3779B97F4A7C15))
