@@ -150,6 +150,18 @@ def _feed_row(key, seg, version, change="insert"):
             T0 + dt.timedelta(days=version), "h", change, version, T0 + dt.timedelta(days=version))
 
 
+def test_asked_for_dimension_columns_equal_those_of_the_whole(spark):
+    hist = _gold_rows(spark, [
+        (10, 1, "n", None, 1, None, 1.0, "A", None, None, "old.csv", T0 - dt.timedelta(days=9), None, True)])
+    feed = spark.createDataFrame([_feed_row(1, "A", 1), _feed_row(1, "B", 2, "update_postimage"), _feed_row(2, "C", 1)],
+                                 CUSTOMER.schema("change_feed"))
+    whole = scd2.apply_changes(hist, feed)
+    for columns in (["source_filename"], ["dim_customer_id", "end_date"], ["c_custkey", "c_mktsegment", "is_current"]):
+        few = scd2.apply_changes(hist, feed, columns=columns)
+        assert few.columns == columns
+        assert sorted(map(repr, few.collect())) == sorted(map(repr, whole.select(*columns).collect()))
+
+
 def test_backlog_gives_same_history_as_one_at_a_time(spark):
     hist = _gold_rows(spark, [
         (10, 1, "n", None, 1, None, 1.0, "A", None, None, "old.csv", T0 - dt.timedelta(days=9),

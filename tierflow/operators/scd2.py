@@ -35,9 +35,13 @@ def current_rows(gold: DataFrame, spec: EntitySpec = CUSTOMER) -> DataFrame:
 
 def apply_changes(gold: DataFrame, feed: DataFrame, spec: EntitySpec = CUSTOMER,
                   max_id: int | None = None, cache: list | None = None,
-                  ids_by_run: bool = False) -> DataFrame:
+                  ids_by_run: bool = False, columns: list[str] | None = None) -> DataFrame:
     """The dimension after applying a batch of change-feed rows.
 
+    ``columns`` names the dimension columns to return, all when not given.
+    Every business column is compared in any case, but only the columns asked
+    for are kept, numbered and returned, so callers that need few should say so.
+
     ``feed`` may hold several versions; pre-images are ignored.  ``max_id``
     is the highest surrogate id already used (computed from ``gold`` when not
     given).  New ids follow ``(start_date, key)``, or ``(_commit_version,
@@ -55,9 +59,10 @@ def apply_changes(gold: DataFrame, feed: DataFrame, spec: EntitySpec = CUSTOMER,
     checkpointed once, so the upstream plan is not evaluated twice.
     """
     key, biz = spec.key, spec.business
-    cols = spec.gold_columns()
+    all_cols = spec.gold_columns()
+    cols = all_cols if columns is None else [c for c in all_cols if c in columns]
     changes = feed.filter(F.col("_change_type").isin(*OPENING_TYPES))
-    rows = gold.select(*cols, F.lit(0).alias("_kind"),
+    rows = gold.select(*all_cols, F.lit(0).alias("_kind"),
                        F.lit(0).cast("bigint").alias("_commit_version"))
     news = changes.select(
         F.lit(None).cast("bigint").alias(spec.surrogate_col), *biz, spec.source_col,
@@ -81,7 +86,10 @@ def apply_changes(gold: DataFrame, feed: DataFrame, spec: EntitySpec = CUSTOMER,
     # Among the rows left (dimension rows and openings), per key:
     nxt = F.lead("start_date").over(ordered)
     first_open = F.min(F.when(F.col("_kind") == 1, F.col("start_date"))).over(by_key)
-    seq = (seq.withColumn("_next", nxt).withColumn("_first_open", first_open))
+    own = {*cols, key, spec.surrogate_col, "start_date", "end_date", "is_current"}
+    # The images compared above are no longer needed; they would treble the rows kept.
+    seq = (seq.withColumn("_next", nxt).withColumn("_first_open", first_open)
+              .select(*[c for c in all_cols if c in own], "_kind", "_commit_version", "_next", "_first_open"))
     if cache is not None:
         seq = seq.persist(StorageLevel.MEMORY_AND_DISK)
         cache.append(seq)

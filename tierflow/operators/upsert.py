@@ -44,11 +44,13 @@ def run_winners(bronze: DataFrame, runs: DataFrame, spec: EntitySpec = CUSTOMER,
     """
     keyed = with_row_hash(bronze.filter(F.col(spec.key).isNotNull()), spec, hash_mode)
     payload_cols = [spec.source_col, spec.hash_col] + spec.attributes + [spec.added_col]
-    best = (keyed.groupBy("delivery_id", spec.key)
+    # The hash travels as bytes, which take half the room of its hex text and sort alike.
+    best = (keyed.withColumn(spec.hash_col, F.unhex(spec.hash_col)).groupBy("delivery_id", spec.key)
                  .agg(F.max(F.struct(*payload_cols)).alias("_w"),
                       F.count(F.lit(1)).alias("records")))
     out = best.select("delivery_id", spec.key, "records",
-                      *[F.col(f"_w.{c}").alias(c) for c in payload_cols])
+                      *[F.col(f"_w.{c}").alias(c) for c in payload_cols]) \
+        .withColumn(spec.hash_col, F.lower(F.hex(spec.hash_col)))
     run_meta = runs.select("delivery_id", "_commit_version",
                            F.col("delivered_at").alias("_commit_timestamp"))
     # One row per delivery; adaptive execution broadcasts it when it is small.

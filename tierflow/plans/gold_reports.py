@@ -54,7 +54,7 @@ def gold_rebuild_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """One summary row of the dimension: counts, date range, widths and flag mismatches."""
-    g = layers.gold(spark, folder)
+    g = layers.gold(spark, folder, [K, "c_name", "c_address", "source_filename", "start_date", "end_date", "is_current"])
     main = g.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_distinct(K).alias("distinct_keys"),
@@ -82,13 +82,13 @@ def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
                       F.count_distinct("source_filename").alias("distinct_files"))
     return (counts(layers.bronze_table(spark, folder), "bronze")
             .unionByName(counts(layers.silver(spark, folder), "silver"))
-            .unionByName(counts(layers.gold(spark, folder), "gold")))
+            .unionByName(counts(layers.gold(spark, folder, [K, "source_filename"]), "gold")))
 
 
 def time_range(spark: SparkSession, folder: str) -> DataFrame:
     """Latest silver load and the span of dimension start and end times."""
     s = layers.silver(spark, folder).agg(F.max("date_added").alias("silver_last_added"))
-    g = layers.gold(spark, folder).agg(F.min("start_date").alias("gold_first_start"),
+    g = layers.gold(spark, folder, ["start_date", "end_date"]).agg(F.min("start_date").alias("gold_first_start"),
                                        F.max("start_date").alias("gold_last_start"),
                                        F.max("end_date").alias("gold_last_end"))
     return one_row(s, g)
@@ -96,7 +96,7 @@ def time_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_max_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Widest value of each text column of the dimension and how many rows reach it."""
-    g = layers.gold(spark, folder)
+    g = layers.gold(spark, folder, TEXT_COLUMNS)
     long = g.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.char_length(c).alias("len"))
         for c in TEXT_COLUMNS])))
@@ -123,7 +123,7 @@ def new_column_propagation(spark: SparkSession, folder: str, column: str = "c_em
                       filled.alias("filled_rows"), F.count(F.lit(1)).alias("rows"))
     return (stats(layers.bronze_table(spark, folder), "bronze")
             .unionByName(stats(layers.silver(spark, folder), "silver"))
-            .unionByName(stats(layers.gold(spark, folder), "gold")))
+            .unionByName(stats(layers.gold(spark, folder, [column]), "gold")))
 
 
 def lookup_key(spark: SparkSession, folder: str, key: int = LOOKUP_KEY) -> DataFrame:
@@ -141,7 +141,7 @@ def lookup_key(spark: SparkSession, folder: str, key: int = LOOKUP_KEY) -> DataF
 def assign_surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Versions opened from the feed with their new surrogate ids."""
     hist_max = layers.dim_history(spark, folder).agg(F.max(ID)).first()[0] or 0
-    return (layers.gold(spark, folder).filter(F.col(ID) > F.lit(hist_max))
+    return (layers.gold(spark, folder, [K, "start_date", ID]).filter(F.col(ID) > F.lit(hist_max))
             .select(K, "start_date", ID))
 
 
@@ -170,7 +170,7 @@ def closed_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def versions_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """Customers with several versions, most-changed first."""
-    per = (layers.gold(spark, folder).groupBy(K)
+    per = (layers.gold(spark, folder, [K, "is_current"]).groupBy(K)
            .agg(F.count(F.lit(1)).alias("versions"),
                 F.count_if("is_current").alias("current_rows"))
            .filter(F.col("versions") > 1))
@@ -215,7 +215,7 @@ def scd2_interval_integrity(spark: SparkSession, folder: str) -> DataFrame:
 def silver_gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Silver keys without exactly one current dimension row equal on business columns."""
     s = layers.silver(spark, folder)
-    cur = (layers.gold(spark, folder).filter("is_current").groupBy(K)
+    cur = (layers.gold(spark, folder, [*BIZ, "is_current"]).filter("is_current").groupBy(K)
            .agg(F.count(F.lit(1)).alias("_n"),
                 F.first(F.struct(*ATTRS)).alias("_g")))
     j = s.join(cur, K, "left")
@@ -259,16 +259,16 @@ def silver_gold_as_of_reconciliation(spark: SparkSession, folder: str) -> DataFr
     return totals.drop("_all")
 
 
-def _consecutive(spark: SparkSession, folder: str) -> DataFrame:
-    """Each dimension row with the previous row of its key (by start time, then id)."""
-    g = layers.gold(spark, folder)
+def _consecutive(spark: SparkSession, folder: str, attributes: list[str] = ATTRS) -> DataFrame:
+    """Attributes of each dimension row and of the previous row of its key (by start time, then id)."""
+    g = layers.gold(spark, folder, [K, ID, "start_date", *attributes])
     w = Window.partitionBy(K).orderBy("start_date", ID)
-    return g.withColumn("_prev", F.lag(F.struct(*ATTRS)).over(w)).filter(F.col("_prev").isNotNull())
+    return g.withColumn("_prev", F.lag(F.struct(*attributes)).over(w)).filter(F.col("_prev").isNotNull())
 
 
 def segment_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Moves between market segments across consecutive versions."""
-    p = _consecutive(spark, folder)
+    p = _consecutive(spark, folder, ["c_mktsegment"])
     moved = p.filter(differs(F.col("c_mktsegment"), F.col("_prev.c_mktsegment")))
     return (moved.groupBy(F.col("_prev.c_mktsegment").alias("from_segment"),
                           F.col("c_mktsegment").alias("to_segment"))
@@ -294,7 +294,7 @@ def attribute_change_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 def version_lifetime_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and longest validity, in days, of closed versions per market segment."""
-    g = layers.gold(spark, folder).filter(
+    g = layers.gold(spark, folder, ["c_mktsegment", "start_date", "end_date"]).filter(
         F.col("end_date").isNotNull() & (F.col("end_date") >= F.col("start_date")))
     days = (F.unix_micros("end_date") - F.unix_micros("start_date")) / F.lit(86400.0 * 1e6)
     return (g.groupBy("c_mktsegment")
@@ -304,7 +304,7 @@ def version_lifetime_by_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_customers_by_region(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """Current customers and balances per region and nation (those two from ``tables`` for a load)."""
-    g = layers.gold(spark, folder).filter("is_current")
+    g = layers.gold(spark, folder, [K, "c_nationkey", "c_acctbal", "is_current"]).filter("is_current")
     nation = layers.side_table(spark, folder, "nation", tables).select(
         F.col("n_nationkey").cast("int").alias("c_nationkey"), "n_name", "n_regionkey")
     region = layers.side_table(spark, folder, "region", tables).select(
@@ -326,7 +326,7 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
             .groupBy("table_name", "column_name").agg(F.count_if("_null").alias("null_count"))
     gold_req = CUSTOMER.required("gold")
     return (nulls(layers.silver(spark, folder), "silver", CUSTOMER.required("silver"))
-            .unionByName(nulls(layers.gold(spark, folder), "gold", gold_req))
+            .unionByName(nulls(layers.gold(spark, folder, gold_req), "gold", gold_req))
             .unionByName(nulls(layers.dim_history(spark, folder), "dim_customer_hist",
                                gold_req)))
 
@@ -339,7 +339,7 @@ def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
                   .filter(F.col("key_value").isNull() | (F.col("rows") > 1))
                   .select(F.lit(name).alias("table_name"), "key_value", "rows"))
     return (dupes(layers.silver(spark, folder), "silver", K)
-            .unionByName(dupes(layers.gold(spark, folder), "gold", ID))
+            .unionByName(dupes(layers.gold(spark, folder, [ID]), "gold", ID))
             .unionByName(dupes(layers.dim_history(spark, folder), "dim_customer_hist", ID)))
 
 
@@ -352,7 +352,7 @@ def _opened_versions(spark: SparkSession, folder: str) -> DataFrame:
     hist_max = layers.dim_history(spark, folder).agg(F.max(ID)).first()[0] or 0
     run_of = (layers.landing_files(spark, folder).join(layers.runs(spark, folder).drop("delivered_at"), "delivery_id")
               .select(F.col("file_name").alias("source_filename"), "delivery_id", "_commit_version"))
-    return layers.gold(spark, folder).filter(F.col(ID) > F.lit(hist_max)).join(run_of, "source_filename")
+    return layers.gold(spark, folder, [ID, K, "source_filename", "start_date", "end_date"]).filter(F.col(ID) > F.lit(hist_max)).join(run_of, "source_filename")
 
 
 def gold_changes_per_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,7 +366,7 @@ def gold_changes_per_run(spark: SparkSession, folder: str) -> DataFrame:
     # Of the versions that start when a row ends, the first one after the row's own closes it.
     openers = opened.select(F.col(K), F.col("start_date").alias("end_date"), F.col("_commit_version").alias("_closer"), "delivery_id")
     own = opened.select(ID, F.col("_commit_version").alias("_own"))
-    closed = (layers.gold(spark, folder).filter(F.col("end_date").isNotNull()).select(ID, K, "end_date")
+    closed = (layers.gold(spark, folder, [ID, K, "end_date"]).filter(F.col("end_date").isNotNull()).select(ID, K, "end_date")
               .join(own, ID, "left").join(openers, [K, "end_date"])
               .filter(F.col("_closer") > F.coalesce("_own", F.lit(0)))
               .groupBy(ID).agg(F.min(F.struct("_closer", "delivery_id")).alias("_by"))
@@ -429,7 +429,7 @@ def monthly_customer_snapshot(spark: SparkSession, folder: str, tables: str | No
     instant (the latest to start, then the highest id).  Versions are spread
     over the months they cover, and the table is written to the shared folder.
     """
-    g = layers.gold(spark, folder).select(ID, K, "c_nationkey", "c_mktsegment", "c_acctbal", "start_date", "end_date")
+    g = layers.gold(spark, folder, [ID, K, "c_nationkey", "c_mktsegment", "c_acctbal", "start_date", "end_date"])
     month = F.trunc(_utc_date("start_date"), "month")
     span = g.agg(F.min("start_date").alias("_from"), F.max("start_date").alias("_to")).first()
     first = F.when(_utc_midnight(month) == F.col("start_date"), month).otherwise(F.add_months(month, 1))

@@ -15,6 +15,8 @@ from . import layers
 
 ORDER_COLS = ["o_orderkey", "o_custkey", "o_orderdate", "o_orderstatus", "o_orderpriority",
               "o_totalprice", "updated_at"]
+# What the order fact reads of the dimension.
+VERSION_COLUMNS = [CUSTOMER.key, CUSTOMER.surrogate_col, "c_mktsegment", "start_date", "end_date"]
 
 
 def order_feed(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
@@ -77,13 +79,13 @@ def write_order_fact(fact: DataFrame, target: str) -> DataFrame:
 def fact_surrogate_lookup(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """Each order's customer version at the order date, written as the order fact table."""
     from ..session import work_folder
-    fact = fact_lookup(order_latest_version(spark, folder, tables), layers.gold(spark, folder))
+    fact = fact_lookup(order_latest_version(spark, folder, tables), layers.gold(spark, folder, VERSION_COLUMNS))
     return write_order_fact(fact, work_folder(spark, "order-fact"))
 
 
 def late_arriving_dimension_orders(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """Orders with no customer version at their order date, and why."""
-    gold = layers.gold(spark, folder)
+    gold = layers.gold(spark, folder, VERSION_COLUMNS)
     fact = fact_lookup(order_latest_version(spark, folder, tables), gold)
     first = gold.groupBy(F.col(CUSTOMER.key).alias("o_custkey")).agg(
         F.min("start_date").alias("_first_start"))
