@@ -75,6 +75,24 @@ def test_csv_binds_by_header_and_keeps_quoted_text(spark, tmp_path):
     assert rows[3].source_filename == "f2.csv"
 
 
+def test_files_are_read_together_whatever_their_column_order(spark, tmp_path, capsys):
+    folder = str(tmp_path / "landing")
+    os.makedirs(folder)
+    orders = [FULL[k:] + FULL[:k] for k in range(len(FULL))]
+    for k, header in enumerate(orders):
+        write_csv(folder, f"f{k}.csv", header, [{"c_custkey": k, **{c: f"{c}{k}" for c in FULL[1:]}}])
+    manifest = [{"file_name": f"f{k}.csv", "delivery_id": 1, "delivered_at": T0, "header": ",".join(h)}
+                for k, h in enumerate(orders)]
+    raw = landing.read_csv_files(spark, folder, manifest)
+    raw.explain()
+    assert capsys.readouterr().out.count("FileScan csv") == 1
+    assert {(r.c_custkey, r.c_name, r.c_phone, r.c_comment) for r in raw.collect()} == {
+        (str(k), f"c_name{k}", f"c_phone{k}", f"c_comment{k}") for k in range(len(orders))}
+    manifest[1]["header"] = manifest[0]["header"]
+    with pytest.raises(ValueError, match="f1.csv has the header"):
+        landing.read_csv_files(spark, folder, manifest)
+
+
 @pytest.mark.parametrize("n,files", [(0, 0), (10, 1), (25, 3)])
 def test_export_chunks_round_trip(spark, tmp_path, n, files):
     rows = [(i, f'name "{i}", x' if i % 2 else f"n{i}\nline", None if i % 3 else "e")
