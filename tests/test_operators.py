@@ -277,3 +277,14 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
     want = small.join(big, "k")
     assert sorted(map(tuple, got.select(*want.columns).collect()), key=str) == \
         sorted(map(tuple, want.collect()), key=str)
+
+
+def test_records_are_shuffled_once_on_their_way_to_the_feed(spark, capsys):
+    bronze = spark.range(20).selectExpr(
+        "id % 4 + 1 AS delivery_id", *(f"CAST(id AS {t}) AS {c}" for c, t in CUSTOMER.columns),
+        "CONCAT('f', id) AS source_filename", "TIMESTAMP'2025-01-01' AS date_added")
+    runs = spark.range(1, 5).selectExpr("id AS delivery_id", "id AS _commit_version", "TIMESTAMP'2025-01-01' AS delivered_at")
+    _, feed = upsert.fold_runs(None, upsert.run_winners(bronze, runs))
+    feed.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert feed.count() == 20

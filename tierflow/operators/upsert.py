@@ -1,10 +1,10 @@
 """Silver: one current row per key, folded from bronze load runs.
 
 A load run (one delivery) contributes one *winner* per key: the record with
-the greatest ``source_filename``, then the greatest ``hash_value``.  Winners
-are found with a hash aggregate (``max`` of a struct), which combines
-map-side, so a key holding a large share of the records is reduced before
-the shuffle and never gathers its raw records in one task.
+the greatest ``source_filename``, then the greatest ``hash_value``.  The
+records are shuffled once, by key, which serves the winners and every later
+step per key.  Only keys that hold a large share of the records are reduced to
+one record per run beforehand, so no task gathers all their raw records.
 
 Several runs are folded in one pass instead of one job per run: for each key
 the current silver row (version 0) and its winners are ordered by run
@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import row_hash, safe_row_hash
+from ..session import shuffle_partitions
 from ..spec import CUSTOMER, EntitySpec
+from .skew import hot_keys
 
 # Content hashes silver can use: the compatible one and the unambiguous one.
 HASHES = {"legacy": row_hash, "safe": safe_row_hash}
@@ -32,6 +34,14 @@ def with_row_hash(df: DataFrame, spec: EntitySpec = CUSTOMER, hash_mode: str = "
     return df.withColumn(spec.hash_col, HASHES[hash_mode](spec.business))
 
 
+def _best_per_run(rows: DataFrame, spec: EntitySpec, hash_mode: str) -> DataFrame:
+    """The winning record of each (run, key), with its hash and the number of records."""
+    payload = [spec.source_col, spec.hash_col] + spec.attributes + [spec.added_col]
+    best = (with_row_hash(rows, spec, hash_mode).groupBy("delivery_id", spec.key)
+            .agg(F.max(F.struct(*payload)).alias("_w"), F.sum("records").alias("records")))
+    return best.select("delivery_id", spec.key, "records", *[F.col(f"_w.{c}").alias(c) for c in payload])
+
+
 def run_winners(bronze: DataFrame, runs: DataFrame, spec: EntitySpec = CUSTOMER,
                 hash_mode: str = "legacy") -> DataFrame:
     """One winner per (run, key) with the run's version and time.
@@ -42,19 +52,17 @@ def run_winners(bronze: DataFrame, runs: DataFrame, spec: EntitySpec = CUSTOMER,
     Output: the silver columns, ``delivery_id``, ``_commit_version``,
     ``_commit_timestamp`` and ``records`` (the key's records in the run).
     """
-    keyed = with_row_hash(bronze.filter(F.col(spec.key).isNotNull()), spec, hash_mode)
-    payload_cols = [spec.source_col, spec.hash_col] + spec.attributes + [spec.added_col]
-    # The hash travels as bytes, which take half the room of its hex text and sort alike.
-    best = (keyed.withColumn(spec.hash_col, F.unhex(spec.hash_col)).groupBy("delivery_id", spec.key)
-                 .agg(F.max(F.struct(*payload_cols)).alias("_w"),
-                      F.count(F.lit(1)).alias("records")))
-    out = best.select("delivery_id", spec.key, "records",
-                      *[F.col(f"_w.{c}").alias(c) for c in payload_cols]) \
-        .withColumn(spec.hash_col, F.lower(F.hex(spec.hash_col)))
+    rows = bronze.filter(F.col(spec.key).isNotNull()).select(
+        "delivery_id", spec.key, spec.source_col, *spec.attributes, spec.added_col, F.lit(1).cast("bigint").alias("records"))
+    hot = [r[spec.key] for r in hot_keys(rows, spec.key, shuffle_partitions(rows.sparkSession)).collect()]
+    if hot:
+        busy = F.col(spec.key).isin(hot)
+        rows = rows.filter(~busy).unionByName(_best_per_run(rows.filter(busy), spec, hash_mode).drop(spec.hash_col))
+    out = _best_per_run(rows.repartition(spec.key), spec, hash_mode)
     run_meta = runs.select("delivery_id", "_commit_version",
                            F.col("delivered_at").alias("_commit_timestamp"))
-    # One row per delivery; adaptive execution broadcasts it when it is small.
-    return out.join(run_meta, "delivery_id")
+    # Three numbers per delivery; sending them to every task leaves the records where they are.
+    return out.join(F.broadcast(run_meta), "delivery_id")
 
 
 def _image(spec: EntitySpec, prefix: str = "") -> list:
