@@ -35,6 +35,12 @@ def test_counts_equal_plain_python_and_junk_goes(spark, monkeypatch):
     assert all(r.kept != r.base_failed for r in apply_rules(docs, trusted.where("false")).collect())
 
 
+def test_documents_meet_trusted_ids_without_a_list_held_in_memory(spark, capsys):
+    docs = documents(spark, ["a b c", "d e"])
+    quality_rules.ratio_table(docs, docs.select("doc_id")).explain()
+    assert re.search(r"SortMergeJoin \[doc_id", capsys.readouterr().out)
+
+
 def test_empty_table(spark):
     docs = documents(spark, ["x"]).where("false")
     assert apply_rules(docs, docs.select("doc_id")).count() == 0

@@ -30,6 +30,10 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.translate(text, BLANKS, " " * len(BLANKS)), " "), lambda w: w != "")
 
 
+def _hashes(column: str) -> Column:
+    return F.transform(_words(F.coalesce(F.col(column), F.lit(""))), lambda w: F.xxhash64(w))
+
+
 def _pairs(hashes: Column) -> Column:
     """Each word hash with the next one, null after the last."""
     return F.arrays_zip(hashes.alias("one"), F.slice(hashes, 2, F.greatest(F.size(hashes), F.lit(1))).alias("next"))
@@ -39,13 +43,16 @@ def _cell(*hashes) -> Column:
     return F.pmod(F.xxhash64(*hashes), F.lit(BUCKETS)).cast("int")
 
 
-def ratio_table(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def ratio_table(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", column: str = "text") -> DataFrame:
     """One row with ``ratios``: each cell's log ratio of smoothed frequencies, trusted over all.
 
     All documents count; those whose ids ``trusted`` holds are the trusted text.
+    Documents and ids meet by a merge join at any size, so no list of ids is held
+    in memory.  The texts travel as they are: they compress, hashes of words don't.
     """
     ids = trusted.select(id_column).distinct().withColumn("trusted", F.lit(True))
-    counts = (docs.join(ids, id_column, "left")  # ids are broadcast only if they are few
+    counts = (docs.select(id_column, column).join(ids.hint("merge"), id_column, "left")
+              .select("trusted", _hashes(column).alias("hashes"))
               .select("trusted", F.inline(_pairs(F.col("hashes"))).alias("one", "next"))
               .select("trusted", F.explode(F.array(_cell("one"), _cell("one", "next", F.lit(2)))).alias("cell"))
               .groupBy("cell").agg(F.count("*").alias("n"), F.count("trusted").alias("n_trusted")))
@@ -61,14 +68,13 @@ def ratio_table(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id")
 def apply_rules(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", column: str = "text") -> DataFrame:
     """(id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, ratio, base_failed, kept) per document."""
     text = F.coalesce(F.col(column), F.lit(""))
-    hashed = docs.select(id_column, F.transform(_words(text), lambda w: F.xxhash64(w)).alias("hashes"))
     # BUCKETS numbers, whatever the corpus: they fold into one constant array of the plan.
-    known = ratio_table(hashed, trusted, id_column).first().ratios
+    known = ratio_table(docs, trusted, id_column, column).first().ratios
     ratios = F.split(F.lit(",".join(f"{r:.6f}" for r in known)), ",").cast("array<double>")
 
     lines = F.filter(F.split(text, "\n"), lambda x: F.translate(x, BLANKS, "") != "")
     base = docs.select(
-        id_column, F.transform(_words(text), lambda w: F.xxhash64(w)).alias("hashes"), lines.alias("lines"),
+        id_column, _hashes(column).alias("hashes"), lines.alias("lines"),
         F.char_length(F.translate(text, BLANKS, "")).cast("long").alias("word_chars"),
         (F.char_length(text) - F.char_length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"))
     hashes, n = F.col("hashes"), F.size("hashes")
