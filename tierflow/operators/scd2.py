@@ -25,12 +25,16 @@ OPENING_TYPES = ("insert", "update_postimage")
 
 
 def current_rows(gold: DataFrame, spec: EntitySpec = CUSTOMER) -> DataFrame:
-    """Per key, the row flagged current with the latest start_date, then highest id."""
-    rest = [c for c in spec.gold_columns() if c not in (spec.key, "start_date", spec.surrogate_col)]
+    """Per key, the row flagged current with the latest start_date, then highest id.
+
+    ``gold`` may lack columns that the caller does not use.
+    """
+    cols = [c for c in spec.gold_columns() if c in gold.columns]
+    rest = [c for c in cols if c not in (spec.key, "start_date", spec.surrogate_col)]
     best = (gold.filter(F.col("is_current"))
                 .groupBy(spec.key)
                 .agg(F.max(F.struct("start_date", spec.surrogate_col, *rest)).alias("_c")))
-    return best.select(spec.key, "_c.*").select(*spec.gold_columns())
+    return best.select(spec.key, "_c.*").select(*cols)
 
 
 def apply_changes(gold: DataFrame, feed: DataFrame, spec: EntitySpec = CUSTOMER,

@@ -99,7 +99,7 @@ def late_arriving_dimension_orders(spark: SparkSession, folder: str, tables: str
 
 def revenue_by_segment_history_vs_current(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """Order revenue per segment: as valid at order time versus the customer's current one."""
-    gold = layers.gold(spark, folder)
+    gold = layers.gold(spark, folder, [*VERSION_COLUMNS, "is_current"])
     fact = fact_lookup(order_latest_version(spark, folder, tables), gold)
     current = scd2.current_rows(gold).select(
         F.col(CUSTOMER.key).alias("o_custkey"), F.col("c_mktsegment").alias("_cur_seg"))
