@@ -343,8 +343,8 @@ def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
             .unionByName(dupes(layers.dim_history(spark, folder), "dim_customer_hist", ID)))
 
 
-def _opened_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Dimension versions that load runs opened, each with its run.
+def _opened_versions(spark: SparkSession, folder: str, gold: DataFrame) -> DataFrame:
+    """The versions of the dimension ``gold`` that load runs opened, each with its run.
 
     A version's source file belongs to one run, which tells runs apart even
     where they share a time.
@@ -352,7 +352,10 @@ def _opened_versions(spark: SparkSession, folder: str) -> DataFrame:
     hist_max = layers.dim_history(spark, folder).agg(F.max(ID)).first()[0] or 0
     run_of = (layers.landing_files(spark, folder).join(layers.runs(spark, folder).drop("delivered_at"), "delivery_id")
               .select(F.col("file_name").alias("source_filename"), "delivery_id", "_commit_version"))
-    return layers.gold(spark, folder, [ID, K, "source_filename", "start_date", "end_date"]).filter(F.col(ID) > F.lit(hist_max)).join(run_of, "source_filename")
+    return gold.filter(F.col(ID) > F.lit(hist_max)).join(run_of, "source_filename")
+
+
+OPENED_COLUMNS = [ID, K, "source_filename", "start_date", "end_date"]
 
 
 def gold_changes_per_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,12 +364,13 @@ def gold_changes_per_run(spark: SparkSession, folder: str) -> DataFrame:
     A run closes the rows that end when it opens the customer's next version;
     runs that changed nothing report zeros.
     """
-    opened = _opened_versions(spark, folder)
+    gold = layers.gold(spark, folder, OPENED_COLUMNS)
+    opened = _opened_versions(spark, folder, gold)
     per_run = opened.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("opened"), F.count_distinct(K).alias("keys"))
     # Of the versions that start when a row ends, the first one after the row's own closes it.
     openers = opened.select(F.col(K), F.col("start_date").alias("end_date"), F.col("_commit_version").alias("_closer"), "delivery_id")
     own = opened.select(ID, F.col("_commit_version").alias("_own"))
-    closed = (layers.gold(spark, folder, [ID, K, "end_date"]).filter(F.col("end_date").isNotNull()).select(ID, K, "end_date")
+    closed = (gold.filter(F.col("end_date").isNotNull()).select(ID, K, "end_date")
               .join(own, ID, "left").join(openers, [K, "end_date"])
               .filter(F.col("_closer") > F.coalesce("_own", F.lit(0)))
               .groupBy(ID).agg(F.min(F.struct("_closer", "delivery_id")).alias("_by"))
@@ -403,7 +407,7 @@ def customer_change_latency(spark: SparkSession, folder: str) -> DataFrame:
     text = F.regexp_extract("source_filename", r"customer_([0-9]{8}_[0-9]{6})", 1)
     extract_at = F.to_timestamp(F.concat(text, F.lit("+0000")), "yyyyMMdd_HHmmssZ")
     hours = (F.unix_micros("start_date") - F.unix_micros(extract_at)) / F.lit(3.6e9)
-    opened = (_opened_versions(spark, folder).withColumn("_h", hours)
+    opened = (_opened_versions(spark, folder, layers.gold(spark, folder, OPENED_COLUMNS)).withColumn("_h", hours)
                .groupBy("delivery_id")
                .agg(F.count(F.lit(1)).alias("versions"),
                     F.avg("_h").alias("avg_latency_hours"),
