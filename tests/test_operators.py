@@ -150,6 +150,13 @@ def _feed_row(key, seg, version, change="insert"):
             T0 + dt.timedelta(days=version), "h", change, version, T0 + dt.timedelta(days=version))
 
 
+def test_ids_of_rows_held_already_keep_no_second_copy(spark, monkeypatch):
+    rows = spark.range(20).withColumn("g", F.col("id") % 3)
+    monkeypatch.setattr(type(rows), "persist", lambda *args: pytest.fail("the rows are kept again"))
+    got = assign_ids(rows, ["g", "id"], "n", held=True).collect()
+    assert [r.n for r in sorted(got, key=lambda r: (r.g, r.id))] == list(range(1, 21))
+
+
 def test_asked_for_dimension_columns_equal_those_of_the_whole(spark):
     hist = _gold_rows(spark, [
         (10, 1, "n", None, 1, None, 1.0, "A", None, None, "old.csv", T0 - dt.timedelta(days=9), None, True)])
