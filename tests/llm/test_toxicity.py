@@ -43,3 +43,10 @@ def test_missing_labels_and_empty_tables(spark):
     odd = spark.createDataFrame([(1, None), (1, 1), (None, 1), (2, 7)], "doc_id long, toxic int")
     assert score_toxicity(docs, odd).count() == docs.count()
     assert score_toxicity(docs.where("false"), docs.selectExpr("doc_id", "truth toxic")).count() == 0
+
+
+def test_few_texts_without_a_label_reach_the_join(spark):
+    docs = spark.range(-5000, 5000).selectExpr("id _id", "'x' text")
+    known = docs.where("_id % 10 = 0").select("_id")
+    kept = {r._id for r in toxicity._probably_labelled(docs, known).collect()}
+    assert kept >= set(range(-5000, 5000, 10)) and len(kept) < 1010

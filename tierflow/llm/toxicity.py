@@ -40,6 +40,7 @@ PIECES_AT_ONCE = 4_000_000
 WORDS_HELD = 1_000_000  # distinct words that a task gathers before it passes them on
 CHUNK = 4 << 20
 SLICE = 1 << 14  # pieces whose counts travel together
+ID_BITS = 1 << 27  # places of the bitmap of labelled ids
 _FAMILY = U64(0xFFFF)  # low bits of a key: from the word's first three letters, or 0 for shorter beginnings
 
 
@@ -237,13 +238,27 @@ def _odds(counts: list[tuple[float, int, int]]) -> tuple[float, float]:
     return max(float(at[0]), 0.0), float(at[1])
 
 
+def _probably_labelled(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """Leave out documents whose ``_id`` is surely not in ``known``, so that the join doesn't shuffle their texts.
+
+    A bitmap of fixed size holds the hashed ids; some documents without a label pass.
+    """
+    place = F.pmod(F.xxhash64("_id"), F.lit(ID_BITS))
+    bitmaps = (known.groupBy(F.bitmap_bucket_number(place).alias("_bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits")))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (docs.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bitmaps), "_bucket")
+            .where(F.getbit(byte, (at % 8).cast("int")) == 1).drop("_bucket", "_bits"))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", column: str = "text") -> DataFrame:
     """Add ``excess`` and ``score`` (0 to 1, higher for likelier toxic) to every document.
 
     ``labels`` has the ids and ``toxic``: 1 or 0.  Existing columns of these two names are replaced.
     """
     known = (labels.where("toxic in (0, 1)").groupBy(F.col(id_column).alias("_id")).agg(F.max("toxic").cast("int").alias("toxic")))
-    texts = docs.select(F.col(id_column).alias("_id"), column).join(known, "_id")
+    texts = _probably_labelled(docs.select(F.col(id_column).alias("_id"), column), known).join(known, "_id")
     aside = F.pmod(F.xxhash64("_id"), F.lit(4)) == 0
     docs = docs.drop("excess", "score")
     if texts.where(~aside).agg(F.count_distinct("toxic")).first()[0] < 2:
