@@ -169,6 +169,20 @@ def test_asked_for_dimension_columns_equal_those_of_the_whole(spark):
         assert sorted(map(repr, few.collect())) == sorted(map(repr, whole.select(*columns).collect()))
 
 
+def test_changes_are_not_shuffled_again_for_the_dimension(spark, capsys):
+    hist = _gold_rows(spark, [
+        (10, 1, "n", None, 1, None, 1.0, "A", None, None, "old.csv", T0 - dt.timedelta(days=9), None, True)])
+    winners = spark.range(5).select(*[F.col("id").cast(f.dataType).alias(f.name) for f in CUSTOMER.schema("silver")],
+                                    F.lit(1).cast("bigint").alias("_commit_version"), F.lit(T0).alias("_commit_timestamp"))
+    _, feed = upsert.fold_runs(None, winners.repartition(CUSTOMER.key))
+    held = []
+    assert scd2.apply_changes(hist, feed, cache=held, feed_by_key=True).count() == 6
+    held[0].explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("Union") < plan.index("Exchange")
+    held[0].unpersist()
+
+
 def test_backlog_gives_same_history_as_one_at_a_time(spark):
     hist = _gold_rows(spark, [
         (10, 1, "n", None, 1, None, 1.0, "A", None, None, "old.csv", T0 - dt.timedelta(days=9),

@@ -39,13 +39,17 @@ def current_rows(gold: DataFrame, spec: EntitySpec = CUSTOMER) -> DataFrame:
 
 def apply_changes(gold: DataFrame, feed: DataFrame, spec: EntitySpec = CUSTOMER,
                   max_id: int | None = None, cache: list | None = None,
-                  ids_by_run: bool = False, columns: list[str] | None = None) -> DataFrame:
+                  ids_by_run: bool = False, columns: list[str] | None = None,
+                  feed_by_key: bool = False) -> DataFrame:
     """The dimension after applying a batch of change-feed rows.
 
     ``columns`` names the dimension columns to return, all when not given.
     Every business column is compared in any case, but only the columns asked
     for are kept, numbered and returned, so callers that need few should say so.
 
+    ``feed_by_key`` says that ``feed`` was shuffled by key in the same plan; the
+    dimension then joins it there, and the changes are not shuffled again.
+
     ``feed`` may hold several versions; pre-images are ignored.  ``max_id``
     is the highest surrogate id already used (computed from ``gold`` when not
     given).  New ids follow ``(start_date, key)``, or ``(_commit_version,
@@ -73,7 +77,7 @@ def apply_changes(gold: DataFrame, feed: DataFrame, spec: EntitySpec = CUSTOMER,
         F.col("_commit_timestamp").alias("start_date"),
         F.lit(None).cast("timestamp").alias("end_date"), F.lit(True).alias("is_current"),
         F.lit(1).alias("_kind"), F.col("_commit_version").cast("bigint").alias("_commit_version"))
-    seq = rows.unionByName(news)
+    seq = (rows.repartition(key) if feed_by_key else rows).unionByName(news)
     by_key = Window.partitionBy(key)
     ordered = by_key.orderBy("_kind", "_commit_version")
     # The key's current row: flagged current, latest start, then highest id.

@@ -66,7 +66,7 @@ def run_winners(bronze: DataFrame, runs: DataFrame, spec: EntitySpec = CUSTOMER,
 
 
 def _image(spec: EntitySpec, prefix: str = "") -> list:
-    return [F.col(prefix + c).alias(c) for c in spec.silver_columns()]
+    return [F.col(prefix + c).alias(c) for c in spec.silver_columns() if c != spec.key]
 
 
 def fold_runs(current: DataFrame | None, winners: DataFrame,
@@ -105,12 +105,13 @@ def fold_runs(current: DataFrame | None, winners: DataFrame,
         images = images.persist(StorageLevel.MEMORY_AND_DISK)
         cache.append(images)
 
+    # The key stays a column of its own, so the feed remains partitioned by it.
     post = F.struct(*_image(spec), F.lit("insert").alias("_change_type"))
     pre_img = F.struct(*_image(spec, "_pre."), F.lit("update_preimage").alias("_change_type"))
     post_img = F.struct(*_image(spec), F.lit("update_postimage").alias("_change_type"))
     entries = F.when(F.col("_pre").isNull(), F.array(post)).otherwise(F.array(pre_img, post_img))
     feed = (images.filter(F.col("_commit_version") > 0)
-                  .select(F.inline(entries), "_commit_version", "_commit_timestamp"))
+                  .select(key, F.inline(entries), "_commit_version", "_commit_timestamp"))
     silver = images.filter("_last").select(*cols)
     return silver, feed.select(*spec.feed_columns())
 

@@ -49,7 +49,7 @@ def gold_rebuild_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
     winners = layers.winners(spark, folder)
     kept = upsert.changed_images(winners)
     return scd2.apply_changes(layers.dim_history(spark, folder),
-                              kept.withColumn("_change_type", F.lit("insert")))
+                              kept.withColumn("_change_type", F.lit("insert")), feed_by_key=True)
 
 
 def gold_validation_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -394,7 +394,7 @@ def dim_as_of_version(spark: SparkSession, folder: str, version: int | None = No
         runs = layers.landing_files(spark, folder).select("delivery_id").distinct().count()
         version = (runs + 1) // 2
     feed = layers.feed(spark, folder).filter(F.col("_commit_version") <= F.lit(version))
-    return scd2.apply_changes(layers.dim_history(spark, folder), feed)
+    return scd2.apply_changes(layers.dim_history(spark, folder), feed, feed_by_key=not layers.is_load(folder))
 
 
 def customer_change_latency(spark: SparkSession, folder: str) -> DataFrame:
